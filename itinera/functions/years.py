@@ -14,7 +14,7 @@ reference date is a parameter; no clock is read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera import config
@@ -36,83 +36,99 @@ ORDINAL_WORDS = {
 _MONTH_RE = "|".join(MONTHS)
 _ORD_WORD_RE = "|".join(sorted(ORDINAL_WORDS, key=len, reverse=True))
 
-ISO_RE = r"^([+-]?\d{4,})-\d{2}-\d{2}(?:[t ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:z|[+-]\d{2}(?::?\d{2})?)?)?$"
-MONTH_YEAR_RE = rf"^(?:\d{{1,2}}\s+)?(?:{_MONTH_RE})\s+(\d{{4}})$"
-BARE_RE = r"^(\d{3,4})$"
-
-_ERA = r"(?:\s+(ad|ce|bc|bce))?"
-AD_RE = r"^(\d+)\s+(?:ad|ce)$"
-AD_PREFIX_RE = r"^ad\s+(\d+)$"
-BC_RE = r"^(\d+)\s+(?:bc|bce)$"
-ORDINAL_RE = rf"^(?:(\d+)(?:st|nd|rd|th)|({_ORD_WORD_RE}))\s+(century|millennium){_ERA}$"
-RANGE_RE = rf"^(\d+)\s*(?:-|to)\s*(\d+){_ERA}$"
-AGO_RE = r"^(\d+)\s+years\s+(?:ago|old)$"
-NOW_RE = r"^(?:today|modern day)$"
+# Calendar forms, on the trimmed lower-cased text: groups 1 to 3 hold the year
+# of an ISO date or timestamp, of "[D ]Month YYYY", and of a bare number.
+CALENDAR_RE = (
+    r"^(?:([+-]?\d{4,})-\d{2}-\d{2}(?:[t ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:z|[+-]\d{2}(?::?\d{2})?)?)?"
+    rf"|(?:\d{{1,2}} )?(?:{_MONTH_RE}) (\d{{4}})"
+    r"|(\d{3,4}))$"
+)
+
+# Period forms, on the text with prefixes, thousands commas and repeated
+# spaces removed. Groups: 1 "n ad|ce", 2 "ad n", 3 "n bc|bce", 4-7 ordinal
+# (digits, word, unit, era), 8-10 range (a, b, era), 11 "n years ago|old",
+# 12 "today|modern day".
+PERIOD_RE = (
+    r"^(?:(\d+) (?:ad|ce)|ad (\d+)|(\d+) (?:bc|bce)"
+    rf"|(?:(\d+)(?:st|nd|rd|th)|({_ORD_WORD_RE})) (century|millennium)(?: (ad|ce|bc|bce))?"
+    r"|(\d+) ?(?:-|to) ?(\d+)(?: (ad|ce|bc|bce))?"
+    r"|(\d+) years (?:ago|old)"
+    r"|(today|modern day))$"
+)
+_SEP = "\u0002"
+_HIT = "\u0001"
+
+
+def _groups(t: Column, pattern: str, n: int) -> Column:
+    """All ``n`` groups of a whole-text match in one pass; null when no match."""
+    repl = _HIT + _SEP.join(f"${i}" for i in range(1, n + 1))
+    out = F.regexp_replace(t, pattern, repl)
+    return F.when(out.startswith(_HIT), F.split(F.substring(out, 2, 1 << 30), _SEP))
 
 
 def _norm(text: Column) -> Column:
     return F.lower(strip_ws(text))
 
 
-def calendar_year(text: Column) -> Column:
-    """Year of a calendar-style date text, else null."""
-    t = _norm(text)
-    return (
-        F.when(t.rlike(ISO_RE), F.regexp_extract(t, ISO_RE, 1).try_cast("int"))
-        .when(t.rlike(MONTH_YEAR_RE), F.regexp_extract(t, MONTH_YEAR_RE, 1).try_cast("int"))
-        .when(t.rlike(BARE_RE), F.regexp_extract(t, BARE_RE, 1).try_cast("int"))
-    )
+def calendar_text(text: Column) -> Column:
+    return _norm(text)
 
 
-def _period_text(text: Column) -> Column:
-    t = _norm(text)
-    t = F.regexp_replace(t, r"^(?:(?:the|about|circa)\s+|c\.\s*)+", "")
+def period_text(text: Column) -> Column:
+    """The text as the period reader sees it: trimmed, lower-cased, single-spaced,
+    without a leading the/about/circa/c. and without thousands commas."""
+    t = F.regexp_replace(_norm(text), r"\s+", " ")
+    t = F.regexp_replace(t, r"^(?:(?:the|about|circa) |c\. ?)+", "")
     return F.regexp_replace(t, r"(?<=\d),(?=\d{3}(?:\D|$))", "")
 
 
-def period_bounds(text: Column, as_of_year: int = config.AS_OF.year) -> Column:
-    """``struct(year_lo, year_hi)`` of a period phrase; both null when unrecognized."""
-    t = _period_text(text)
-
-    def grp(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i)
-
-    n_ad = grp(AD_RE, 1).try_cast("int")
-    n_adp = grp(AD_PREFIX_RE, 1).try_cast("int")
-    n_bc = grp(BC_RE, 1).try_cast("int")
-
-    ord_num = F.coalesce(
-        F.nullif(grp(ORDINAL_RE, 1), F.lit("")).try_cast("long"),
-        F.element_at(F.create_map(*[x for k, v in ORDINAL_WORDS.items() for x in (F.lit(k), F.lit(v))]),
-                     grp(ORDINAL_RE, 2)).cast("long"),
+def calendar_year(text: Column, normalized: bool = False) -> Column:
+    """Year of a calendar-style date text, else null."""
+    g = _groups(text if normalized else calendar_text(text), CALENDAR_RE, 3)
+    return F.concat_ws("", g).try_cast("int")
+
+
+def period_bounds(text: Column, as_of_year: int = config.AS_OF.year, normalized: bool = False) -> Column:
+    """``struct(year_lo, year_hi, year)`` of a period phrase; all null when unrecognized.
+
+    With ``normalized`` the input is already the output of ``period_text``.
+    """
+    groups = _groups(text if normalized else period_text(text), PERIOD_RE, 12)
+    # The lambda binds the groups once, so the regular expression runs once per
+    # row however often the arithmetic below refers to them.
+    return F.transform(F.array(groups), lambda g: _bounds_of_groups(g, as_of_year))[0]
+
+
+def _bounds_of_groups(g: Column, as_of_year: int) -> Column:
+    def num(i: int) -> Column:
+        return F.nullif(g[i - 1], F.lit("")).try_cast("long")
+
+    def has(i: int) -> Column:
+        return g[i - 1] != ""
+
+    words = F.create_map(*[x for k, v in ORDINAL_WORDS.items() for x in (F.lit(k), F.lit(v))])
+    ord_n = F.coalesce(num(4), F.try_element_at(words, g[4]).cast("long"))
+    unit = F.when(g[5] == "millennium", F.lit(1000)).otherwise(F.lit(100))
+    ord_bc = g[6].isin("bc", "bce")
+    r_bc = g[9].isin("bc", "bce")
+    ra = F.when(r_bc, 1 - num(8)).otherwise(num(8))
+    rb = F.when(r_bc, 1 - num(9)).otherwise(num(9))
+    lo = (
+        F.when(has(1), num(1)).when(has(2), num(2)).when(has(3), 1 - num(3))
+        .when(has(6), F.when(ord_bc, 1 - unit * ord_n).otherwise(unit * (ord_n - 1) + 1))
+        .when(has(8), F.least(ra, rb))
+        .when(has(11), as_of_year - num(11))
+        .when(has(12), F.lit(as_of_year))
     )
-    unit = F.when(grp(ORDINAL_RE, 3) == "millennium", F.lit(1000)).otherwise(F.lit(100))
-    ord_bc = grp(ORDINAL_RE, 4).isin("bc", "bce")
-    ord_lo = F.when(ord_bc, 1 - unit * ord_num).otherwise(unit * (ord_num - 1) + 1)
-    ord_hi = F.when(ord_bc, -unit * (ord_num - 1)).otherwise(unit * ord_num)
-
-    ra = grp(RANGE_RE, 1).try_cast("long")
-    rb = grp(RANGE_RE, 2).try_cast("long")
-    r_bc = grp(RANGE_RE, 3).isin("bc", "bce")
-    ra = F.when(r_bc, 1 - ra).otherwise(ra)
-    rb = F.when(r_bc, 1 - rb).otherwise(rb)
-
-    ago = as_of_year - grp(AGO_RE, 1).try_cast("int")
-
-    def both(lo: Column, hi: Column | None = None) -> Column:
-        hi = lo if hi is None else hi
-        return F.struct(lo.try_cast("int").alias("year_lo"), hi.try_cast("int").alias("year_hi"))
-
-    return (
-        F.when(t.rlike(AD_RE), both(n_ad))
-        .when(t.rlike(AD_PREFIX_RE), both(n_adp))
-        .when(t.rlike(BC_RE), both(1 - n_bc))
-        .when(t.rlike(ORDINAL_RE), both(ord_lo, ord_hi))
-        .when(t.rlike(RANGE_RE), both(F.least(ra, rb), F.greatest(ra, rb)))
-        .when(t.rlike(AGO_RE), both(ago))
-        .when(t.rlike(NOW_RE), both(F.lit(as_of_year)))
-        .otherwise(F.struct(F.lit(None).cast("int").alias("year_lo"), F.lit(None).cast("int").alias("year_hi")))
+    hi = (
+        F.when(has(1), num(1)).when(has(2), num(2)).when(has(3), 1 - num(3))
+        .when(has(6), F.when(ord_bc, -unit * (ord_n - 1)).otherwise(unit * ord_n))
+        .when(has(8), F.greatest(ra, rb))
+        .when(has(11), as_of_year - num(11))
+        .when(has(12), F.lit(as_of_year))
     )
+    lo, hi = lo.try_cast("int"), hi.try_cast("int")
+    return F.struct(lo.alias("year_lo"), hi.alias("year_hi"), representative_year(lo, hi).alias("year"))
 
 
 def representative_year(lo: Column, hi: Column) -> Column:
@@ -121,10 +137,40 @@ def representative_year(lo: Column, hi: Column) -> Column:
 
 
 def period_year(text: Column, as_of_year: int = config.AS_OF.year) -> Column:
-    b = period_bounds(text, as_of_year)
-    return representative_year(b["year_lo"], b["year_hi"])
+    return period_bounds(text, as_of_year)["year"]
 
 
 def resolved_year(text: Column, as_of_year: int = config.AS_OF.year) -> Column:
     """The period reading when there is one, else the calendar reading."""
     return F.coalesce(period_year(text, as_of_year), calendar_year(text))
+
+
+def year_table(texts: DataFrame, col: str = "date_text", as_of_year: int = config.AS_OF.year) -> DataFrame:
+    """Both readings for each row of ``texts``: ``col, year_lo, year_hi, year_period,
+    year_calendar, year``.
+
+    Normalizing happens in its own projection, so each reader's many regular
+    expressions run on a plain column and the generated code stays small.
+    Meant for a table of distinct texts, which is then joined back.
+    """
+    n = texts.select(col, period_text(F.col(col)).alias("_p"), calendar_text(F.col(col)).alias("_c"))
+    b = n.select(col, period_bounds(F.col("_p"), as_of_year, normalized=True).alias("_b"),
+                 calendar_year(F.col("_c"), normalized=True).alias("year_calendar"))
+    r = b.select(col, F.col("_b.year_lo").alias("year_lo"), F.col("_b.year_hi").alias("year_hi"),
+                 F.col("_b.year").alias("year_period"), "year_calendar")
+    return r.withColumn("year", F.coalesce("year_period", "year_calendar"))
+
+
+def attach_years(df: DataFrame, col: str = "date_text", as_of_year: int = config.AS_OF.year,
+                 name: str = "year") -> DataFrame:
+    """Add ``name``, the resolved year of ``col``, through a table of distinct texts.
+
+    Date texts repeat heavily ("2019-07-01" for every current fact), so each
+    distinct text is parsed once; the small table is broadcast when its size
+    allows, which also keeps a hot text from loading one task.
+    """
+    from itinera.session import bounded_broadcast
+
+    texts = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    years = year_table(texts, col, as_of_year).select(F.col(col).alias("_yt"), F.col("year").alias(name))
+    return df.join(bounded_broadcast(years), F.col(col) == F.col("_yt"), "left").drop("_yt")

@@ -79,3 +79,16 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
         *[F.when(same, F.col(f"_prev_{v}")).alias(f"{prefix}{v}") for v in values],
         same.alias(f"{prefix}exists"),
     )
+
+
+def with_group_row_number(df: DataFrame, key: str, order: Sequence[str], name: str = "seq") -> DataFrame:
+    """Add a 0-based position ``name`` (int) within each ``key`` group, in ``order``.
+
+    The global position minus the group's first position: one balanced sort,
+    one aggregate with map-side combining and one join on the key, so a huge
+    group is spread over many tasks instead of one.
+    """
+    numbered = with_row_number(df, [key, *order], name="_g_row")
+    firsts = numbered.groupBy(key).agg(F.min("_g_row").alias("_g_first"))
+    return numbered.join(firsts, key).withColumn(name, (F.col("_g_row") - F.col("_g_first")).cast("int")) \
+        .drop("_g_row", "_g_first")

@@ -21,7 +21,10 @@ from pyspark.sql import types as T
 from itinera.functions.years import MONTHS, ORDINAL_WORDS
 
 _W = r"[\p{L}\p{N}_]"
-TOKEN_RE = regex.compile(rf"{_W}+|[^\s\p{{L}}\p{{N}}_]")
+# One token: a run of letters, digits and underscores, or one other non-space
+# character. The same pattern serves Python and Java regular expressions.
+TOKEN_PATTERN = rf"{_W}+|[^\s\p{{L}}\p{{N}}_]"
+TOKEN_RE = regex.compile(TOKEN_PATTERN)
 
 _NUM = r"(?:\d{1,3}(?:,\d{3})+|\d+)"
 _ERA = r"(?:AD|CE|BCE|BC)"
@@ -96,12 +99,3 @@ def _scan_udf(texts: pd.Series) -> pd.DataFrame:
 def scan_text(text: Column) -> Column:
     """Struct of token offsets and date spans of ``text`` (null for null text)."""
     return _scan_udf(text)
-
-
-@F.pandas_udf(T.IntegerType())
-def _token_count_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else len(tokenize(t))).astype("Int32")
-
-
-def token_count(text: Column) -> Column:
-    return _token_count_udf(text)

@@ -163,14 +163,10 @@ def year_table(texts: DataFrame, col: str = "date_text", as_of_year: int = confi
 
 def attach_years(df: DataFrame, col: str = "date_text", as_of_year: int = config.AS_OF.year,
                  name: str = "year") -> DataFrame:
-    """Add ``name``, the resolved year of ``col``, through a table of distinct texts.
+    """Add ``name``, the resolved year of ``col``, as one compact JVM expression.
 
-    Date texts repeat heavily ("2019-07-01" for every current fact), so each
-    distinct text is parsed once; the small table is broadcast when its size
-    allows, which also keeps a hot text from loading one task.
+    Each reader is a single regular expression whose groups are bound once,
+    so the per-row cost is a handful of matches and the plan keeps one pass
+    over ``df``.
     """
-    from itinera.session import bounded_broadcast
-
-    texts = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    years = year_table(texts, col, as_of_year).select(F.col(col).alias("_yt"), F.col("year").alias(name))
-    return df.join(bounded_broadcast(years), F.col(col) == F.col("_yt"), "left").drop("_yt")
+    return df.withColumn(name, resolved_year(F.col(col), as_of_year))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera import config
-from itinera.functions.tokens import scan_text, token_count
+from itinera.functions.tokens import TOKEN_PATTERN, scan_text
 from itinera.session import bounded_broadcast
 
 SPAN_FIELDS = "char_start int, char_end int, tok_start int, tok_end int, text string, label string"
@@ -60,7 +60,9 @@ def place_names(gazetteer: DataFrame) -> DataFrame:
 
 
 def max_place_tokens(places: DataFrame) -> int:
-    n = places.select(F.max(token_count(F.col("place")))).first()[0]
+    """Token count of the longest place name (same token rule as the scanner)."""
+    tokens = F.regexp_extract_all(F.col("place"), F.lit(TOKEN_PATTERN), 0)
+    n = places.select(F.max(F.size(tokens))).first()[0]
     return int(n or 0)
 
 

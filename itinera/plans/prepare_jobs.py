@@ -60,16 +60,18 @@ def flows_from_narrative(narrative: DataFrame, gazetteer: DataFrame, lo: int = c
     Stops are numbered per artifact by (sent_no, keyword_no, date_text,
     place_text) before unresolved ones are dropped; legs follow (year, seq)
     and the range filter comes after the legs are formed. The narrative facts
-    are checkpointed once, so the ordering steps (which read their input more
-    than once) never rerun text extraction.
+    and the resolved stops are checkpointed, so each ordering step (which reads
+    its input more than once) reads a stored table instead of rerunning text
+    extraction.
     """
     facts = checkpoint(narrative.select("artifact_id", "sent_no", "keyword_no", "date_text", "place_text"))
     numbered = with_group_row_number(
         facts,
         "artifact_id", ["sent_no", "keyword_no", "date_text", "place_text"])
-    stops = TR.resolve_facts(numbered, gazetteer, as_of_year) \
-        .filter(F.col("year").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
-        .select("artifact_id", "seq", "year", "place_text", "lat", "lon")
+    stops = checkpoint(
+        TR.resolve_facts(numbered, gazetteer, as_of_year)
+        .filter(F.col("year").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .select("artifact_id", "seq", "year", "place_text", "lat", "lon"))
     legs = with_previous(stops, "artifact_id", L.STOP_ORDER, ["lat", "lon"]).filter("prev_exists")
     return L.filter_year_range(legs, lo, hi).select(
         "artifact_id", "seq", "year", "place_text", "lat", "lon",

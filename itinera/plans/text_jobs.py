@@ -13,6 +13,7 @@ from itinera import config
 from itinera.functions.links import absolutize, strip_prefix
 from itinera.functions.text import strip_ws
 from itinera.operators import documents as D
+from itinera.operators import models as M
 from itinera.operators import pairing as P
 from itinera.operators import tagging as TG
 from itinera.operators import transitions as TR
@@ -160,6 +161,12 @@ def approx_profile_column(spark: SparkSession, folder: str, column: str = "incep
     )
 
 
+def tag_with_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Date and place spans of every sentence from a model loaded once per worker
+    (here the rule model; pass any factory to ``operators.models.tag_with_model``)."""
+    return M.tag_with_model(D.split_sentences(_docs(spark, folder)), M.rule_model)
+
+
 def compare_taggers(spark: SparkSession, folder: str) -> DataFrame:
     """Spans that two taggers find in the same trimmed museum fields, side by side.
 

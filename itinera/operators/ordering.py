@@ -2,8 +2,10 @@
 
 A window partitioned by artifact puts every stop of an artifact in one task;
 when a single artifact (say, thousands of "Untitled" namesakes sharing an id)
-holds a large share of the rows, that task becomes the whole job. Instead we
-sort the table globally. Spark's range partitioning samples the sort key and
+holds a large share of the rows, that task becomes the whole job. So keys are
+first counted (an aggregate with map-side combining): keys up to a row bound
+use an ordinary window, whose groups are then bounded, and only the few hot
+keys take a global sort. Spark's range partitioning samples the sort key and
 cuts even a single hot artifact across many partitions by year and sequence.
 Each row then gets its global position from its partition's offset (a table
 with one row per partition) and its place within the partition. The previous
@@ -59,13 +61,45 @@ def with_row_number(df: DataFrame, order: Sequence[str], name: str = "row_no") -
     )
 
 
-def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
-                  prefix: str = "prev_") -> DataFrame:
-    """Attach the ``values`` of the previous row of the same ``key``.
+# Groups larger than this many rows are "hot": they take the range-sorted path,
+# which spreads one group over many tasks. Smaller groups use a window, whose
+# single task per group then holds at most this many rows.
+HOT_GROUP_ROWS = 1_000_000
 
-    Rows of a key are ordered by ``order`` (then by the other columns). The
-    first row of each key gets nulls and ``<prefix>exists`` false.
+
+def hot_keys(df: DataFrame, key: str, threshold: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Keys with more than ``threshold`` rows (a count with map-side combining).
+
+    There are at most ``rows / threshold`` of them, which bounds the table.
     """
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold).select(key)
+
+
+def _split_hot(df: DataFrame, key: str, threshold: int):
+    hot = hot_keys(df, key, threshold)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return df, None
+    hot = F.broadcast(hot)
+    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+
+
+def _total_order(df: DataFrame, key: str, order: Sequence[str]) -> list[str]:
+    return [*order, *[c for c in df.columns if c not in order and c != key]]
+
+
+def _previous_by_window(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                        prefix: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*_total_order(df, key, order))
+    return df.select(
+        *[F.col(c) for c in df.columns],
+        *[F.lag(v).over(w).alias(f"{prefix}{v}") for v in values],
+        (F.row_number().over(w) > 1).alias(f"{prefix}exists"),
+    )
+
+
+def _previous_by_sort(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                      prefix: str) -> DataFrame:
     numbered = with_row_number(df, [key, *order], name="_row_no")
     prev = numbered.select(
         (F.col("_row_no") + 1).alias("_row_no"),
@@ -81,14 +115,38 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     )
 
 
-def with_group_row_number(df: DataFrame, key: str, order: Sequence[str], name: str = "seq") -> DataFrame:
+def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                  prefix: str = "prev_", hot_threshold: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Attach the ``values`` of the previous row of the same ``key``.
+
+    Rows of a key are ordered by ``order`` (then by the other columns). The
+    first row of each key gets nulls and ``<prefix>exists`` false. Keys with
+    more than ``hot_threshold`` rows are ordered by a global range sort and a
+    join on position; the rest by a window. The input is read twice (once to
+    count rows per key), so pass a stored table rather than a costly plan.
+    """
+    normal, hot = _split_hot(df, key, hot_threshold)
+    out = _previous_by_window(normal, key, order, values, prefix)
+    if hot is not None:
+        out = out.unionByName(_previous_by_sort(hot, key, order, values, prefix))
+    return out
+
+
+def with_group_row_number(df: DataFrame, key: str, order: Sequence[str], name: str = "seq",
+                          hot_threshold: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add a 0-based position ``name`` (int) within each ``key`` group, in ``order``.
 
-    The global position minus the group's first position: one balanced sort,
-    one aggregate with map-side combining and one join on the key, so a huge
-    group is spread over many tasks instead of one.
+    Ordinary groups use ``row_number`` over a window. Groups above
+    ``hot_threshold`` rows use the global position minus the group's first
+    position: one balanced sort, one aggregate and one join on the key.
     """
-    numbered = with_row_number(df, [key, *order], name="_g_row")
-    firsts = numbered.groupBy(key).agg(F.min("_g_row").alias("_g_first"))
-    return numbered.join(firsts, key).withColumn(name, (F.col("_g_row") - F.col("_g_first")).cast("int")) \
-        .drop("_g_row", "_g_first")
+    normal, hot = _split_hot(df, key, hot_threshold)
+    w = Window.partitionBy(key).orderBy(*_total_order(normal, key, order))
+    out = normal.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+    if hot is not None:
+        numbered = with_row_number(hot, [key, *order], name="_g_row")
+        firsts = numbered.groupBy(key).agg(F.min("_g_row").alias("_g_first"))
+        heavy = numbered.join(firsts, key).withColumn(name, (F.col("_g_row") - F.col("_g_first")).cast("int")) \
+            .drop("_g_row", "_g_first")
+        out = out.unionByName(heavy)
+    return out

@@ -82,3 +82,19 @@ def test_map_view_and_earliest(spark, small):
     assert all(r.path[1] == r.point for r in mv)
     sc = L.scale_years(L.filter_year_range(legs)).agg(F.min("year_scaled"), F.max("year_scaled")).first()
     assert tuple(sc) == (0.0, 1.0)
+
+
+def test_hot_key_path_matches_window_path(spark, data_root):
+    import os
+    from itinera.operators.ordering import with_group_row_number, with_previous
+
+    wp = read_waypoints(spark, os.path.join(data_root, "odd"))
+    cols = ["artifact_id", "year", "seq", "lat", "lon", "prev_lat", "prev_lon", "prev_exists"]
+    by_window = with_previous(wp, "artifact_id", ["year", "seq"], ["lat", "lon"]).select(*cols)
+    by_sort = with_previous(wp, "artifact_id", ["year", "seq"], ["lat", "lon"], hot_threshold=1).select(*cols)
+    assert bag(by_window.collect()) == bag(by_sort.collect())
+    distinct = wp.dropDuplicates(["artifact_id", "seq"])
+    n1 = with_group_row_number(distinct, "artifact_id", ["year", "seq"], name="k").select("artifact_id", "seq", "k")
+    n2 = with_group_row_number(distinct, "artifact_id", ["year", "seq"], name="k", hot_threshold=1) \
+        .select("artifact_id", "seq", "k")
+    assert bag(n1.collect()) == bag(n2.collect())

@@ -76,10 +76,15 @@ def _date_items(sc: str):
     )
 
 
-def _ngram_items(sc: str, n_max: int):
+def _ngram_items(sc: str, n_max: int, first_chars: list[str] | None):
     ntok = F.size(F.col(f"{sc}.tok_s"))
+    starts = F.sequence(F.lit(0), ntok - 1)
+    if first_chars is not None:
+        # Only tokens whose first character begins some place name can start a match.
+        starts = F.filter(starts, lambda i: F.substring(F.col("sentence"), F.col(f"{sc}.tok_s")[i] + 1, 1)
+                          .isin(first_chars))
     grams = F.flatten(F.transform(
-        F.sequence(F.lit(0), ntok - 1),
+        starts,
         lambda i: F.transform(
             F.sequence(F.lit(1), F.least(F.lit(n_max), ntok - i)),
             lambda n: F.struct(
@@ -91,6 +96,17 @@ def _ngram_items(sc: str, n_max: int):
     return F.when(ntok > 0, grams)
 
 
+# Largest number of distinct first characters of place names that is inlined
+# as a literal set to prune token runs; above it every token may start a match.
+FIRST_CHAR_SET_MAX = 512
+
+
+def first_chars(places: DataFrame, limit: int = FIRST_CHAR_SET_MAX) -> list[str] | None:
+    """Distinct first characters of the place names, or None when there are more than ``limit``."""
+    rows = places.select(F.substring("place", 1, 1).alias("c")).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r.c for r in rows]
+
+
 def _span():
     return F.struct(
         F.col("cs").alias("char_start"), F.col("ce").alias("char_end"),
@@ -112,7 +128,7 @@ def tag_sentences(sentences: DataFrame, gazetteer: DataFrame | None,
 
     places = place_names(gazetteer)
     n_max = max(max_place_tokens(places), 1)
-    items = F.concat(_date_items("sc"), F.coalesce(_ngram_items("sc", n_max), F.array()))
+    items = F.concat(_date_items("sc"), F.coalesce(_ngram_items("sc", n_max, first_chars(places)), F.array()))
     exploded = sc.select(*keys, "sentence", F.explode(items).alias("it")).select(*keys, "sentence", "it.*")
     exploded = exploded.withColumn("_text", F.expr("substring(sentence, cs + 1, ce - cs)"))
     lookup = bounded_broadcast(places.select(F.col("place").alias("_place"), F.col("label").alias("_label")))

@@ -46,8 +46,8 @@ def mentioned_sentences(sentences: DataFrame, keywords: tuple[str, ...] = config
     """
     kw = F.array(*[F.lit(k) for k in keywords])
     all_kw = F.when(F.col("alias").isNotNull(), F.concat(kw, F.array(F.col("alias")))).otherwise(kw)
-    low = F.lower(F.col("sentence"))
-    return sentences.filter(F.exists(all_kw, lambda k: F.instr(low, k) > 0))
+    lowered = sentences.withColumn("_low", F.lower(F.col("sentence")))
+    return lowered.filter(F.exists(all_kw, lambda k: F.instr(F.col("_low"), k) > 0)).drop("_low")
 
 
 def narrative_pairs(docs: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -159,26 +159,28 @@ def _as_fact_rows(facts: DataFrame) -> DataFrame:
                                              opt("lat", "double"), opt("lon", "double")).alias("fact"))
 
 
-def assemble_prepared(source: str, records: DataFrame, facts: list[DataFrame]) -> DataFrame:
+def assemble_prepared(records: DataFrame, facts: list[DataFrame]) -> DataFrame:
     """One prepared record per artifact of ``records``; facts numbered in kind order.
 
-    Records and facts meet in a single aggregate keyed by artifact, so every
-    artifact keeps its row, with an empty array when it has no facts.
+    ``records`` has ``source, artifact_id, artifact_name, image_link``. Records
+    and facts meet in a single aggregate keyed by artifact, so every artifact
+    keeps its row (with an empty array when it has no facts) and each fact
+    table is read once, whatever the number of sources.
     """
-    rec = records.select("artifact_id", "artifact_name", "image_link", F.lit(None).cast(_FACT_ROW).alias("fact"))
-    rows = rec
+    rows = records.select("source", "artifact_id", "artifact_name", "image_link",
+                          F.lit(None).cast(_FACT_ROW).alias("fact"))
     for f in facts:
         rows = rows.unionByName(_as_fact_rows(f), allowMissingColumns=True)
     g = rows.groupBy("artifact_id").agg(
+        F.max("source").alias("source"),
         F.max("artifact_name").alias("artifact_name"),
         F.max("image_link").alias("image_link"),
-        F.count("artifact_name").alias("_has_record"),
         F.array_sort(F.collect_list("fact")).alias("_facts"),
-    ).filter(F.col("_has_record") > 0)
+    ).filter(F.col("source").isNotNull())
     numbered = F.transform(F.col("_facts"), lambda x, i: F.struct(
         i.alias("seq"), x["kind"].alias("kind"), x["date_text"].alias("date_text"),
         x["place_text"].alias("place_text"), x["lat"].alias("lat"), x["lon"].alias("lon")))
-    return g.select(F.lit(source).alias("source"), "artifact_id", "artifact_name", "image_link",
+    return g.select("source", "artifact_id", "artifact_name", "image_link",
                     numbered.cast(FACT_TYPE).alias("transitions"))
 
 
@@ -219,20 +221,31 @@ def source_facts(wiki_raw: DataFrame, museum_raw: DataFrame, gazetteer: DataFram
     )
 
 
+def _wiki_records(f: SourceFacts) -> DataFrame:
+    return f.wiki_records.select(F.lit("wiki").alias("source"), "artifact_id", "artifact_name", "image_link")
+
+
+def _museum_records(f: SourceFacts) -> DataFrame:
+    return f.museum_fields.select(F.lit("museum").alias("source"), "artifact_id", "artifact_name", "image_link")
+
+
 def prepare_wiki(f: SourceFacts) -> DataFrame:
     narrative = f.narrative.filter(F.col("artifact_id").startswith("wiki:"))
-    return assemble_prepared("wiki", f.wiki_records, [f.wiki_creation, narrative, f.wiki_current])
+    return assemble_prepared(_wiki_records(f), [f.wiki_creation, narrative, f.wiki_current])
 
 
 def prepare_museum(f: SourceFacts) -> DataFrame:
     narrative = f.narrative.filter(F.col("artifact_id").startswith("museum:"))
-    records = f.museum_fields.select("artifact_id", "artifact_name", "image_link")
-    return assemble_prepared("museum", records,
+    return assemble_prepared(_museum_records(f),
                              [f.museum_creation, narrative, f.museum_acquisition, f.museum_current])
 
 
 def prepare_sources(f: SourceFacts) -> DataFrame:
-    return prepare_wiki(f).unionByName(prepare_museum(f))
+    """Both sources' records in one pass: each fact table, the narrative one
+    included, is computed once."""
+    return assemble_prepared(
+        _wiki_records(f).unionByName(_museum_records(f)),
+        [f.wiki_creation, f.wiki_current, f.museum_creation, f.museum_acquisition, f.museum_current, f.narrative])
 
 
 def explode_transitions(prepared: DataFrame) -> DataFrame:

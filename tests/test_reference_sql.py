@@ -48,6 +48,11 @@ JOBS = {
     "title_aliases": text_jobs.title_aliases,
     "match_mentions": text_jobs.match_mentions,
     "quarantine_snapshots": collection_jobs.quarantine_snapshots,
+    "latest_snapshots": collection_jobs.latest_snapshots,
+    "extract_page_text": collection_jobs.extract_page_text,
+    "extract_page_entity": collection_jobs.extract_page_entity,
+    "pivot_claims": collection_jobs.pivot_claims,
+    "extract_category_members": collection_jobs.extract_category_members,
 }
 TABLES = ("waypoints", "wiki_raw", "museum_raw", "gazetteer", "geocode_log", "snapshots", "legacy_prepared")
 
@@ -57,6 +62,9 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        import datetime as _dt
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v

@@ -16,11 +16,14 @@ GAZETTEER_COLUMNS = ["place", "label", "lat", "lon", "version"]
 
 
 def latest_gazetteer(gazetteer: DataFrame) -> DataFrame:
-    """One row per place: the row with the greatest version."""
-    newest = gazetteer.groupBy("place").agg(
-        F.max_by(F.struct("label", "lat", "lon", "version"), "version").alias("r")
-    )
-    return newest.select("place", "r.label", "r.lat", "r.lon", "r.version")
+    """One row per place: the row with the greatest version.
+
+    Carries only the columns it is given, so a caller that needs just the
+    coordinates can select them first and the scan reads nothing else.
+    """
+    rest = [c for c in gazetteer.columns if c != "place"]
+    newest = gazetteer.groupBy("place").agg(F.max_by(F.struct(*rest), "version").alias("r"))
+    return newest.select("place", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
 def geocoder_answers(log: DataFrame) -> DataFrame:

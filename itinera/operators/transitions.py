@@ -98,7 +98,7 @@ def museum_fields(museum_raw: DataFrame, base: str = config.SITE_BASE) -> DataFr
 
 def institution_point(gazetteer: DataFrame, institution: str = config.INSTITUTION):
     """Scalar subqueries for the institution's newest coordinates."""
-    row = latest_gazetteer(gazetteer).filter(F.col("place") == institution)
+    row = latest_gazetteer(gazetteer.select("place", "lat", "lon", "version")).filter(F.col("place") == institution)
     return row.select("lat").scalar(), row.select("lon").scalar()
 
 
@@ -257,7 +257,7 @@ def explode_transitions(prepared: DataFrame) -> DataFrame:
 
 def resolve_facts(facts: DataFrame, gazetteer: DataFrame, as_of_year: int = config.AS_OF.year) -> DataFrame:
     """Year and coordinates per fact; own coordinates first, else the gazetteer's."""
-    latest = bounded_broadcast(latest_gazetteer(gazetteer).select(
+    latest = bounded_broadcast(latest_gazetteer(gazetteer.select("place", "lat", "lon", "version")).select(
         F.col("place").alias("_place"), F.col("lat").alias("_g_lat"), F.col("lon").alias("_g_lon")))
     if "lat" not in facts.columns:
         facts = facts.withColumn("lat", F.lit(None).cast("double")).withColumn("lon", F.lit(None).cast("double"))

@@ -4,7 +4,9 @@ Both are breadth-first frontier loops driven from the Spark driver while all
 data stays distributed: each round joins the frontier with the edges, removes
 what is banned or already reached with anti-joins, and checkpoints the new
 frontier to the shared folder, so lineage never grows with the number of
-rounds. The loop ends when a round reaches nothing new, so cycles end it.
+rounds. Each round runs two jobs: the checkpoint, and a count of the stored
+frontier that both ends the loop and decides whether the next round may
+broadcast it. The loop ends when a round reaches nothing new, so cycles end it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera import config
-from itinera.session import bounded_broadcast, checkpoint
+from itinera.session import checkpoint
+
+
+def _sized(frontier: DataFrame, n: int) -> DataFrame:
+    """Broadcast a stored frontier of ``n`` rows when ``n`` is within the bound."""
+    return F.broadcast(frontier) if n <= config.BROADCAST_MAX_ROWS else frontier
 
 
 def category_closure(edges: DataFrame, root: str = config.ROOT_CATEGORY,
@@ -29,21 +36,22 @@ def category_closure(edges: DataFrame, root: str = config.ROOT_CATEGORY,
     spark = edges.sparkSession
     links = edges.select("parent", "child").filter(~F.col("child").isin(*banned)).distinct()
     links = checkpoint(links)
-    frontier = spark.createDataFrame([(root,)], "category string")
+    frontier = F.broadcast(spark.createDataFrame([(root,)], "category string"))
     reached = spark.createDataFrame([], "category string, depth int")
     depth = 0
     while True:
         depth += 1
         step = (
-            links.join(bounded_broadcast(frontier), links["parent"] == frontier["category"])
+            links.join(frontier, links["parent"] == frontier["category"])
             .select(F.col("child").alias("category")).distinct()
-            .join(reached, "category", "left_anti")
+            .join(reached.select("category"), "category", "left_anti")
         )
-        step = checkpoint(step)
-        if step.isEmpty():
+        step = checkpoint(step.withColumn("depth", F.lit(depth)))
+        n = step.count()
+        if n == 0:
             break
-        reached = checkpoint(reached.unionByName(step.withColumn("depth", F.lit(depth))))
-        frontier = step
+        reached = reached.unionByName(step)
+        frontier = _sized(step.select("category"), n)
     return reached
 
 
@@ -73,8 +81,9 @@ def follow_chains(seeds: DataFrame, next_links: DataFrame, pages: DataFrame) ->
             .join(chains.select("seed", "url"), ["seed", "url"], "left_anti")
         )
         step = checkpoint(step)
-        if step.isEmpty():
+        n = step.count()
+        if n == 0:
             break
-        chains = checkpoint(chains.unionByName(step))
-        frontier = step
+        chains = chains.unionByName(step)
+        frontier = _sized(step, n)
     return chains.select("seed", F.col("page_no").cast("int"), "url")

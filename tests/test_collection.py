@@ -66,3 +66,31 @@ def test_chains_stop_at_loops_and_unstored_pages(spark):
     seeds = spark.createDataFrame([("p1",), ("q1",)], "seed string")
     got = GR.follow_chains(seeds, links, pages).collect()
     assert bag(got) == bag([("p1", 0, "p1"), ("p1", 1, "p2"), ("p1", 2, "p3"), ("q1", 0, "q1")])
+
+
+def test_pagination_matches_brute_force(spark, data_root):
+    import os
+
+    import duckdb
+
+    from itinera.plans import collection_jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = duckdb.sql(
+        f"select url, kind, body from read_parquet('{folder}/snapshots.parquet') "
+        "where kind in ('collection_page', 'collection_index') and body is not null "
+        "and contains(lower(body), '</html>') order by fetch_seq").fetchall()
+    latest = {u: (k, b) for u, k, b in rows}
+    nxt = {u: H.next_link(b) for u, (k, b) in latest.items()}
+    index = [u for u, (k, _) in latest.items() if k == "collection_index"]
+    linked = {nxt[u] for u in index if nxt[u] in index}
+    seeds = {u for u in index if u not in linked}
+    seeds |= {h for u in index for _, h in H.collections(latest[u][1]) if h in latest}
+    want = []
+    for s in seeds:
+        chain = [s]
+        while nxt.get(chain[-1]) in latest and nxt[chain[-1]] not in chain:
+            chain.append(nxt[chain[-1]])
+        want += [(s, i, u) for i, u in enumerate(chain)]
+    got = collection_jobs.follow_pagination(spark, folder).collect()
+    assert bag(got) == bag(want)

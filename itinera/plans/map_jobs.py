@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from itinera import config
 from itinera.operators import legs as L
+from itinera.operators.ordering import with_group_row_number
 from itinera.session import new_output_dir
 from itinera.sources.files import export_csv, read_stage_table
 from itinera.sources.tables import WAYPOINT_SCHEMA, read_table, waypoints
@@ -75,6 +76,15 @@ def export_waypoints_csv(spark: SparkSession, folder: str, out: str | None = Non
     return read_stage_table(spark, out, WAYPOINT_SCHEMA)
 
 
+def artifact_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artifact's whole journey as rows: every stop numbered 0.. (``stop_no``)
+    in (year, seq) order, repeats included. The row form of a journey list,
+    built with bounded windows and a range sort for huge artifacts."""
+    wp = waypoints(spark, folder).select("artifact_id", "year", "seq", "lat", "lon")
+    return with_group_row_number(wp, "artifact_id", ["year", "seq"], name="stop_no") \
+        .select("artifact_id", "stop_no", "year", "lat", "lon")
+
+
 def artifact_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Per artifact: stop count and first and last year (an aggregate, no arrays)."""
     return waypoints(spark, folder).groupBy("artifact_id").agg(

@@ -25,6 +25,8 @@ JOBS = {
     "chronology": map_jobs.chronology,
     "earliest_legs": map_jobs.earliest_legs,
     "preview": map_jobs.preview,
+    "artifact_stops": map_jobs.artifact_stops,
+    "artifact_journeys": map_jobs.artifact_journeys,
     "latest_gazetteer": legacy_jobs.latest_gazetteer,
     "upsert_gazetteer": legacy_jobs.upsert_gazetteer,
     "profile_column": text_jobs.profile_column,

@@ -22,7 +22,7 @@ from itinera.operators.documents import (
     artifact_documents, match_mentions, museum_artifact_id, split_sentences, wiki_artifact_id,
 )
 from itinera.operators.gazetteer import latest_gazetteer
-from itinera.operators.pairing import best_pair, midpoint_pair, mention_spans, narrative_from_pairs
+from itinera.operators.pairing import best_pair, best_pair_legacy, midpoint_pair, mention_spans, narrative_from_pairs
 from itinera.operators.tagging import tag_sentences
 from itinera.session import bounded_broadcast
 
@@ -50,17 +50,26 @@ def mentioned_sentences(sentences: DataFrame, keywords: tuple[str, ...] = config
     return lowered.filter(F.exists(all_kw, lambda k: F.instr(F.col("_low"), k) > 0)).drop("_low")
 
 
-def narrative_pairs(docs: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """best_pair rows for every mention in the documents."""
+def narrative_pairs(docs: DataFrame, gazetteer: DataFrame, mode: str = "nearest") -> DataFrame:
+    """The chosen pair of every mention in the documents.
+
+    ``mode`` is ``nearest`` (nearest date and nearest trusted place) or
+    ``legacy`` (the last eligible pair, as older prepared files were built).
+    """
     sentences = split_sentences(docs, keep=("alias",))
     mentions = match_mentions(sentences)
     tagged = tag_sentences(mentioned_sentences(sentences).drop("alias"), gazetteer)
-    return best_pair(mention_spans(mentions, tagged))
+    spans = mention_spans(mentions, tagged)
+    if mode == "nearest":
+        return best_pair(spans)
+    if mode == "legacy":
+        return best_pair_legacy(spans)
+    raise ValueError(f"unknown pair rule {mode!r}")
 
 
-def narrative_transitions(docs: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def narrative_transitions(docs: DataFrame, gazetteer: DataFrame, mode: str = "nearest") -> DataFrame:
     """One narrative fact per sentence and distinct (date, place) pair."""
-    return narrative_from_pairs(narrative_pairs(docs, gazetteer))
+    return narrative_from_pairs(narrative_pairs(docs, gazetteer, mode))
 
 
 # ---------------------------------------------------------------- encyclopedia facts
@@ -201,7 +210,7 @@ class SourceFacts:
 
 def source_facts(wiki_raw: DataFrame, museum_raw: DataFrame, gazetteer: DataFrame,
                  as_of=config.AS_OF, institution: str = config.INSTITUTION,
-                 base: str = config.SITE_BASE) -> SourceFacts:
+                 base: str = config.SITE_BASE, mode: str = "nearest") -> SourceFacts:
     docs = artifact_documents(wiki_raw, museum_raw, base)
     fields = museum_fields(museum_raw, base)
     wiki_records = wiki_raw.groupBy(wiki_artifact_id(F.col("title")).alias("artifact_id")).agg(
@@ -210,7 +219,7 @@ def source_facts(wiki_raw: DataFrame, museum_raw: DataFrame, gazetteer: DataFram
     )
     return SourceFacts(
         docs=docs,
-        narrative=narrative_transitions(docs, gazetteer),
+        narrative=narrative_transitions(docs, gazetteer, mode),
         wiki_records=wiki_records,
         museum_fields=fields,
         wiki_creation=creation_from_claims(wiki_raw),

@@ -25,3 +25,48 @@ def test_incremental_legs_match_batch_legs(spark, data_root):
                              f"{out}/s", f"{out}/l", f"{out}/t", f"{out}/c")
     want = L.movement_legs(waypoints(spark, folder))
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_incremental_legs_across_batches_and_restart(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(os.path.join(folder, "waypoints.parquet"))
+    out = tempfile.mkdtemp(prefix="legs-batches-")
+    parts = [raw.filter(F.abs(F.hash("artifact_id", "seq")) % 4 == k) for k in range(4)]
+    src = f"{out}/src"
+    for k, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{out}/stage{k}")
+        spark.read.parquet(f"{out}/stage{k}").coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        return J.incremental_legs(J.read_stream(spark, src, "*.parquet", max_files=1),
+                                  f"{out}/s", f"{out}/l", f"{out}/t", f"{out}/c")
+
+    first = run()
+    assert first.count() > 0
+    for part in parts[2:]:
+        part.coalesce(1).write.mode("append").parquet(src)
+    got = run()
+    want = L.movement_legs(waypoints(spark, folder))
+    assert bag(got.collect()) == bag(want.collect())
+    batches = {r[0] for r in spark.read.parquet(f"{out}/t").select("batch_id").distinct().collect()}
+    assert len(batches) >= 4
+
+
+def test_stream_geocode_upsert_matches_batch_upsert(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from itinera.operators.gazetteer import latest_gazetteer, upsert_gazetteer
+
+    folder = os.path.join(data_root, "odd")
+    log = spark.read.parquet(os.path.join(folder, "geocode_log.parquet"))
+    gaz = spark.read.parquet(os.path.join(folder, "gazetteer.parquet"))
+    out = tempfile.mkdtemp(prefix="geo-batches-")
+    # Later lookups first, so older answers arrive in later batches.
+    for k in (2, 1, 0):
+        log.filter(F.abs(F.hash("lookup_id")) % 3 == k).coalesce(1).write.mode("append").parquet(f"{out}/src")
+    got = J.stream_geocode_upsert(J.read_stream(spark, f"{out}/src", "*.parquet", max_files=1), gaz,
+                                  f"{out}/a", f"{out}/c")
+    want = latest_gazetteer(upsert_gazetteer(gaz, log)).select("place", "label", "lat", "lon")
+    assert bag(got.collect()) == bag(want.collect())

@@ -46,18 +46,22 @@ def quarantine_snapshots(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Per URL, the newest stored response that passes validation."""
     return S.latest_snapshots(_snapshots(spark, folder))
 
 
 def extract_next_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The 'next page' link of every stored listing page (null at a chain's end)."""
     return S.extract_next_links(S.latest_snapshots(_snapshots(spark, folder)))
 
 
 def extract_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Collections named on the stored index pages, with their links, in page order."""
     return S.extract_collections(S.latest_snapshots(_snapshots(spark, folder)))
 
 
 def extract_artifact_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Object cards (link, name, image) of the stored collection listing pages."""
     return S.extract_artifact_cards(S.latest_snapshots(_snapshots(spark, folder)))
 
 
@@ -69,22 +73,27 @@ def extract_artifact_details(spark: SparkSession, folder: str, out: str | None =
 
 
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Article title and plain text from each latest stored text response."""
     return S.extract_page_text(S.latest_snapshots(_snapshots(spark, folder)))
 
 
 def extract_page_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Article title and knowledge-base entity id from each latest properties response."""
     return S.extract_page_entity(S.latest_snapshots(_snapshots(spark, folder)))
 
 
 def extract_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Knowledge-base claims as (entity, position, property, value) rows in response order."""
     return S.extract_claims(S.latest_snapshots(_snapshots(spark, folder)))
 
 
 def pivot_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The five kept claims per entity, each the value of its last occurrence."""
     return S.pivot_claims(extract_claims(spark, folder))
 
 
 def extract_category_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (parent, child, member type) edges from all usable listing pages."""
     return S.extract_category_members(S.usable_snapshots(_snapshots(spark, folder)))
 
 
@@ -101,21 +110,25 @@ def category_closure(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def categories_with_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """The category closure plus the root at depth 0, so the root's own pages are collected."""
     return GR.categories_with_roots(_closure(S.usable_snapshots(_snapshots(spark, folder))))
 
 
 def pending_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Reached categories whose article listing has not been stored yet, for a resumed collection run."""
     usable = _usable(spark, folder)
     return C.pending_keys(GR.categories_with_roots(_closure(usable)), usable)
 
 
 def build_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles of all reached categories with text and entity id, one row per title."""
     usable = _usable(spark, folder)
     latest = _latest(spark, folder)
     return C.build_articles(GR.categories_with_roots(_closure(usable)), usable, latest)
 
 
 def follow_pagination(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of each listing chain, numbered from its start page to its end."""
     return C.follow_pagination(_latest(spark, folder))
 
 
@@ -148,10 +161,12 @@ def museum_from_snapshots(spark: SparkSession, snapshots: DataFrame, out: str) -
 
 
 def build_raw_wiki(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The raw encyclopedia table (articles with five claims) from stored responses; stages written."""
     return raw_wiki_from_snapshots(spark, _snapshots(spark, folder), out or new_output_dir(spark, "wiki"))
 
 
 def build_museum_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The raw museum table from stored site pages, one row per collection, page and card."""
     return museum_from_snapshots(spark, _snapshots(spark, folder), out or new_output_dir(spark, "museum"))
 
 

@@ -18,51 +18,63 @@ from itinera.sources.tables import WAYPOINT_SCHEMA, read_table, waypoints
 
 
 def multi_stop_artifacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Waypoints of artifacts with more than one stop."""
     return L.multi_stop_artifacts(waypoints(spark, folder))
 
 
 def previous_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Every waypoint with the coordinates of its artifact's previous stop."""
     return L.previous_stop(waypoints(spark, folder))
 
 
 def movement_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs of each artifact's journey: every stop after the first, with where it came from."""
     return L.movement_legs(waypoints(spark, folder))
 
 
 def artifact_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """The first stop of every artifact that travelled."""
     return L.artifact_origins(waypoints(spark, folder))
 
 
 def filter_year_range(spark: SparkSession, folder: str, lo: int = config.YEAR_LO,
                       hi: int = config.YEAR_HI) -> DataFrame:
+    """Legs arriving within ``[lo, hi]``, filtered after the legs are formed."""
     return L.filter_year_range(movement_legs(spark, folder), lo, hi)
 
 
 def year_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The map slider's bounds: earliest leg year and latest, capped at the reference year."""
     return L.year_bounds(movement_legs(spark, folder))
 
 
 def scale_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs of the default range with each year placed on a 0-1 colour scale."""
     return L.scale_years(filter_year_range(spark, folder))
 
 
 def map_features(spark: SparkSession, folder: str) -> DataFrame:
+    """A point and a two-point path per leg of the default range."""
     return L.map_features(filter_year_range(spark, folder))
 
 
 def chronology(spark: SparkSession, folder: str) -> DataFrame:
+    """All waypoints numbered in time order."""
     return L.chronology(waypoints(spark, folder))
 
 
 def earliest_legs(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """The first ``n`` legs in time order, before any range filter."""
     return L.earliest_legs(movement_legs(spark, folder), n)
 
 
 def preview(spark: SparkSession, folder: str, n: int = 5, offset: int = 0) -> DataFrame:
+    """A few waypoints in a fixed order, from an offset."""
     return L.preview(waypoints(spark, folder), ["artifact_id", "seq", "year"], n, offset)
 
 
 def map_view(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """The map page's whole query: first legs, bounds, range, colour scale and shapes."""
     return L.map_view(movement_legs(spark, folder), n)
 
 

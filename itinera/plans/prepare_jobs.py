@@ -23,10 +23,12 @@ def _facts(spark: SparkSession, folder: str) -> TR.SourceFacts:
 
 
 def prepare_wiki(spark: SparkSession, folder: str) -> DataFrame:
+    """One prepared record per encyclopedia article with its facts in kind order."""
     return TR.prepare_wiki(_facts(spark, folder))
 
 
 def prepare_museum(spark: SparkSession, folder: str) -> DataFrame:
+    """One prepared record per museum object with its facts in kind order."""
     return TR.prepare_museum(_facts(spark, folder))
 
 
@@ -42,6 +44,7 @@ def prepare_sources(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def explode_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared records of both sources flattened to one row per fact."""
     return TR.explode_transitions(TR.prepare_sources(_facts(spark, folder)))
 
 

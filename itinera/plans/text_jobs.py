@@ -33,6 +33,7 @@ def _gaz(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Both raw tables in one record shape (source, id, name, image, text)."""
     return D.conform_records(*_raw(spark, folder))
 
 
@@ -46,42 +47,51 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def absolutize_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The museum table with relative object and image links made absolute."""
     museum = read_table(spark, folder, "museum_raw")
     return museum.select(*[absolutize(F.col(c)).alias(c) if c in ("artifact_link", "image_link") else F.col(c)
                            for c in MUSEUM_RAW_COLUMNS])
 
 
 def strip_link_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Museum image links shortened to site-relative paths."""
     museum = read_table(spark, folder, "museum_raw")
     return museum.select("artifact_link", strip_prefix(F.col("image_link")).alias("image_link"))
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned document per artifact from both raw tables."""
     return D.clean_documents(_docs(spark, folder))
 
 
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered sentences of each cleaned document."""
     return D.split_sentences(_docs(spark, folder))
 
 
 def title_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artifact's own name as an extra lower-case keyword."""
     return D.title_aliases(_docs(spark, folder))
 
 
 def match_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword and own-name mentions per sentence, with the keyword's position."""
     return D.match_mentions(D.split_sentences(_docs(spark, folder), keep=("alias",)))
 
 
 def tag_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Date phrases and gazetteer places in every sentence, with character and token offsets."""
     sentences = D.split_sentences(_docs(spark, folder))
     return TG.explode_spans(TG.tag_sentences(sentences, _gaz(spark, folder)))
 
 
 def select_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The date spans of all sentences."""
     return TG.select_dates(tag_entities(spark, folder))
 
 
 def prioritize_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The place spans of all sentences with their label's trust priority."""
     return TG.prioritize_places(tag_entities(spark, folder))
 
 
@@ -93,22 +103,27 @@ def _mention_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every date x place pairing available to each mention (an audit view)."""
     return P.candidate_pairs(_mention_spans(spark, folder))
 
 
 def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate pairs scored under the default and the legacy rule."""
     return P.score_pairs(candidate_pairs(spark, folder))
 
 
 def best_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest date and nearest trusted place of each mention."""
     return P.best_pair(_mention_spans(spark, folder))
 
 
 def best_pair_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """The last eligible pair of each mention under the legacy rule."""
     return P.best_pair_legacy(_mention_spans(spark, folder))
 
 
 def narrative_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """One narrative fact per sentence and distinct (date, place) pair."""
     return P.narrative_from_pairs(best_pair(spark, folder))
 
 
@@ -117,26 +132,32 @@ def _fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The first date written in each museum object's acquisition field."""
     return TR.first_date(_fields(spark, folder))
 
 
 def creation_from_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Creation date and place from each museum object's creation label."""
     return TR.creation_from_label(_fields(spark, folder), _gaz(spark, folder))
 
 
 def acquisition_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each museum object's acquisition at the museum's coordinates."""
     return TR.acquisition_transitions(_fields(spark, folder), _gaz(spark, folder))
 
 
 def current_from_institution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every museum object at the museum on the reference date."""
     return TR.current_from_institution(_fields(spark, folder), _gaz(spark, folder))
 
 
 def creation_from_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Creation facts from the inception and country claims."""
     return TR.creation_from_claims(read_table(spark, folder, "wiki_raw"))
 
 
 def current_from_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Present-location facts from the location claim."""
     return TR.current_from_claims(read_table(spark, folder, "wiki_raw"))
 
 

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itinera import config
+
 _PID = "_part_id"
 _POS = "_part_pos"
 
@@ -80,7 +82,8 @@ def _split_hot(df: DataFrame, key: str, threshold: int):
     n_hot = hot.count()
     if n_hot == 0:
         return df, None
-    hot = F.broadcast(hot)
+    if n_hot <= config.BROADCAST_MAX_ROWS:
+        hot = F.broadcast(hot)
     return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
 

@@ -13,13 +13,17 @@ candidate spans are shuffled, never the text.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera import config
 from itinera.functions.tokens import TOKEN_PATTERN, scan_text
-from itinera.session import bounded_broadcast
+
+# Largest number of distinct first characters of place names that is inlined
+# as a literal set to prune token runs; above it every token may start a match.
+FIRST_CHAR_SET_MAX = 512
 
 SPAN_FIELDS = "char_start int, char_end int, tok_start int, tok_end int, text string, label string"
 SPAN_COLUMNS = ["text", "label", "char_start", "char_end", "tok_start", "tok_end"]
@@ -59,11 +63,33 @@ def place_names(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.select("place", "label").distinct()
 
 
-def max_place_tokens(places: DataFrame) -> int:
-    """Token count of the longest place name (same token rule as the scanner)."""
-    tokens = F.regexp_extract_all(F.col("place"), F.lit(TOKEN_PATTERN), 0)
-    n = places.select(F.max(F.size(tokens))).first()[0]
-    return int(n or 0)
+@dataclass
+class PlaceIndex:
+    """What place matching needs from a gazetteer, gathered by one aggregate.
+
+    ``names`` are the distinct ``(place, label)`` rows, marked for broadcast
+    when their count is within the bound; ``max_tokens`` is the token count of
+    the longest name; ``first_chars`` the distinct first characters of names
+    (None when there are too many to inline as a literal set).
+    """
+
+    names: DataFrame
+    max_tokens: int
+    first_chars: list[str] | None
+
+
+def place_index(gazetteer: DataFrame) -> PlaceIndex:
+    names = place_names(gazetteer)
+    stats = names.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.size(F.regexp_extract_all(F.col("place"), F.lit(TOKEN_PATTERN), 0))).alias("max_tokens"),
+        F.count_distinct(F.substring("place", 1, 1)).alias("n_first"),
+    ).first()
+    first = None
+    if stats["n_first"] <= FIRST_CHAR_SET_MAX:
+        first = [r.c for r in names.select(F.substring("place", 1, 1).alias("c")).distinct().collect()]
+    lookup = F.broadcast(names) if stats["n"] <= config.BROADCAST_MAX_ROWS else names
+    return PlaceIndex(lookup, max(int(stats["max_tokens"] or 0), 1), first)
 
 
 def _date_items(sc: str):
@@ -96,17 +122,6 @@ def _ngram_items(sc: str, n_max: int, first_chars: list[str] | None):
     return F.when(ntok > 0, grams)
 
 
-# Largest number of distinct first characters of place names that is inlined
-# as a literal set to prune token runs; above it every token may start a match.
-FIRST_CHAR_SET_MAX = 512
-
-
-def first_chars(places: DataFrame, limit: int = FIRST_CHAR_SET_MAX) -> list[str] | None:
-    """Distinct first characters of the place names, or None when there are more than ``limit``."""
-    rows = places.select(F.substring("place", 1, 1).alias("c")).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r.c for r in rows]
-
-
 def _span():
     return F.struct(
         F.col("cs").alias("char_start"), F.col("ce").alias("char_end"),
@@ -115,23 +130,25 @@ def _span():
     )
 
 
-def tag_sentences(sentences: DataFrame, gazetteer: DataFrame | None,
+def tag_sentences(sentences: DataFrame, gazetteer: DataFrame | PlaceIndex | None,
                   keys: Sequence[str] = ("artifact_id", "sent_no")) -> DataFrame:
     """One row per sentence with a date or place: ``keys`` + ``spans`` (sorted by start).
 
-    With ``gazetteer`` None only dates are tagged, without any shuffle.
+    ``gazetteer`` may be a prepared ``PlaceIndex`` (to share it between
+    several tagging steps of one job). With None only dates are tagged,
+    without any shuffle.
     """
     keys = list(keys)
     sc = sentences.select(*keys, "sentence", scan_text(F.col("sentence")).alias("sc"))
     if gazetteer is None:
         return sc.select(*keys, F.expr(_DATES_ONLY).alias("spans")).filter(F.size("spans") > 0)
 
-    places = place_names(gazetteer)
-    n_max = max(max_place_tokens(places), 1)
-    items = F.concat(_date_items("sc"), F.coalesce(_ngram_items("sc", n_max, first_chars(places)), F.array()))
+    index = gazetteer if isinstance(gazetteer, PlaceIndex) else place_index(gazetteer)
+    items = F.concat(_date_items("sc"),
+                     F.coalesce(_ngram_items("sc", index.max_tokens, index.first_chars), F.array()))
     exploded = sc.select(*keys, "sentence", F.explode(items).alias("it")).select(*keys, "sentence", "it.*")
     exploded = exploded.withColumn("_text", F.expr("substring(sentence, cs + 1, ce - cs)"))
-    lookup = bounded_broadcast(places.select(F.col("place").alias("_place"), F.col("label").alias("_label")))
+    lookup = index.names.select(F.col("place").alias("_place"), F.col("label").alias("_label"))
     joined = exploded.join(lookup, (F.col("kind") == 1) & (F.col("_text") == F.col("_place")), "left")
     cands = joined.filter((F.col("kind") == 0) | F.col("_place").isNotNull()) \
         .withColumn("label", F.when(F.col("kind") == 0, F.lit("DATE")).otherwise(F.col("_label")))

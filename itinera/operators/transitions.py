@@ -23,7 +23,7 @@ from itinera.operators.documents import (
 )
 from itinera.operators.gazetteer import latest_gazetteer
 from itinera.operators.pairing import best_pair, best_pair_legacy, midpoint_pair, mention_spans, narrative_from_pairs
-from itinera.operators.tagging import tag_sentences
+from itinera.operators.tagging import PlaceIndex, place_index, tag_sentences
 from itinera.session import bounded_broadcast
 
 KIND_ORDER = ("creation", "narrative", "acquisition", "current")
@@ -50,7 +50,7 @@ def mentioned_sentences(sentences: DataFrame, keywords: tuple[str, ...] = config
     return lowered.filter(F.exists(all_kw, lambda k: F.instr(F.col("_low"), k) > 0)).drop("_low")
 
 
-def narrative_pairs(docs: DataFrame, gazetteer: DataFrame, mode: str = "nearest") -> DataFrame:
+def narrative_pairs(docs: DataFrame, gazetteer: DataFrame | PlaceIndex, mode: str = "nearest") -> DataFrame:
     """The chosen pair of every mention in the documents.
 
     ``mode`` is ``nearest`` (nearest date and nearest trusted place) or
@@ -67,7 +67,7 @@ def narrative_pairs(docs: DataFrame, gazetteer: DataFrame, mode: str = "nearest"
     raise ValueError(f"unknown pair rule {mode!r}")
 
 
-def narrative_transitions(docs: DataFrame, gazetteer: DataFrame, mode: str = "nearest") -> DataFrame:
+def narrative_transitions(docs: DataFrame, gazetteer: DataFrame | PlaceIndex, mode: str = "nearest") -> DataFrame:
     """One narrative fact per sentence and distinct (date, place) pair."""
     return narrative_from_pairs(narrative_pairs(docs, gazetteer, mode))
 
@@ -137,7 +137,7 @@ def current_from_institution(fields: DataFrame, gazetteer: DataFrame,
     )
 
 
-def creation_from_label(fields: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def creation_from_label(fields: DataFrame, gazetteer: DataFrame | PlaceIndex) -> DataFrame:
     """Creation fact of the whole creation label, anchored at its middle."""
     as_sentence = fields.filter(F.col("creation_info").isNotNull()).select(
         "artifact_id", F.lit(0).alias("sent_no"), F.col("creation_info").alias("sentence"))
@@ -213,18 +213,19 @@ def source_facts(wiki_raw: DataFrame, museum_raw: DataFrame, gazetteer: DataFram
                  base: str = config.SITE_BASE, mode: str = "nearest") -> SourceFacts:
     docs = artifact_documents(wiki_raw, museum_raw, base)
     fields = museum_fields(museum_raw, base)
+    places = place_index(gazetteer)
     wiki_records = wiki_raw.groupBy(wiki_artifact_id(F.col("title")).alias("artifact_id")).agg(
         F.max("title").alias("artifact_name"),
         F.max(F.when(_nonempty(F.col("image")), F.col("image"))).alias("image_link"),
     )
     return SourceFacts(
         docs=docs,
-        narrative=narrative_transitions(docs, gazetteer, mode),
+        narrative=narrative_transitions(docs, places, mode),
         wiki_records=wiki_records,
         museum_fields=fields,
         wiki_creation=creation_from_claims(wiki_raw),
         wiki_current=current_from_claims(wiki_raw, as_of),
-        museum_creation=creation_from_label(fields, gazetteer),
+        museum_creation=creation_from_label(fields, places),
         museum_acquisition=acquisition_transitions(fields, gazetteer, institution),
         museum_current=current_from_institution(fields, gazetteer, institution, as_of),
     )

@@ -24,7 +24,8 @@ from itinera.operators.documents import (
 from itinera.operators.gazetteer import latest_gazetteer
 from itinera.operators.pairing import best_pair, best_pair_legacy, midpoint_pair, mention_spans, narrative_from_pairs
 from itinera.operators.tagging import PlaceIndex, place_index, tag_sentences
-from itinera.session import bounded_broadcast
+from itinera.operators.ordering import with_group_row_number
+from itinera.session import bounded_broadcast, checkpoint
 
 KIND_ORDER = ("creation", "narrative", "acquisition", "current")
 FACT_TYPE = "array<struct<seq:int,kind:string,date_text:string,place_text:string,lat:double,lon:double>>"
@@ -281,6 +282,39 @@ def resolve_facts(facts: DataFrame, gazetteer: DataFrame, as_of_year: int = conf
     )
 
 
+FACT_ORDER = ["k", "sent_no", "keyword_no", "date_text", "place_text", "kind", "lat", "lon"]
+
+
+def numbered_facts(f: SourceFacts) -> DataFrame:
+    """Every fact of both sources with its ``seq``, without building per-artifact arrays.
+
+    ``seq`` is the position the fact takes in its prepared record (kind order,
+    then sentence and keyword, then texts). The facts are checkpointed, then
+    numbered with bounded windows, and by a range sort for artifacts with very
+    many facts, so no artifact's facts are gathered into one row.
+    """
+    facts = [f.wiki_creation, f.wiki_current, f.museum_creation, f.museum_acquisition,
+             f.museum_current, f.narrative]
+    rows = _as_fact_rows(facts[0])
+    for x in facts[1:]:
+        rows = rows.unionByName(_as_fact_rows(x))
+    flat = checkpoint(rows.select("artifact_id", "fact.*"))
+    return with_group_row_number(flat, "artifact_id", FACT_ORDER, name="seq")
+
+
+def waypoints_from_facts(f: SourceFacts, gazetteer: DataFrame, as_of_year: int = config.AS_OF.year) -> DataFrame:
+    """Fully resolved stops of both sources, straight from the numbered facts.
+
+    Equal to ``prepared_waypoints(prepare_sources(f), gazetteer)``.
+    """
+    records = _wiki_records(f).unionByName(_museum_records(f)).drop("source")
+    numbered = numbered_facts(f).join(records, "artifact_id")
+    r = resolve_facts(numbered.select("artifact_id", "artifact_name", "image_link", "seq",
+                                      "date_text", "place_text", "lat", "lon"), gazetteer, as_of_year)
+    return r.filter(F.col("year").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
+        .select("artifact_id", "artifact_name", "seq", "year", "lat", "lon", "image_link")
+
+
 def prepared_waypoints(prepared: DataFrame, gazetteer: DataFrame, as_of_year: int = config.AS_OF.year) -> DataFrame:
     """Fully resolved stops of prepared records; 0 is a real year and coordinate."""
     r = resolve_facts(explode_transitions(prepared).drop("year"), gazetteer, as_of_year)

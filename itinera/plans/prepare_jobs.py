@@ -51,8 +51,7 @@ def explode_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def prepared_waypoints(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Resolved stops of both sources, written as the waypoint table and read back."""
     out = out or new_output_dir(spark, "waypoints")
-    prepared = TR.prepare_sources(_facts(spark, folder))
-    write_parquet(TR.prepared_waypoints(prepared, read_table(spark, folder, "gazetteer")), out)
+    write_parquet(TR.waypoints_from_facts(_facts(spark, folder), read_table(spark, folder, "gazetteer")), out)
     return spark.read.parquet(out)
 
 

@@ -112,3 +112,17 @@ def test_prepared_records_keep_artifacts_without_facts(spark):
     assert [(t.seq, t.kind, t.date_text) for t in prepared["wiki:A"].transitions] == [
         (0, "creation", "1600"), (1, "narrative", "1650"), (2, "current", "2019-07-01")]
     assert prepared["wiki:B"].transitions == []
+
+
+def test_waypoints_from_facts_equal_waypoints_from_prepared_records(spark, small):
+    from itinera.sources.tables import read_table
+
+    w, m, g = (read_table(spark, small, t) for t in ("wiki_raw", "museum_raw", "gazetteer"))
+    facts = TR.source_facts(w, m, g)
+    via_records = TR.prepared_waypoints(TR.prepare_sources(facts), g)
+    direct = TR.waypoints_from_facts(facts, g)
+    assert bag(direct.collect()) == bag(via_records.collect())
+    numbered = TR.numbered_facts(facts).select("artifact_id", "seq", "kind", "date_text", "place_text")
+    exploded = TR.explode_transitions(TR.prepare_sources(facts)) \
+        .select("artifact_id", "seq", "kind", "date_text", "place_text")
+    assert bag(numbered.collect()) == bag(exploded.collect())

@@ -90,3 +90,12 @@ def test_job_matches_reference_sql(spark, folder, name):
     want = con.execute(sql).fetchall()
     got = JOBS[name](spark, folder).collect()
     assert _bag(got) == _bag(want)
+
+
+def test_approximate_distinct_is_within_five_percent(spark, folder):
+    got = text_jobs.approx_profile_column(spark, folder).first()
+    n_rows, exact = duckdb.sql(
+        f"select count(*), count(distinct inception) filter (where inception is not null and inception <> '') "
+        f"from read_parquet('{folder}/wiki_raw.parquet')").fetchall()[0]
+    assert got.n_rows == n_rows
+    assert abs(got.n_distinct - exact) <= 0.05 * max(exact, 1)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera import config
 from itinera.functions.links import absolutize, strip_prefix
 from itinera.functions.text import strip_ws
 from itinera.operators import documents as D

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from itinera.functions.years import calendar_year, period_bounds, resolved_year

@@ -160,3 +160,15 @@ def map_view(legs: DataFrame, n: int = 100, lo: int | None = None, hi: int | Non
         F.array("lon", "lat").alias("point"),
         F.array(F.array("lon_start", "lat_start"), F.array("lon", "lat")).alias("path"),
     )
+
+
+def flows_by_decade(legs: DataFrame) -> DataFrame:
+    """Legs counted per arrival decade and (start, end) coordinate pair.
+
+    A decade is ``floor(year / 10) * 10`` (so 1650-1659 is 1650 and -5..-1 is
+    -10). One aggregate with map-side combining; it feeds a density map of
+    movements.
+    """
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    return legs.groupBy(decade.alias("decade"), "lat_start", "lon_start", "lat", "lon") \
+        .agg(F.count(F.lit(1)).alias("n_legs"))

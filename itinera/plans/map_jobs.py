@@ -88,6 +88,11 @@ def export_waypoints_csv(spark: SparkSession, folder: str, out: str | None = Non
     return read_stage_table(spark, out, WAYPOINT_SCHEMA)
 
 
+def flows_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs per arrival decade and coordinate pair, for a density map of movements."""
+    return L.flows_by_decade(movement_legs(spark, folder))
+
+
 def artifact_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Each artifact's whole journey as rows: every stop numbered 0.. (``stop_no``)
     in (year, seq) order, repeats included. The row form of a journey list,

@@ -26,6 +26,7 @@ JOBS = {
     "earliest_legs": map_jobs.earliest_legs,
     "preview": map_jobs.preview,
     "artifact_stops": map_jobs.artifact_stops,
+    "flows_by_decade": map_jobs.flows_by_decade,
     "artifact_journeys": map_jobs.artifact_journeys,
     "latest_gazetteer": legacy_jobs.latest_gazetteer,
     "upsert_gazetteer": legacy_jobs.upsert_gazetteer,

@@ -77,14 +77,26 @@ def hot_keys(df: DataFrame, key: str, threshold: int = HOT_GROUP_ROWS) -> DataFr
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold).select(key)
 
 
-def _split_hot(df: DataFrame, key: str, threshold: int):
-    hot = hot_keys(df, key, threshold)
-    n_hot = hot.count()
-    if n_hot == 0:
+class HotKeys:
+    """Keys above a row bound, counted once and reusable by later steps.
+
+    A key that is hot in a table is hot in every superset of its rows, so a
+    set counted on a table also serves tables derived from it by filtering
+    (the later step then reads its own input only once).
+    """
+
+    def __init__(self, df: DataFrame, key: str, threshold: int = HOT_GROUP_ROWS):
+        self.key = key
+        self.keys = hot_keys(df, key, threshold)
+        self.count = self.keys.count()
+
+
+def _split_hot(df: DataFrame, key: str, threshold: int, hot: HotKeys | None = None):
+    hot = hot or HotKeys(df, key, threshold)
+    if hot.count == 0:
         return df, None
-    if n_hot <= config.BROADCAST_MAX_ROWS:
-        hot = F.broadcast(hot)
-    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+    keys = F.broadcast(hot.keys) if hot.count <= config.BROADCAST_MAX_ROWS else hot.keys
+    return df.join(keys, key, "left_anti"), df.join(keys, key, "left_semi")
 
 
 def _total_order(df: DataFrame, key: str, order: Sequence[str]) -> list[str]:
@@ -119,35 +131,37 @@ def _previous_by_sort(df: DataFrame, key: str, order: Sequence[str], values: Seq
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
-                  prefix: str = "prev_", hot_threshold: int = HOT_GROUP_ROWS) -> DataFrame:
+                  prefix: str = "prev_", hot_threshold: int = HOT_GROUP_ROWS,
+                  hot: HotKeys | None = None) -> DataFrame:
     """Attach the ``values`` of the previous row of the same ``key``.
 
     Rows of a key are ordered by ``order`` (then by the other columns). The
     first row of each key gets nulls and ``<prefix>exists`` false. Keys with
     more than ``hot_threshold`` rows are ordered by a global range sort and a
-    join on position; the rest by a window. The input is read twice (once to
-    count rows per key), so pass a stored table rather than a costly plan.
+    join on position; the rest by a window. Without ``hot`` the input is read
+    twice (once to count rows per key), so pass a stored table or hot keys
+    counted on a table it was derived from.
     """
-    normal, hot = _split_hot(df, key, hot_threshold)
+    normal, heavy = _split_hot(df, key, hot_threshold, hot)
     out = _previous_by_window(normal, key, order, values, prefix)
-    if hot is not None:
-        out = out.unionByName(_previous_by_sort(hot, key, order, values, prefix))
+    if heavy is not None:
+        out = out.unionByName(_previous_by_sort(heavy, key, order, values, prefix))
     return out
 
 
 def with_group_row_number(df: DataFrame, key: str, order: Sequence[str], name: str = "seq",
-                          hot_threshold: int = HOT_GROUP_ROWS) -> DataFrame:
+                          hot_threshold: int = HOT_GROUP_ROWS, hot: HotKeys | None = None) -> DataFrame:
     """Add a 0-based position ``name`` (int) within each ``key`` group, in ``order``.
 
     Ordinary groups use ``row_number`` over a window. Groups above
     ``hot_threshold`` rows use the global position minus the group's first
     position: one balanced sort, one aggregate and one join on the key.
     """
-    normal, hot = _split_hot(df, key, hot_threshold)
+    normal, heavy = _split_hot(df, key, hot_threshold, hot)
     w = Window.partitionBy(key).orderBy(*_total_order(normal, key, order))
     out = normal.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
-    if hot is not None:
-        numbered = with_row_number(hot, [key, *order], name="_g_row")
+    if heavy is not None:
+        numbered = with_row_number(heavy, [key, *order], name="_g_row")
         firsts = numbered.groupBy(key).agg(F.min("_g_row").alias("_g_first"))
         heavy = numbered.join(firsts, key).withColumn(name, (F.col("_g_row") - F.col("_g_first")).cast("int")) \
             .drop("_g_row", "_g_first")

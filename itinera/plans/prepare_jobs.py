@@ -9,7 +9,7 @@ from itinera import config
 from itinera.operators import legs as L
 from itinera.operators import transitions as TR
 from itinera.operators.documents import artifact_documents
-from itinera.operators.ordering import with_group_row_number, with_previous
+from itinera.operators.ordering import HotKeys, with_group_row_number, with_previous
 from itinera.session import checkpoint, new_output_dir
 from itinera.sources.files import write_by_source, write_parquet
 from itinera.sources.tables import read_table
@@ -62,19 +62,19 @@ def flows_from_narrative(narrative: DataFrame, gazetteer: DataFrame, lo: int = c
     Stops are numbered per artifact by (sent_no, keyword_no, date_text,
     place_text) before unresolved ones are dropped; legs follow (year, seq)
     and the range filter comes after the legs are formed. The narrative facts
-    and the resolved stops are checkpointed, so each ordering step (which reads
-    its input more than once) reads a stored table instead of rerunning text
+    are checkpointed once; artifacts over the row bound are counted on them
+    once and that set serves both ordering steps, so neither reruns text
     extraction.
     """
     facts = checkpoint(narrative.select("artifact_id", "sent_no", "keyword_no", "date_text", "place_text"))
+    hot = HotKeys(facts, "artifact_id")
     numbered = with_group_row_number(
-        facts,
-        "artifact_id", ["sent_no", "keyword_no", "date_text", "place_text"])
-    stops = checkpoint(
+        facts, "artifact_id", ["sent_no", "keyword_no", "date_text", "place_text"], hot=hot)
+    stops = (
         TR.resolve_facts(numbered, gazetteer, as_of_year)
         .filter(F.col("year").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .select("artifact_id", "seq", "year", "place_text", "lat", "lon"))
-    legs = with_previous(stops, "artifact_id", L.STOP_ORDER, ["lat", "lon"]).filter("prev_exists")
+    legs = with_previous(stops, "artifact_id", L.STOP_ORDER, ["lat", "lon"], hot=hot).filter("prev_exists")
     return L.filter_year_range(legs, lo, hi).select(
         "artifact_id", "seq", "year", "place_text", "lat", "lon",
         F.col("prev_lat").alias("lat_start"), F.col("prev_lon").alias("lon_start"))

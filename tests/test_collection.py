@@ -94,3 +94,45 @@ def test_pagination_matches_brute_force(spark, data_root):
         want += [(s, i, u) for i, u in enumerate(chain)]
     got = collection_jobs.follow_pagination(spark, folder).collect()
     assert bag(got) == bag(want)
+
+
+def test_category_closure_matches_brute_force(spark, data_root):
+    import json
+    import os
+    from collections import deque
+
+    import duckdb
+
+    from itinera import config
+    from itinera.plans import collection_jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = duckdb.sql(f"select request_key, body from read_parquet('{folder}/snapshots.parquet') "
+                      "where kind = 'subcategories' and body is not null").fetchall()
+    edges = {}
+    for parent, body in rows:
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        members = doc.get("query", {}).get("categorymembers") if isinstance(doc, dict) else None
+        if not isinstance(members, list):
+            continue
+        for m in members:
+            if isinstance(m, dict) and m.get("title") is not None:
+                edges.setdefault(parent, set()).add(m["title"])
+    banned = set(config.BANNED_CATEGORIES)
+    depth, queue = {}, deque([(config.ROOT_CATEGORY, 0)])
+    seen_root = False
+    while queue:
+        node, d = queue.popleft()
+        for child in sorted(edges.get(node, ())):
+            if child in banned or child in depth:
+                continue
+            if child == config.ROOT_CATEGORY and seen_root:
+                continue
+            depth[child] = d + 1
+            seen_root = seen_root or child == config.ROOT_CATEGORY
+            queue.append((child, d + 1))
+    got = collection_jobs.category_closure(spark, folder).collect()
+    assert bag(got) == bag(depth.items())

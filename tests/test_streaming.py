@@ -70,3 +70,20 @@ def test_stream_geocode_upsert_matches_batch_upsert(spark, data_root):
                                   f"{out}/a", f"{out}/c")
     want = latest_gazetteer(upsert_gazetteer(gaz, log)).select("place", "label", "lat", "lon")
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_stream_quarantine_matches_batch_quarantine(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from itinera.operators import snapshots as S
+
+    folder = os.path.join(data_root, "odd")
+    snaps = spark.read.parquet(os.path.join(folder, "snapshots.parquet"))
+    out = tempfile.mkdtemp(prefix="quarantine-batches-")
+    for k in range(3):
+        snaps.filter(F.col("fetch_seq") % 3 == k).coalesce(1).write.mode("append").parquet(f"{out}/src")
+    got = J.stream_quarantine(J.read_stream(spark, f"{out}/src", "*.parquet", max_files=1),
+                              f"{out}/q", f"{out}/g", f"{out}/c")
+    assert bag(got.collect()) == bag(S.quarantine_snapshots(snaps).collect())
+    good = spark.read.parquet(f"{out}/g").drop("batch_id")
+    assert bag(good.collect()) == bag(S.usable_snapshots(snaps).collect())

@@ -87,3 +87,17 @@ def test_stream_quarantine_matches_batch_quarantine(spark, data_root):
     assert bag(got.collect()) == bag(S.quarantine_snapshots(snaps).collect())
     good = spark.read.parquet(f"{out}/g").drop("batch_id")
     assert bag(good.collect()) == bag(S.usable_snapshots(snaps).collect())
+
+
+def test_ingest_resumes_without_loss_or_repeats(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_root, "odd")
+    snaps = spark.read.parquet(os.path.join(folder, "snapshots.parquet"))
+    out = tempfile.mkdtemp(prefix="ingest-resume-")
+    parts = [snaps.filter(F.col("fetch_seq") % 2 == k) for k in range(2)]
+    parts[0].coalesce(1).write.mode("append").parquet(f"{out}/src")
+    J.ingest_incremental(J.read_stream(spark, f"{out}/src", "*.parquet", max_files=1), f"{out}/t", f"{out}/c")
+    parts[1].coalesce(1).write.mode("append").parquet(f"{out}/src")
+    got = J.ingest_incremental(J.read_stream(spark, f"{out}/src", "*.parquet", max_files=1), f"{out}/t", f"{out}/c")
+    assert bag(got.collect()) == bag(snaps.collect())

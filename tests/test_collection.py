@@ -136,3 +136,46 @@ def test_category_closure_matches_brute_force(spark, data_root):
             queue.append((child, d + 1))
     got = collection_jobs.category_closure(spark, folder).collect()
     assert bag(got) == bag(depth.items())
+
+
+def test_museum_catalog_matches_brute_force(spark, data_root):
+    import os
+
+    import duckdb
+
+    from itinera import config
+    from itinera.plans import collection_jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = duckdb.sql(
+        f"select url, kind, body from read_parquet('{folder}/snapshots.parquet') "
+        "where kind in ('collection_page', 'collection_index', 'artifact_page') and body is not null "
+        "and contains(lower(body), '</html>') order by fetch_seq").fetchall()
+    latest = {u: (k, b) for u, k, b in rows}
+    nxt = {u: H.next_link(b) for u, (k, b) in latest.items() if k != "artifact_page"}
+    listing = {u for u, (k, _) in latest.items() if k != "artifact_page"}
+
+    def chain(seed):
+        pages = [seed]
+        while nxt.get(pages[-1]) in listing and nxt[pages[-1]] not in pages:
+            pages.append(nxt[pages[-1]])
+        return pages
+
+    want = []
+    for u, (k, b) in latest.items():
+        if k != "collection_index":
+            continue
+        for name, href in H.collections(b):
+            if href is None or href not in listing:
+                continue
+            for page in chain(href):
+                if latest[page][0] != "collection_page":
+                    continue
+                for link, card_name, image in H.cards(latest[page][1]):
+                    absolute = link if link is None or link.startswith("http") or link == "" else config.SITE_BASE + link
+                    if absolute in latest and latest[absolute][0] == "artifact_page":
+                        text, dept, creation, physical, acquired = H.details(latest[absolute][1])
+                        want.append((name, card_name, absolute, image, text, creation, physical, acquired, dept))
+    got = collection_jobs.build_museum_catalog(spark, folder).collect()
+    assert len(want) > 0
+    assert bag(got) == bag(want)

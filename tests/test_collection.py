@@ -179,3 +179,74 @@ def test_museum_catalog_matches_brute_force(spark, data_root):
     got = collection_jobs.build_museum_catalog(spark, folder).collect()
     assert len(want) > 0
     assert bag(got) == bag(want)
+
+
+def test_articles_match_brute_force(spark, data_root):
+    import json
+    import os
+    from collections import deque
+
+    import duckdb
+
+    from itinera import config
+    from itinera.plans import collection_jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = duckdb.sql(f"select fetch_seq, url, kind, request_key, body from read_parquet('{folder}/snapshots.parquet') "
+                      "where kind in ('subcategories', 'category_pages', 'page_text', 'page_entity') "
+                      "and body is not null order by fetch_seq").fetchall()
+    need = {"subcategories": ("query", "categorymembers"), "category_pages": ("query", "categorymembers"),
+            "page_text": ("query", "pages"), "page_entity": ("query", "pages")}
+    usable = []
+    for seq, url, kind, key, body in rows:
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not body.lstrip().startswith("{"):
+            continue
+        a, b = need[kind]
+        if not isinstance(doc.get(a), dict) or doc[a].get(b) is None:
+            continue
+        usable.append((seq, url, kind, key, doc))
+    edges = {}
+    for _, _, kind, key, doc in usable:
+        if kind == "subcategories":
+            for m in doc["query"]["categorymembers"]:
+                if isinstance(m, dict) and m.get("title") is not None:
+                    edges.setdefault(key, set()).add(m["title"])
+    banned = set(config.BANNED_CATEGORIES)
+    reached, queue = {config.ROOT_CATEGORY}, deque([config.ROOT_CATEGORY])
+    seen = set()
+    while queue:
+        node = queue.popleft()
+        for child in edges.get(node, ()):
+            if child not in banned and child not in seen:
+                seen.add(child)
+                reached.add(child)
+                queue.append(child)
+    category = {}
+    for seq, _, kind, key, doc in usable:
+        if kind == "category_pages" and key in reached:
+            for m in doc["query"]["categorymembers"]:
+                if isinstance(m, dict) and m.get("title") is not None:
+                    category[m["title"]] = key
+    latest = {}
+    for seq, url, kind, key, doc in usable:
+        latest[url] = (seq, kind, key, doc)
+    text, entity = {}, {}
+    for seq, kind, key, doc in sorted(latest.values(), key=lambda r: r[0]):
+        if kind not in ("page_text", "page_entity"):
+            continue
+        pages = doc["query"]["pages"]
+        first = next(iter(pages.values()), None) if isinstance(pages, dict) else None
+        if kind == "page_text":
+            text[key] = first.get("extract") if isinstance(first, dict) else None
+        elif kind == "page_entity":
+            props = first.get("pageprops") if isinstance(first, dict) else None
+            entity[key] = props.get("wikibase_item") if isinstance(props, dict) else None
+    want = [(category[t], t, text[t], entity[t]) for t in category
+            if text.get(t) is not None and entity.get(t) is not None]
+    got = collection_jobs.build_articles(spark, folder).collect()
+    assert len(want) > 0
+    assert bag(got) == bag(want)

@@ -250,3 +250,18 @@ def test_articles_match_brute_force(spark, data_root):
     got = collection_jobs.build_articles(spark, folder).collect()
     assert len(want) > 0
     assert bag(got) == bag(want)
+
+
+def test_pending_keys_are_reached_categories_without_a_usable_listing(spark, data_root):
+    import os
+
+    from itinera.operators import snapshots as S
+    from itinera.plans import collection_jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    reached = {r.category: r.depth for r in collection_jobs.categories_with_roots(spark, folder).collect()}
+    snaps = spark.read.parquet(os.path.join(folder, "snapshots.parquet"))
+    listed = {r.request_key for r in S.usable_snapshots(snaps).filter("kind = 'category_pages'").collect()}
+    want = [(c, d) for c, d in reached.items() if c not in listed]
+    got = collection_jobs.pending_keys(spark, folder).collect()
+    assert bag(got) == bag(want)

@@ -44,7 +44,7 @@ class LetterVectors:
         codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4").astype(np.int64)
         codes[~self._is_letter[codes]] = 0
         codes = np.concatenate(([0], codes, [0]))
-        codes = codes[(codes != 0) | (np.roll(codes, 1) != 0)]
+        codes = codes[np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0)))]
         return codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:] if len(codes) > 2 else codes[:0]
 
     def _bundled(self, texts: list[str]) -> np.ndarray:
@@ -80,7 +80,7 @@ class LetterVectors:
 
 @dataclass
 class LanguageProfiles:
-    """The learned languages and one centred vector of length 1 for each."""
+    """The learned languages and one vector of length 1 for each."""
 
     names: list[str]
     vectors: np.ndarray

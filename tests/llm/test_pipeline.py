@@ -9,7 +9,7 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     clean = [" ".join(f"word{chr(97 + i % 26)}{chr(97 + j % 26)}{i * j}" for j in range(80)) for i in range(30)]
     item = " ".join(f"item{i}" for i in range(20))
     rows = [(i, t, "en", "site") for i, t in enumerate(clean)]
-    rows += [(100 + i, clean[0] + (" x" if i % 2 else ""), "en", "site") for i in range(9)]
+    rows += [(100 + i, clean[0].upper() if i % 2 else clean[0], "en", "site") for i in range(9)]
     rows += [(200, item, "en", "site"), (201, clean[1] + " " + clean[2] + " " * 3 + clean[3], "de", None),
              (300, None, None, None), (301, "", "en", "x"), (302, "?! 12", "en", "site"), (303, "y " * 50_000, None, "site")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")

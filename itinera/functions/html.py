@@ -267,13 +267,14 @@ class _Details(_Base):
         return self.desc, self.dept, items[0], items[1], items[2]
 
 
+# A marked section outside its place reads as a comment up to the next ">".
+_STRAY_SECTION = re.compile(r"<!\[[^>]*>")
+
+
 def _run(parser_cls, body):
     p = parser_cls()
-    try:
-        p.feed(body)
-        p.close()
-    except Exception:
-        pass
+    p.feed(_STRAY_SECTION.sub("", body))
+    p.close()
     return p
 
 

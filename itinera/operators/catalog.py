@@ -40,7 +40,7 @@ def build_articles(categories: DataFrame, usable: DataFrame, latest: DataFrame)
     """
     listings = S.of_kind(usable, "category_pages").select(
         F.col("request_key").alias("category"), "fetch_seq",
-        F.explode(F.from_json("body", S._MEMBERS)["query"]["categorymembers"]).alias("m"),
+        F.explode(S.read_json("body", S._MEMBERS)["query"]["categorymembers"]).alias("m"),
     ).select("category", "fetch_seq", F.col("m.title").alias("title")).filter(F.col("title").isNotNull())
     reached = listings.join(categories.select("category"), "category", "left_semi")
     by_title = reached.groupBy("title").agg(F.max_by("category", "fetch_seq").alias("category"))

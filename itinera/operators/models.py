@@ -10,10 +10,12 @@ returning, per text, a list of ``(char_start, char_end, label)`` spans.
 from __future__ import annotations
 
 import bisect
+import hashlib
 from collections.abc import Callable, Sequence
 
 import pandas as pd
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from itinera.functions.tokens import DATE_RE, tokenize
@@ -25,10 +27,9 @@ _MODELS: dict[str, Model] = {}
 SPAN_SCHEMA = "text string, label string, char_start int, char_end int, tok_start int, tok_end int"
 
 
-def _model(factory: Callable[[], Model]) -> Model:
-    # Keyed by name: each task unpickles its own copy of the factory, while the
-    # worker process (and this cache) lives across tasks.
-    key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
+def _model(factory: Callable[[], Model], key: str) -> Model:
+    # Each task unpickles its own copy of the factory, while the worker process
+    # (and this cache) lives across tasks.
     if key not in _MODELS:
         _MODELS[key] = factory()
     return _MODELS[key]
@@ -42,10 +43,12 @@ def tag_with_model(sentences: DataFrame, factory: Callable[[], Model],
     are the model's; token offsets follow the library's token rule.
     """
     keys = list(keys)
+    # What the factory holds tells models apart, not its name.
+    model_key = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sentences.select(*keys).schema.fields)
 
     def run(batches):
-        model = _model(factory)
+        model = _model(factory, model_key)
         for pdf in batches:
             texts = pdf["sentence"].fillna("").tolist()
             found = model(texts)

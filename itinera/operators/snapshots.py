@@ -16,13 +16,16 @@ from itinera.functions import html as H
 
 JSON_KINDS = ("subcategories", "category_pages", "page_text", "page_entity", "claims")
 HTML_KINDS = ("collection_index", "collection_page", "artifact_page")
-REQUIRED_PATH = {
-    "subcategories": "$.query.categorymembers",
-    "category_pages": "$.query.categorymembers",
-    "page_text": "$.query.pages",
-    "page_entity": "$.query.pages",
-    "claims": "$.results.bindings",
+# The part of a JSON response that must be there, as (outer, inner) field.
+REQUIRED_FIELDS = {
+    "subcategories": ("query", "categorymembers"),
+    "category_pages": ("query", "categorymembers"),
+    "page_text": ("query", "pages"),
+    "page_entity": ("query", "pages"),
+    "claims": ("results", "bindings"),
 }
+# Article texts may be longer than the JSON reader's default limit.
+_JSON_OPTIONS = {"maxStringLen": "2000000000"}
 SNAPSHOT_COLUMNS = ["fetch_seq", "url", "kind", "request_key", "body", "fetched_at"]
 
 _MEMBERS = "struct<query:struct<categorymembers:array<struct<title:string>>>>"
@@ -30,6 +33,11 @@ _PAGES = "struct<query:struct<pages:map<string,struct<extract:string,pageprops:s
 _CLAIMS = "struct<results:struct<bindings:array<struct<wdLabel:struct<value:string>,ps_Label:struct<value:string>>>>>"
 
 
+def read_json(body: Column | str, schema: str) -> Column:
+    """Fields of a JSON body, whatever the length of its texts."""
+    return F.from_json(body, schema, _JSON_OPTIONS)
+
+
 def rejection_reason(kind: Column, body: Column) -> Column:
     """Why a stored response cannot be used, or null when it can.
 
@@ -37,16 +45,17 @@ def rejection_reason(kind: Column, body: Column) -> Column:
     body is not one complete JSON object); ``missing_field`` (its required
     path is absent); ``truncated`` (an HTML kind without ``</html>``, any case).
     """
-    parsed = F.try_parse_json(body)
-    is_object = parsed.isNotNull() & F.ltrim(body).startswith("{")
-    path = F.coalesce(*[F.when(kind == k, F.lit(p)) for k, p in REQUIRED_PATH.items()])
-    has_path = F.coalesce(*[F.when(kind == k, F.try_variant_get(parsed, p, "variant").isNotNull())
-                            for k, p in REQUIRED_PATH.items()])
+    # Inside brackets a body is one JSON value exactly when the list has one element.
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    is_object = F.coalesce((F.size(values) == 1) & F.ltrim(values[0]).startswith("{"), F.lit(False))
+    has_field = F.coalesce(*[
+        F.when(kind == k, read_json(body, f"struct<{outer}:struct<{inner}:string>>")[outer][inner].isNotNull())
+        for k, (outer, inner) in REQUIRED_FIELDS.items()])
     is_json = kind.isin(*JSON_KINDS)
     return (
         F.when(body.isNull(), F.lit("null_body"))
         .when(is_json & ~is_object, F.lit("bad_json"))
-        .when(is_json & path.isNotNull() & ~has_path, F.lit("missing_field"))
+        .when(is_json & ~has_field, F.lit("missing_field"))
         .when(kind.isin(*HTML_KINDS) & ~F.lower(body).contains("</html>"), F.lit("truncated"))
     )
 
@@ -76,6 +85,17 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return latest.select("r.*")
 
 
+def latest_of_kind(snapshots: DataFrame, *kinds: str) -> DataFrame:
+    """The rows of ``latest_snapshots`` of some kinds.
+
+    The newest response of each URL is found without its body; only bodies of
+    the wanted kinds are shuffled.
+    """
+    usable = usable_snapshots(snapshots)
+    newest = usable.groupBy("url").agg(F.max("fetch_seq").alias("fetch_seq")).select("fetch_seq")
+    return of_kind(usable, *kinds).join(newest, "fetch_seq", "left_semi").select(*SNAPSHOT_COLUMNS)
+
+
 def of_kind(snapshots: DataFrame, *kinds: str) -> DataFrame:
     return snapshots.filter(F.col("kind").isin(*kinds))
 
@@ -87,14 +107,14 @@ def extract_category_members(usable: DataFrame) -> DataFrame:
     rows = of_kind(usable, "subcategories", "category_pages").select(
         F.col("request_key").alias("parent"),
         F.when(F.col("kind") == "subcategories", F.lit("subcat")).otherwise(F.lit("page")).alias("member_type"),
-        F.explode(F.from_json("body", _MEMBERS)["query"]["categorymembers"]).alias("m"),
+        F.explode(read_json("body", _MEMBERS)["query"]["categorymembers"]).alias("m"),
     )
     return rows.filter(F.col("m.title").isNotNull()) \
         .select("parent", F.col("m.title").alias("child"), "member_type").distinct()
 
 
 def _first_page(body: Column) -> Column:
-    return F.try_element_at(F.map_values(F.from_json(body, _PAGES)["query"]["pages"]), F.lit(1))
+    return F.try_element_at(F.map_values(read_json(body, _PAGES)["query"]["pages"]), F.lit(1))
 
 
 def extract_page_text(latest: DataFrame) -> DataFrame:
@@ -114,7 +134,7 @@ def extract_claims(latest: DataFrame) -> DataFrame:
     """``entity, pos, property, value``: one row per binding, in response order."""
     rows = of_kind(latest, "claims").select(
         F.col("request_key").alias("entity"),
-        F.posexplode(F.from_json("body", _CLAIMS)["results"]["bindings"]).alias("pos", "b"))
+        F.posexplode(read_json("body", _CLAIMS)["results"]["bindings"]).alias("pos", "b"))
     return rows.select("entity", F.col("pos").cast("int"),
                        F.col("b.wdLabel.value").alias("property"), F.col("b.ps_Label.value").alias("value"))
 

@@ -165,6 +165,11 @@ def select_dates(entities: DataFrame) -> DataFrame:
     return entities.filter(F.col("label") == "DATE")
 
 
+def select_places(entities: DataFrame) -> DataFrame:
+    """Spans that name a place proper: ``GPE`` or ``FAC``, not organisations."""
+    return entities.filter(F.col("label").isin("GPE", "FAC"))
+
+
 def prioritize_places(entities: DataFrame, priority: dict[str, int] = config.PLACE_PRIORITY) -> DataFrame:
     """Place spans with their label's priority (1 is most trusted); other labels dropped."""
     prio = F.try_element_at(F.create_map(*[F.lit(x) for kv in priority.items() for x in kv]), F.col("label"))

@@ -52,39 +52,39 @@ def latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_next_links(spark: SparkSession, folder: str) -> DataFrame:
     """The 'next page' link of every stored listing page (null at a chain's end)."""
-    return S.extract_next_links(S.latest_snapshots(_snapshots(spark, folder)))
+    return S.extract_next_links(S.latest_of_kind(_snapshots(spark, folder), "collection_index", "collection_page"))
 
 
 def extract_collections(spark: SparkSession, folder: str) -> DataFrame:
     """Collections named on the stored index pages, with their links, in page order."""
-    return S.extract_collections(S.latest_snapshots(_snapshots(spark, folder)))
+    return S.extract_collections(S.latest_of_kind(_snapshots(spark, folder), "collection_index"))
 
 
 def extract_artifact_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Object cards (link, name, image) of the stored collection listing pages."""
-    return S.extract_artifact_cards(S.latest_snapshots(_snapshots(spark, folder)))
+    return S.extract_artifact_cards(S.latest_of_kind(_snapshots(spark, folder), "collection_page"))
 
 
 def extract_artifact_details(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Object page fields; pages missing an element are written to a report."""
-    details = checkpoint(S.extract_artifact_details(S.latest_snapshots(_snapshots(spark, folder))))
+    details = checkpoint(S.extract_artifact_details(S.latest_of_kind(_snapshots(spark, folder), "artifact_page")))
     write_parquet(S.missing_details(details), out or new_output_dir(spark, "missing-details"))
     return details
 
 
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Article title and plain text from each latest stored text response."""
-    return S.extract_page_text(S.latest_snapshots(_snapshots(spark, folder)))
+    return S.extract_page_text(S.latest_of_kind(_snapshots(spark, folder), "page_text"))
 
 
 def extract_page_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Article title and knowledge-base entity id from each latest properties response."""
-    return S.extract_page_entity(S.latest_snapshots(_snapshots(spark, folder)))
+    return S.extract_page_entity(S.latest_of_kind(_snapshots(spark, folder), "page_entity"))
 
 
 def extract_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Knowledge-base claims as (entity, position, property, value) rows in response order."""
-    return S.extract_claims(S.latest_snapshots(_snapshots(spark, folder)))
+    return S.extract_claims(S.latest_of_kind(_snapshots(spark, folder), "claims"))
 
 
 def pivot_claims(spark: SparkSession, folder: str) -> DataFrame:

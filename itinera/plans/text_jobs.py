@@ -89,6 +89,11 @@ def select_dates(spark: SparkSession, folder: str) -> DataFrame:
     return TG.select_dates(tag_entities(spark, folder))
 
 
+def select_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of all sentences that name a place proper, organisations left out."""
+    return TG.select_places(tag_entities(spark, folder))
+
+
 def prioritize_places(spark: SparkSession, folder: str) -> DataFrame:
     """The place spans of all sentences with their label's trust priority."""
     return TG.prioritize_places(tag_entities(spark, folder))

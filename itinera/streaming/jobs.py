@@ -14,6 +14,7 @@ picked out of a folder that holds several.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,9 @@ def _batch_dir(root: str, batch_id: int) -> str:
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(root)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no batch has been written yet
+            raise
         return spark.createDataFrame([], f"{schema}, {_BATCH} bigint")
 
 

@@ -8,12 +8,11 @@ full window mark their words as hit.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +22,8 @@ from itinera.llm.batches import add_columns, alphanumeric_words
 #: several automata, each broadcast by itself, so memory stays bounded.
 WORDS_PER_AUTOMATON = 200_000
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 HITS = T.StructType([
     T.StructField("n_words", T.LongType()),
     T.StructField("n_hit", T.LongType()),
@@ -237,18 +238,19 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "te
     columns = docs.columns
     found = find_benchmark_hits(docs.withColumn("_text", F.col(text)), benchmark, text, **options)
     found = found.filter(~is_contaminated())
-    return found.withColumn(text, _cut_words("_text", "hit_spans")).select(*columns)
+    return found.withColumn(text, _cut_words(F.col("_text"), F.col("hit_spans"))).select(*columns)
 
 
-@F.udf(T.StringType(), useArrow=True)
-def _cut_words(text, spans):
+def _cut_words(text: Column, spans: Column) -> Column:
     """``text`` without the characters from each span's first to its last word."""
-    if not text or not spans:
-        return text
-    places = [m.span() for m in re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)]
-    for first, end in reversed(spans):
-        text = text[:places[first][0]] + text[places[end - 1][1]:]
-    return text
+    parts = F.arrays_zip(F.split(text, _WORD).alias("between"),
+                         F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)).alias("word"))
+    hit = lambda i: F.exists(spans, lambda s: (s[0] <= i) & (i < s[1]))
+    inside = lambda i: F.exists(spans, lambda s: (s[0] < i) & (i < s[1]))
+    cut = F.array_join(F.transform(parts, lambda part, i: F.concat(
+        F.when(inside(i), "").otherwise(part["between"]),
+        F.when(hit(i), "").otherwise(F.coalesce(part["word"], F.lit(""))))), "")
+    return F.when(F.size(spans) > 0, cut).otherwise(text)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

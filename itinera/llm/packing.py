@@ -157,6 +157,7 @@ def cut_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id:
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), *made],
                                                  [doc_id, *(f.split()[0] for f in fields)])
+        text_encoder.cache_clear()  # the worker lives on, other steps need its memory
 
     kind = source.schema[0].dataType.simpleString()
     return source.mapInArrow(run, f"`{doc_id}` {kind}, " + ", ".join(fields))

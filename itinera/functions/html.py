@@ -1,339 +1,132 @@
-"""Reading the museum site's stored HTML pages with the standard HTML parser.
+"""Column expressions that read the museum site's stored HTML pages.
 
-Pages are small and often broken (unclosed tags, markup inside scripts), so
-each body is read by an event parser that ignores script and style contents
-and tolerates missing end tags. These helpers run inside Arrow-batched pandas
-UDFs; Spark partitions the pages and does every join and aggregate around them.
+Pages are often broken (unclosed tags, markup inside scripts), so elements are
+found by their start tags with regular expressions, after scripts, styles and
+comments are removed. Attribute values are returned exactly as written.
 
-"Text content" means the element's text with tags and script contents removed,
-HTML entities decoded, runs of white space (``<br>`` included) collapsed to
-one space, and trimmed. Links (``href``, ``src``) are returned exactly as
-written in the markup.
+Text content is read in two steps: ``without_tags`` cuts the markup, and
+``decode_text`` decodes entities and tidies white space. Only short fragments
+that hold an ``&`` are sent to Python for decoding; pages never are.
 """
 
 from __future__ import annotations
 
-import re
-from html.parser import HTMLParser
+import html
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SKIP = {"script", "style"}
-_WS = re.compile(r"\s+")
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"']++)"""
+_END_OF_NAME = r"(?=[\s/>])"
+# What follows a tag's name, up to its end.
+_TO_END = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
 
 
-def _classes(attrs) -> set[str]:
-    for k, v in attrs:
-        if k == "class" and v:
-            return set(v.split())
-    return set()
-
-
-def _attr(attrs, name):
-    for k, v in attrs:
-        if k == name:
-            return v
-    return None
-
-
-def _raw_attr(tag_text: str | None, name: str) -> str | None:
-    """An attribute's value as written in the start tag (no entity decoding)."""
-    if not tag_text:
-        return None
-    m = re.search(rf"""\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", tag_text, re.IGNORECASE)
-    if not m:
-        return None
-    return next(g for g in m.groups() if g is not None)
-
-
-def _text(parts: list[str]) -> str:
-    return _WS.sub(" ", "".join(parts)).strip()
-
-
-class _Base(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.skip = 0
-
-    def handle_starttag(self, tag, attrs):
-        if tag in _SKIP:
-            self.skip += 1
-            return
-        self.start(tag, attrs)
-
-    def handle_startendtag(self, tag, attrs):
-        if tag not in _SKIP:
-            self.start(tag, attrs)
-            self.end(tag)
-
-    def handle_endtag(self, tag):
-        if tag in _SKIP:
-            self.skip = max(0, self.skip - 1)
-            return
-        self.end(tag)
-
-    def handle_data(self, data):
-        if not self.skip:
-            self.data(data)
-
-    def start(self, tag, attrs):
-        pass
-
-    def end(self, tag):
-        pass
-
-    def data(self, data):
-        pass
-
-
-class _NextLink(_Base):
-    def __init__(self):
-        super().__init__()
-        self.href = None
-        self.found = False
-
-    def start(self, tag, attrs):
-        if not self.found and tag == "a" and "next-page" in _classes(attrs):
-            self.found = True
-            self.href = _raw_attr(self.get_starttag_text(), "href")
-
-
-class _Collections(_Base):
-    """``li`` items of every ``ul.list-items-1``: first ``h2`` text and first link."""
-
-    def __init__(self):
-        super().__init__()
-        self.ul_depth = 0
-        self.items: list[dict] = []
-        self.cur = None
-        self.h2 = None
-
-    def _close_li(self):
-        if self.cur is not None:
-            if self.h2 is not None and self.cur["collection"] is None:
-                self.cur["collection"] = _text(self.h2)
-            self.items.append(self.cur)
-        self.cur, self.h2 = None, None
-
-    def start(self, tag, attrs):
-        if tag == "ul":
-            if self.ul_depth or "list-items-1" in _classes(attrs):
-                self.ul_depth += 1
-            return
-        if not self.ul_depth:
-            return
-        if tag == "li" and self.ul_depth == 1:
-            self._close_li()
-            self.cur = {"collection": None, "href": None, "h2_seen": False}
-        elif self.cur is not None:
-            if tag == "h2" and not self.cur["h2_seen"]:
-                self.cur["h2_seen"] = True
-                self.h2 = []
-            elif tag == "a" and self.cur["href"] is None:
-                self.cur["href"] = _raw_attr(self.get_starttag_text(), "href")
-            elif tag == "br" and self.h2 is not None:
-                self.h2.append(" ")
-
-    def end(self, tag):
-        if not self.ul_depth:
-            return
-        if tag == "ul":
-            self.ul_depth -= 1
-            if not self.ul_depth:
-                self._close_li()
-        elif tag == "li" and self.ul_depth == 1:
-            self._close_li()
-        elif tag == "h2" and self.h2 is not None and self.cur is not None:
-            self.cur["collection"] = _text(self.h2)
-            self.h2 = None
-
-    def data(self, data):
-        if self.h2 is not None:
-            self.h2.append(data)
-
-    def result(self):
-        self._close_li()
-        return [(i["collection"], i["href"]) for i in self.items]
-
-
-class _Cards(_Base):
-    """Each ``a.roll-4``: its href, and alt and src of its first ``img``."""
-
-    def __init__(self):
-        super().__init__()
-        self.cards: list[list] = []
-        self.open = None
-
-    def start(self, tag, attrs):
-        if tag == "a":
-            self.open = None
-            if "roll-4" in _classes(attrs):
-                card = [_raw_attr(self.get_starttag_text(), "href"), None, None, False]
-                self.cards.append(card)
-                self.open = card
-        elif tag == "img" and self.open is not None and not self.open[3]:
-            self.open[3] = True
-            self.open[1] = _attr(attrs, "alt")
-            self.open[2] = _raw_attr(self.get_starttag_text(), "src")
-
-    def end(self, tag):
-        if tag == "a":
-            self.open = None
-
-    def result(self):
-        return [(c[0], c[1], c[2]) for c in self.cards]
-
-
-class _Details(_Base):
-    """First ``div.col-desc``, first ``p.department`` and the ``li`` items of the
-    first ``div.box-cartel``. An unclosed element ends where the next element
-    with class department or box-cartel starts, else at the end of the body."""
-
-    def __init__(self):
-        super().__init__()
-        self.desc = None
-        self.dept = None
-        self.items: list[list[str]] = []
-        self.mode = None
-        self.depth = 0
-        self.buf: list[str] | None = None
-        self.done = {"desc": False, "dept": False, "cartel": False}
-        self.li: list[str] | None = None
-
-    def _finish(self):
-        if self.mode == "desc":
-            self.desc = _text(self.buf)
-        elif self.mode == "dept":
-            self.dept = _text(self.buf)
-        elif self.mode == "cartel":
-            self._close_li()
-        self.mode, self.buf, self.depth = None, None, 0
-
-    def _close_li(self):
-        if self.li is not None:
-            self.items.append(self.li)
-            self.li = None
-
-    def start(self, tag, attrs):
-        cls = _classes(attrs)
-        if self.mode and ({"department", "box-cartel"} & cls):
-            self._finish()
-        if self.mode is None:
-            if tag == "div" and "col-desc" in cls and not self.done["desc"]:
-                self.mode, self.depth, self.buf = "desc", 1, []
-                self.done["desc"] = True
-            elif tag == "p" and "department" in cls and not self.done["dept"]:
-                self.mode, self.depth, self.buf = "dept", 1, []
-                self.done["dept"] = True
-            elif tag == "div" and "box-cartel" in cls and not self.done["cartel"]:
-                self.mode, self.depth = "cartel", 1
-                self.done["cartel"] = True
-            return
-        if tag == {"desc": "div", "dept": "p", "cartel": "div"}[self.mode]:
-            self.depth += 1
-        if tag == "br":
-            self._put(" ")
-        if self.mode == "cartel" and tag == "li":
-            self._close_li()
-            self.li = []
-
-    def end(self, tag):
-        if self.mode is None:
-            return
-        if self.mode == "cartel" and tag == "li":
-            self._close_li()
-            return
-        if tag == {"desc": "div", "dept": "p", "cartel": "div"}[self.mode]:
-            self.depth -= 1
-            if self.depth == 0:
-                self._finish()
-
-    def _put(self, s):
-        if self.mode in ("desc", "dept") and self.buf is not None:
-            self.buf.append(s)
-        elif self.mode == "cartel" and self.li is not None:
-            self.li.append(s)
-
-    def data(self, data):
-        self._put(data)
-
-    def result(self):
-        if self.mode:
-            self._finish()
-        items = [_text(i) for i in self.items] + [None, None, None]
-        return self.desc, self.dept, items[0], items[1], items[2]
-
-
-# A marked section outside its place reads as a comment up to the next ">".
-_STRAY_SECTION = re.compile(r"<!\[[^>]*>")
-
-
-def _run(parser_cls, body):
-    p = parser_cls()
-    p.feed(_STRAY_SECTION.sub("", body))
-    p.close()
-    return p
-
-
-def next_link(body: str | None) -> str | None:
-    return None if body is None else _run(_NextLink, body).href
-
-
-def collections(body: str | None) -> list[tuple]:
-    return [] if body is None else _run(_Collections, body).result()
-
-
-def cards(body: str | None) -> list[tuple]:
-    return [] if body is None else _run(_Cards, body).result()
-
-
-def details(body: str | None) -> tuple:
-    return (None,) * 5 if body is None else _run(_Details, body).result()
+def _attributes_before(name: str) -> str:
+    """Attributes of a start tag up to the one called ``name``."""
+    return rf"(?:[\s/]+(?!(?i:{name})\s*=)[^\s=>/\"']++(?:\s*=\s*{_VALUE})?)*+[\s/]+(?i:{name})\s*=\s*"
 
 
-@F.pandas_udf(T.StringType())
-def _next_link_udf(bodies: pd.Series) -> pd.Series:
-    return bodies.map(next_link)
+def start_tag(tag: str, css_class: str | None = None) -> str:
+    """Pattern of a start tag, if given only with ``css_class`` among its classes.
+
+    Both are patterns: tag names match in any case, classes as written.
+    """
+    opening = rf"<(?i:{tag}){_END_OF_NAME}"
+    if css_class is None:
+        return opening + _TO_END
+    listed = "|".join(rf"{q}(?:[^{q}]*\s)?(?:{css_class})(?:\s[^{q}]*)?{q}" for q in "\"'")
+    return rf"{opening}{_attributes_before('class')}(?:{listed}|(?:{css_class})(?=[\s>])){_TO_END}"
+
+
+def markup(body: Column) -> Column:
+    """A page without comments, scripts and styles."""
+    return F.regexp_replace(body, _HIDDEN, "")
+
+
+def first_tag(page: Column, tag: str, css_class: str | None = None) -> Column:
+    """The first such start tag; empty when there is none."""
+    return F.regexp_extract(page, start_tag(tag, css_class), 0)
 
 
-_COLLECTIONS = T.ArrayType(T.StructType([
-    T.StructField("collection", T.StringType()), T.StructField("href", T.StringType())]))
-_CARDS = T.ArrayType(T.StructType([
-    T.StructField("link", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("image", T.StringType())]))
-_DETAILS = T.StructType([T.StructField(c, T.StringType()) for c in
-                         ("text", "department", "creation_info", "physical_characteristics", "acquired_by")])
+def attribute(element: Column, name: str) -> Column:
+    """An attribute of the start tag that ``element`` begins with, as written, or null."""
+    found = F.regexp_extract(element, rf"^<[^\s>/]+{_attributes_before(name)}({_VALUE})", 1)
+    quoted = found.startswith('"') | found.startswith("'")
+    return F.when(quoted, F.substring(found, F.lit(2), F.length(found) - 2)).when(found != "", found)
 
 
-@F.pandas_udf(_COLLECTIONS)
-def _collections_udf(bodies: pd.Series) -> pd.Series:
-    return bodies.map(lambda b: [{"collection": c, "href": h} for c, h in collections(b)])
+def elements(page: Column, tag: str, css_class: str | None = None) -> Column:
+    """Each ``tag`` element from its start to its end tag or the next of its kind."""
+    upto = rf"(?=<(?i:/?{tag}){_END_OF_NAME}|\z)"
+    return F.regexp_extract_all(page, F.lit(rf"(?s){start_tag(tag, css_class)}.*?{upto}"), F.lit(0))
 
 
-@F.pandas_udf(_CARDS)
-def _cards_udf(bodies: pd.Series) -> pd.Series:
-    return bodies.map(lambda b: [{"link": a, "name": n, "image": i} for a, n, i in cards(b)])
+def items_of_lists(page: Column, css_class: str) -> Column:
+    """The ``li`` elements inside ``ul`` elements of a class, lists within them included."""
+    upto = rf"(?=<(?i:/?li|/?ul){_END_OF_NAME}|\z)"
+    parts = F.regexp_extract_all(
+        page, F.lit(rf"(?s){start_tag('ul')}|</(?i:ul)\s*>|{start_tag('li')}.*?{upto}"), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("items"))
 
+    def step(state: Column, part: Column) -> Column:
+        depth, items = state["depth"], state["items"]
+        opens = F.rlike(part, F.lit("^<(?i:ul)")) & ((depth > 0) | F.rlike(part, F.lit("^" + start_tag("ul", css_class))))
+        is_item = F.rlike(part, F.lit("^<(?i:li)")) & (depth > 0)
+        new_depth = F.when(opens, depth + 1).when(part.startswith("</"), F.greatest(depth - 1, F.lit(0))).otherwise(depth)
+        return F.struct(new_depth.alias("depth"),
+                        F.when(is_item, F.concat(items, F.array(part))).otherwise(items).alias("items"))
 
-@F.pandas_udf(_DETAILS)
-def _details_udf(bodies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([details(b) for b in bodies], columns=_DETAILS.fieldNames())
+    return F.aggregate(parts, start, step, lambda state: state["items"])
 
 
-def next_link_col(body: Column) -> Column:
-    return _next_link_udf(body)
+def content(page: Column, tag: str, css_class: str | None = None, ends: str | None = None) -> Column:
+    """What the first such element holds, markup included; null without one.
 
+    It ends at its own end tag, elements of its kind inside it counted. One
+    left open ends where an element with a class of ``ends`` starts, if given,
+    else with ``page``.
+    """
+    opening = start_tag(tag, css_class)
+    stop = rf"{start_tag('[a-z][^ />]*', ends)}|\z" if ends else r"\z"
+    rest = F.regexp_extract(page, rf"(?s){opening}(.*?)(?:{stop})", 1)
+    parts = F.regexp_extract_all(
+        rest, F.lit(rf"(?s)(.*?)(<(?i:/?{tag}){_END_OF_NAME}[^>]*>|\z)"), F.lit(0))
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("used"))
 
-def collections_col(body: Column) -> Column:
-    return _collections_udf(body)
+    def step(state: Column, part: Column) -> Column:
+        closes = F.rlike(part, F.lit(rf"</(?i:{tag})\s*>$"))
+        opens = F.rlike(part, F.lit(rf"<(?i:{tag}){_END_OF_NAME}[^>]*>$"))
+        depth = state["depth"]
+        return F.when(depth == 0, state).otherwise(F.struct(
+            F.when(closes, depth - 1).when(opens, depth + 1).otherwise(depth).alias("depth"),
+            (state["used"] + 1).alias("used")))
+
+    used = F.aggregate(parts, start, step, lambda state: state["used"])
+    return F.when(F.rlike(page, F.lit(opening)), F.array_join(F.slice(parts, F.lit(1), used), ""))
+
+
+def without_tags(fragment: Column) -> Column:
+    """A fragment without its tags; a line break leaves a space."""
+    spaced = F.regexp_replace(fragment, rf"<(?i:br){_END_OF_NAME}[^>]*>", " ")
+    return F.regexp_replace(spaced, rf"<[a-zA-Z/!?](?:{_TO_END}|[^>]*>)", "")
+
+
+@F.pandas_udf(T.StringType())
+def _unescape(texts: pd.Series) -> pd.Series:
+    return texts.map(html.unescape, na_action="ignore")
 
 
-def cards_col(body: Column) -> Column:
-    return _cards_udf(body)
+def decode_entities(text: Column) -> Column:
+    """Decode HTML entities; only texts that hold any leave the JVM."""
+    return F.coalesce(_unescape(F.when(text.contains("&"), text)), text)
 
 
-def details_col(body: Column) -> Column:
-    return _details_udf(body)
+def decode_text(rows: DataFrame, *columns: str) -> DataFrame:
+    """Decode entities in ``columns``, make runs of white space one space, and trim."""
+    space = r"(?U)[\s\x1C-\x1F]+"
+    return rows.withColumns({
+        c: F.trim(F.regexp_replace(decode_entities(F.col(c)), space, " ")) for c in columns})

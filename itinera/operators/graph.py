@@ -1,12 +1,13 @@
 """Graph walks: the category closure and pagination chains.
 
-Both are breadth-first frontier loops driven from the Spark driver while all
-data stays distributed: each round joins the frontier with the edges, removes
-what is banned or already reached with anti-joins, and checkpoints the new
-frontier to the shared folder, so lineage never grows with the number of
-rounds. Each round runs two jobs: the checkpoint, and a count of the stored
-frontier that both ends the loop and decides whether the next round may
-broadcast it. The loop ends when a round reaches nothing new, so cycles end it.
+Both are loops driven from the Spark driver while all data stays distributed.
+Each round checkpoints what it found to the shared folder, so lineage never
+grows, and the loop ends when a round reaches nothing new, so cycles end it.
+
+The category closure is a breadth-first search: a round joins the frontier
+with the edges and removes what is banned or already reached. It takes as many
+rounds as the tree is deep. Pagination chains may be long, but every page has
+one successor, so their known part doubles in each round.
 """
 
 from __future__ import annotations
@@ -67,23 +68,28 @@ def follow_chains(seeds: DataFrame, next_links: DataFrame, pages: DataFrame) ->
 
     Page 0 is the seed; page k+1 is the next link of page k when that URL is a
     stored page not yet in this seed's chain, so loops end. ``next_links`` has
-    ``url, next_url``; ``pages`` has ``url``.
+    one row ``url, next_url`` per URL; ``pages`` has ``url``.
+
+    Every round doubles the known part of all chains: the pages known so far
+    jump ahead by its length, and jumps are joined with themselves.
     """
-    hop = next_links.filter(F.col("next_url").isNotNull()) \
-        .join(pages.select(F.col("url").alias("next_url")), "next_url", "left_semi")
-    hop = checkpoint(hop)
-    frontier = checkpoint(seeds.select(F.col("seed"), F.lit(0).alias("page_no"), F.col("seed").alias("url")))
-    chains = frontier
+    jumps = next_links.filter(F.col("next_url").isNotNull()) \
+        .join(pages.select(F.col("url").alias("next_url")), "next_url", "left_semi").select("url", "next_url")
+    jumps = checkpoint(jumps)
+    chains = checkpoint(seeds.select("seed", F.lit(0).cast("long").alias("page_no"), F.col("seed").alias("url")))
+    known = 1
     while True:
-        step = (
-            frontier.join(hop, "url")
-            .select("seed", (F.col("page_no") + 1).alias("page_no"), F.col("next_url").alias("url"))
+        ahead = (
+            chains.join(jumps, "url")
+            .select("seed", (F.col("page_no") + known).alias("page_no"), F.col("next_url").alias("url"))
             .join(chains.select("seed", "url"), ["seed", "url"], "left_anti")
+            # A loop may lead to the same new page twice; only the first visit counts.
+            .groupBy("seed", "url").agg(F.min("page_no").alias("page_no"))
         )
-        step = checkpoint(step)
-        n = step.count()
-        if n == 0:
-            break
-        chains = chains.unionByName(step)
-        frontier = _sized(step, n)
-    return chains.select("seed", F.col("page_no").cast("int"), "url")
+        ahead = checkpoint(ahead.select("seed", "page_no", "url"))
+        if ahead.isEmpty():
+            return chains.select("seed", F.col("page_no").cast("int"), "url")
+        chains = chains.unionByName(ahead)
+        further = jumps.select(F.col("url").alias("next_url"), F.col("next_url").alias("_far"))
+        jumps = checkpoint(jumps.join(further, "next_url").select("url", F.col("_far").alias("next_url")))
+        known *= 2

@@ -3,7 +3,7 @@ extraction of listings, texts, entities, claims and museum pages.
 
 A snapshot row is ``fetch_seq, url, kind, request_key, body, fetched_at``.
 JSON kinds are read with ``from_json`` against fixed schemas; HTML kinds with
-the event parser in ``functions.html``. Order-dependent choices use
+the expressions of ``functions.html``. Order-dependent choices use
 ``fetch_seq`` or an explicit position, never row order.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions import html as H
+from itinera.session import checkpoint
 
 JSON_KINDS = ("subcategories", "category_pages", "page_text", "page_entity", "claims")
 HTML_KINDS = ("collection_index", "collection_page", "artifact_page")
@@ -74,6 +75,32 @@ def usable_snapshots(snapshots: DataFrame) -> DataFrame:
     return with_reason(snapshots).filter(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
 
 
+def store_responses(snapshots: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Validate responses once and write them under ``out``: (quarantine, usable).
+
+    All responses go to ``responses``, partitioned by whether they are usable
+    and by kind, so each later step reads only the kinds it needs. The rejected
+    ones are also listed, without bodies, in ``quarantine``.
+    """
+    checked = with_reason(snapshots).withColumn("usable", F.col("reason").isNull())
+    checked.write.partitionBy("usable", "kind").parquet(f"{out}/responses")
+    stored = snapshots.sparkSession.read.schema(checked.schema).parquet(f"{out}/responses")
+    rejected = stored.filter(~F.col("usable")).select("fetch_seq", "url", "kind", "reason")
+    rejected.write.parquet(f"{out}/quarantine")
+    return (snapshots.sparkSession.read.parquet(f"{out}/quarantine"),
+            stored.filter(F.col("usable")).select(*SNAPSHOT_COLUMNS))
+
+
+def newest_responses(usable: DataFrame) -> DataFrame:
+    """Per URL, the usable response with the greatest ``fetch_seq``, lazily.
+
+    The choice is made without bodies and checkpointed; a later filter on the
+    kind reaches the scan, so only bodies of that kind are read and shuffled.
+    """
+    newest = checkpoint(usable.groupBy("url").agg(F.max("fetch_seq").alias("fetch_seq")).select("fetch_seq"))
+    return usable.join(newest, "fetch_seq", "left_semi").select(*SNAPSHOT_COLUMNS)
+
+
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per URL, the usable response with the greatest ``fetch_seq``.
 
@@ -154,36 +181,52 @@ def pivot_claims(claims: DataFrame, kept: dict[str, str] = KEPT_CLAIMS) -> DataF
 
 # ---------------------------------------------------------------- HTML kinds
 
+DETAIL_FIELDS = ["text", "department", "creation_info", "physical_characteristics", "acquired_by"]
+
+
+def _pages(latest: DataFrame, *kinds: str) -> DataFrame:
+    return of_kind(latest, *kinds).select("url", H.markup(F.col("body")).alias("page"))
+
+
 def extract_next_links(latest: DataFrame) -> DataFrame:
     """``url, next_url`` for every stored listing page."""
-    return of_kind(latest, "collection_index", "collection_page").select(
-        "url", H.next_link_col(F.col("body")).alias("next_url"))
+    link = H.first_tag(F.col("page"), "a", "next-page")
+    return _pages(latest, "collection_index", "collection_page").select(
+        "url", H.attribute(link, "href").alias("next_url"))
 
 
 def extract_collections(latest: DataFrame) -> DataFrame:
     """``url, pos, collection, href`` for each item of the index pages."""
-    rows = of_kind(latest, "collection_index").select(
-        "url", F.posexplode(H.collections_col(F.col("body"))).alias("pos", "c"))
-    return rows.select("url", F.col("pos").cast("int"), F.col("c.collection").alias("collection"),
-                       F.col("c.href").alias("href"))
+    rows = _pages(latest, "collection_index").select(
+        "url", F.posexplode(H.items_of_lists(F.col("page"), "list-items-1")).alias("pos", "item"))
+    return H.decode_text(rows.select(
+        "url", "pos", H.without_tags(H.content(F.col("item"), "h2")).alias("collection"),
+        H.attribute(H.first_tag(F.col("item"), "a"), "href").alias("href")), "collection")
 
 
 def extract_artifact_cards(latest: DataFrame) -> DataFrame:
     """``url, pos, link, name, image`` for each object card of the listing pages."""
-    rows = of_kind(latest, "collection_page").select(
-        "url", F.posexplode(H.cards_col(F.col("body"))).alias("pos", "c"))
-    return rows.select("url", F.col("pos").cast("int"), F.col("c.link").alias("link"),
-                       F.col("c.name").alias("name"), F.col("c.image").alias("image"))
+    rows = _pages(latest, "collection_page").select(
+        "url", F.posexplode(H.elements(F.col("page"), "a", "roll-4")).alias("pos", "card"))
+    image = H.first_tag(F.col("card"), "img")
+    return rows.select(
+        "url", "pos", H.attribute(F.col("card"), "href").alias("link"), H.attribute(image, "alt").alias("name"),
+        H.attribute(image, "src").alias("image")).withColumn("name", H.decode_entities(F.col("name")))
 
 
 def extract_artifact_details(latest: DataFrame) -> DataFrame:
     """``url, text, department, creation_info, physical_characteristics, acquired_by``."""
-    rows = of_kind(latest, "artifact_page").select("url", H.details_col(F.col("body")).alias("d"))
-    return rows.select("url", "d.*")
+    page, ends = F.col("page"), "department|box-cartel"
+    parts = _pages(latest, "artifact_page").select(
+        "url", H.content(page, "div", "col-desc", ends).alias("text"),
+        H.content(page, "p", "department", ends).alias("department"),
+        H.elements(H.content(page, "div", "box-cartel", ends), "li").alias("labels"))
+    labels = [F.get("labels", F.lit(i)).alias(c) for i, c in enumerate(DETAIL_FIELDS[2:])]
+    plain = parts.select("url", "text", "department", *labels)
+    return H.decode_text(plain.withColumns({c: H.without_tags(F.col(c)) for c in DETAIL_FIELDS}), *DETAIL_FIELDS)
 
 
 def missing_details(details: DataFrame) -> DataFrame:
     """Object pages lacking an element, with the missing field names."""
-    fields = ["text", "department", "creation_info", "physical_characteristics", "acquired_by"]
-    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in fields]), lambda x: x.isNotNull())
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in DETAIL_FIELDS]), lambda x: x.isNotNull())
     return details.select("url", missing.alias("missing")).filter(F.size("missing") > 0)

@@ -2,25 +2,54 @@
 
 from __future__ import annotations
 
-from itinera.functions import html as H
+import pytest
+
 from itinera.operators import graph as GR
 from itinera.operators import snapshots as S
+from tests import page_reader as H
 from tests.helpers import bag
 
 SNAP = "fetch_seq long, url string, kind string, request_key string, body string, fetched_at timestamp"
 
 
-def test_html_reader_ignores_scripts_and_tolerates_unclosed_tags():
-    page = ('<html><body><script>var x = "<a class=\'next-page\' href=\'bad\'>";</script>'
+def _read_pages(spark, **pages):
+    """Rows that each extraction finds in pages given by kind."""
+    snaps = spark.createDataFrame([(i, kind, kind, kind, body, None) for i, (kind, body) in enumerate(pages.items())], SNAP)
+    return {name: [tuple(r)[1:] for r in extract(snaps).orderBy(*extract(snaps).columns[:2]).collect()]
+            for name, extract in (("next", S.extract_next_links), ("collections", S.extract_collections),
+                                  ("cards", S.extract_artifact_cards), ("details", S.extract_artifact_details))}
+
+
+def test_pages_are_read_despite_scripts_and_unclosed_tags(spark):
+    got = _read_pages(
+        spark,
+        collection_index=(
+            '<html><body><script>var x = "<a class=\'next-page\' href=\'bad\'>";</script><![if x [ y ]]>'
+            '<!-- <a class="next-page" href="old"> --><a title="class=next-page" href="/no">no</a>'
             '<ul class="list-items-1"><li><h2>Hall &amp; Rooms</h2><a href="/c/1">x</a><li><h2>Other<br>Wing</h2>'
-            '</ul><a class="x next-page" href="/p?a=1&amp;b=2">next</a></body></html>')
-    assert H.next_link(page) == "/p?a=1&amp;b=2"
-    assert H.collections(page) == [("Hall & Rooms", "/c/1"), ("Other Wing", None)]
-    cards = '<a class="roll-4" href="/o/1"><img src="/i/1.jpg" alt="A &lt;b&gt;"></a><a class="roll-4" href="/o/2"></a>'
-    assert H.cards(cards) == [("/o/1", "A <b>", "/i/1.jpg"), ("/o/2", None, None)]
-    details = ('<div class="col-desc"><p>One.<br>Two</p><p class="department">Dept'
-               '<div class="box-cartel"><ul><li>Varn, 1650<li>H. 3 cm</ul></div><script>x="</p>"</script>')
-    assert H.details(details) == ("One. Two", "Dept", "Varn, 1650", "H. 3 cm", None)
+            '</ul><ul><li><h2>Menu</h2></ul><a href="/p?a=1&amp;b=2" class="x next-page">next</a></body></html>'),
+        collection_page=('<a class="roll-4" href="/o/1"><b>A > B</b><img src="/i/1.jpg" alt="A &lt;b&gt;  C"></a>'
+                         '<a class="roll-40" href="/o/9"></a><A CLASS=roll-4 HREF=/o/2></A>'),
+        artifact_page=('<div class="col-desc"><div><p>One.<br>Two&nbsp;</p></div> 3 < 4</div> after '
+                       '<p class="department">Dept<div class="box-cartel"><ul><li>Varn, 1650<li>H. 3 cm</ul></div>'
+                       '<script>x="</p>"</script>'))
+    assert got["next"] == [("/p?a=1&amp;b=2",), (None,)]
+    assert got["collections"] == [(0, "Hall & Rooms", "/c/1"), (1, "Other Wing", None)]
+    assert got["cards"] == [(0, "/o/1", "A <b>  C", "/i/1.jpg"), (1, "/o/2", None, None)]
+    assert got["details"] == [("One. Two 3 < 4", "Dept", "Varn, 1650", "H. 3 cm", None)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_page_extraction_matches_a_plain_reader(spark, data_root, name):
+    latest = S.latest_snapshots(spark.read.parquet(f"{data_root}/{name}/snapshots.parquet"))
+    pages = {kind: [(r.url, r.body) for r in S.of_kind(latest, kind).collect()] for kind in S.HTML_KINDS}
+    listings = pages["collection_index"] + pages["collection_page"]
+    assert bag(S.extract_next_links(latest).collect()) == bag((u, H.next_link(b)) for u, b in listings)
+    assert bag(S.extract_collections(latest).collect()) == bag(
+        (u, i, *c) for u, b in pages["collection_index"] for i, c in enumerate(H.collections(b)))
+    assert bag(S.extract_artifact_cards(latest).collect()) == bag(
+        (u, i, *c) for u, b in pages["collection_page"] for i, c in enumerate(H.cards(b)))
+    assert bag(S.extract_artifact_details(latest).collect()) == bag((u, *H.details(b)) for u, b in pages["artifact_page"])
 
 
 def test_quarantine_reasons_and_latest(spark):
@@ -68,6 +97,18 @@ def test_chains_stop_at_loops_and_unstored_pages(spark):
     assert bag(got) == bag([("p1", 0, "p1"), ("p1", 1, "p2"), ("p1", 2, "p3"), ("q1", 0, "q1")])
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    links = spark.range(1000).selectExpr("concat('p', id) url", "concat('p', if(id = 999, 400, id + 1)) next_url")
+    seeds = spark.createDataFrame([("p0",), ("p990",)], "seed string")
+    stored = []
+    monkeypatch.setattr(GR, "checkpoint", lambda df: stored.append(df) or df.checkpoint())
+    got = {(r.seed, r.page_no): r.url for r in GR.follow_chains(seeds, links, links.select("url")).collect()}
+    want = {("p0", i): f"p{i}" for i in range(1000)}
+    want |= {("p990", i): f"p{990 + i if i < 10 else 390 + i}" for i in range(600)}
+    assert got == want
+    assert len(stored) < 30
+
+
 def test_pagination_matches_brute_force(spark, data_root):
     import os
 

@@ -3,7 +3,6 @@
 All bodies and spans are made up for the test.
 """
 
-from itinera.functions import html
 from itinera.operators import models, snapshots
 from itinera.plans import text_jobs
 
@@ -44,9 +43,10 @@ def test_latest_of_kind_equals_filtered_latest(spark, small):
         assert sorted(got.collect()) == sorted(want.collect()) != []
 
 
-def test_next_link_after_stray_section():
+def test_next_link_after_stray_section(spark):
     page = '<html><![foo[ x ]]><a class="next-page" href="/2">next</a></html>'
-    assert html.next_link(page) == "/2"
+    pages = spark.createDataFrame([("/1", "collection_page", page)], "url string, kind string, body string")
+    assert snapshots.extract_next_links(pages).first().next_url == "/2"
 
 
 def _finder(word):

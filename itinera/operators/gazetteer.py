@@ -44,7 +44,12 @@ def geocoder_answers(log: DataFrame) -> DataFrame:
 
 
 def upsert_gazetteer(gazetteer: DataFrame, log: DataFrame) -> DataFrame:
-    """Every gazetteer row, plus a new version for each changed or new answer.
+    """Every gazetteer row, plus a new version for each changed or new answer."""
+    return gazetteer.select(*GAZETTEER_COLUMNS).unionByName(new_versions(gazetteer, log))
+
+
+def new_versions(gazetteer: DataFrame, log: DataFrame) -> DataFrame:
+    """The gazetteer rows that a geocoder log adds.
 
     A new address enters at version 1 with a null label; a known place whose
     latest coordinates differ from the answer (null differs) gets version + 1
@@ -59,34 +64,24 @@ def upsert_gazetteer(gazetteer: DataFrame, log: DataFrame) -> DataFrame:
         F.col("version").isNull()
         | ~(F.col("lat").eqNullSafe(F.col("a_lat")) & F.col("lon").eqNullSafe(F.col("a_lon")))
     )
-    added = changed.select(
+    return changed.select(
         "place", "label", F.col("a_lat").alias("lat"), F.col("a_lon").alias("lon"),
         F.coalesce(F.col("version") + 1, F.lit(1)).cast("long").alias("version"),
     )
-    return gazetteer.select(*GAZETTEER_COLUMNS).unionByName(added)
 
 
-def merge_answers(current: DataFrame, answers: DataFrame) -> DataFrame:
-    """Merge answers into a current-state gazetteer that remembers answer times.
+def newer_answers(table: DataFrame, answers: DataFrame) -> DataFrame:
+    """New versions for a gazetteer table that remembers when its answers were given.
 
-    ``current`` has ``place, label, lat, lon, answered_at, answer_id``; an
-    answer replaces a place's coordinates only when it is newer by
-    ``(looked_up_at, lookup_id)`` than the one already applied, so a late batch
-    never undoes a newer answer.
+    ``table`` has the gazetteer's columns with ``answered_at`` and
+    ``answer_id``. An answer counts only when it is newer than the one already
+    applied, so a late batch never undoes a newer answer.
     """
-    a = answers.select(
-        F.col("address").alias("place"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
-        F.col("looked_up_at").alias("a_at"), F.col("lookup_id").alias("a_id"),
-    )
-    j = current.join(a, "place", "full_outer")
-    newer = F.col("a_at").isNotNull() & (
-        F.col("answered_at").isNull()
-        | (F.struct(F.col("a_at"), F.col("a_id")) > F.struct(F.col("answered_at"), F.col("answer_id")))
-    )
-    return j.select(
-        "place", "label",
-        F.when(newer, F.col("a_lat")).otherwise(F.col("lat")).alias("lat"),
-        F.when(newer, F.col("a_lon")).otherwise(F.col("lon")).alias("lon"),
-        F.when(newer, F.col("a_at")).otherwise(F.col("answered_at")).alias("answered_at"),
-        F.when(newer, F.col("a_id")).otherwise(F.col("answer_id")).alias("answer_id"),
-    )
+    found = answers.select(
+        F.col("address").alias("place"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
+        F.struct(F.col("looked_up_at").alias("answered_at"), F.col("lookup_id").alias("answer_id")).alias("_answer"))
+    joined = found.join(latest_gazetteer(table), "place", "left")
+    newer = F.col("answered_at").isNull() | (F.col("_answer") > F.struct("answered_at", "answer_id"))
+    return joined.filter(newer).select(
+        "place", "label", F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
+        F.coalesce(F.col("version") + 1, F.lit(1)).cast("long").alias("version"), "_answer.*")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,7 +65,7 @@ def drop_index_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if not _INDEX_COLUMN.match(c)])
 
 
-def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def export_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as headed, quoted CSV files into ``folder``.
 
     Nested columns must be turned into JSON text first (``to_json``).
@@ -72,7 +73,20 @@ def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_CSV_WRITE).csv(folder)
 
 
-def write_parquet(df: DataFrame, folder: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def read_written(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
+    """The columns of ``schema`` in a Parquet folder; no rows if nothing was written there yet."""
+    none = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(none.schema).parquet(folder).select(*none.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return none
+
+
+def write_parquet(df: DataFrame, folder: str, mode: str = "errorifexists",
+                  partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to a new folder, unless ``mode`` says otherwise."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

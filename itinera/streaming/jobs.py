@@ -14,15 +14,17 @@ picked out of a folder that holds several.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.operators import gazetteer as G
 from itinera.operators import legs as L
 from itinera.operators import snapshots as S
+from itinera.sources.files import read_written
 
 _BATCH = "batch_id"
+WAYPOINTS = ("artifact_id string, artifact_name string, seq int, year int, lat double, lon double, "
+             "image_link string")
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str, max_files: int | None = None) -> DataFrame:
@@ -44,15 +46,6 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/{_BATCH}={batch_id}"
 
 
-def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # no batch has been written yet
-            raise
-        return spark.createDataFrame([], f"{schema}, {_BATCH} bigint")
-
-
 # ---------------------------------------------------------------- ingestion
 
 def ingest_incremental(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -85,67 +78,67 @@ def stream_quarantine(stream: DataFrame, quarantine: str, good: str, checkpoint:
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
-    return _read_batches(spark, quarantine, "fetch_seq bigint, url string, kind string, reason string").drop(_BATCH)
+    return read_written(spark, quarantine, "fetch_seq bigint, url string, kind string, reason string")
 
 
 # ---------------------------------------------------------------- gazetteer
 
-def stream_geocode_upsert(stream: DataFrame, gazetteer: DataFrame, answers_dir: str, checkpoint: str) -> DataFrame:
-    """Keep the newest geocoder answer per address as lookups stream in.
+GAZETTEER_TABLE = ("place string, label string, lat double, lon double, version bigint, "
+                   f"answered_at timestamp, answer_id bigint, {_BATCH} bigint")
+
 
-    A streaming aggregate holds, in Spark's checkpointed state store, the
-    newest successful answer per trimmed address by ``(looked_up_at,
-    lookup_id)``, so late lookups are weighed by their own time and replayed
-    lines count once. Each batch's changed answers are written to
-    ``answers_dir``; the current gazetteer is the newest gazetteer version of
-    each place with the newest answer applied (new places get a null label).
+def stream_geocode_upsert(stream: DataFrame, gazetteer: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Keep a gazetteer table current as geocoder lookups stream in.
+
+    ``table`` starts with the versions of ``gazetteer``. Each batch adds a new
+    version for every address with a newer answer than the table has, by
+    ``(looked_up_at, lookup_id)``, so late lookups are weighed by their own
+    time and replayed lines count once. Returns the newest version per place.
     """
-    ok = stream.filter((F.col("status") == "OK") & F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
-        .withColumn("address", F.regexp_replace("address", r"(?U)^\s+|\s+$", ""))
-    newest = ok.groupBy("address").agg(
-        F.max_by(F.struct("lat", "lon", "looked_up_at", "lookup_id"),
-                 F.struct("looked_up_at", "lookup_id")).alias("a"))
+    spark = stream.sparkSession
+    never = gazetteer.select(*G.GAZETTEER_COLUMNS, F.lit(None).cast("timestamp").alias("answered_at"),
+                             F.lit(None).cast("bigint").alias("answer_id"))
+    never.write.mode("ignore").parquet(_batch_dir(table, -1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("address", "a.*").write.mode("overwrite").parquet(_batch_dir(answers_dir, batch_id))
+        before = spark.read.schema(GAZETTEER_TABLE).parquet(table).filter(F.col(_BATCH) < batch_id).drop(_BATCH)
+        G.newer_answers(before, G.geocoder_answers(batch)).write.mode("overwrite").parquet(_batch_dir(table, batch_id))
 
-    q = (newest.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     _run(q)
-    spark = stream.sparkSession
-    answers = _read_batches(spark, answers_dir,
-                            "address string, lat double, lon double, looked_up_at timestamp, lookup_id bigint")
-    current = answers.groupBy("address").agg(
-        F.max_by(F.struct("lat", "lon"), F.struct("looked_up_at", "lookup_id")).alias("a"))
-    latest = G.latest_gazetteer(gazetteer)
-    merged = latest.join(current.withColumnRenamed("address", "place"), "place", "full_outer")
-    return merged.select(
-        "place", "label",
-        F.coalesce(F.col("a.lat"), F.when(F.col("a").isNull(), F.col("lat"))).alias("lat"),
-        F.coalesce(F.col("a.lon"), F.when(F.col("a").isNull(), F.col("lon"))).alias("lon"),
-    )
+    return G.latest_gazetteer(spark.read.schema(GAZETTEER_TABLE).parquet(table)).select("place", "label", "lat", "lon")
 
 
 # ---------------------------------------------------------------- legs
 
+# Parts that stops are stored in by artifact; a batch reads only those it touches.
+STOP_BUCKETS = 64
+
+
 def incremental_legs(stream: DataFrame, stops_dir: str, legs_dir: str, touched_dir: str,
-                     checkpoint: str) -> DataFrame:
+                     checkpoint: str, buckets: int = STOP_BUCKETS) -> DataFrame:
     """Keep a legs table current while waypoints stream in.
 
     A new stop can fall anywhere in an artifact's history, so each batch
     recomputes the legs of the artifacts it touches, from all their stops so
     far, and writes them under the batch's folder; artifacts it does not touch
-    keep the legs written earlier. The current table takes, per artifact, the
-    legs of the latest batch that touched it.
+    keep the legs written earlier. The current table (``current_legs``) takes,
+    per artifact, the legs of the latest batch that touched it.
     """
     spark = stream.sparkSession
+    bucket = F.pmod(F.xxhash64("artifact_id"), F.lit(buckets)).cast("int").alias("bucket")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*L.WAYPOINT_COLUMNS).write.mode("overwrite").parquet(_batch_dir(stops_dir, batch_id))
+        batch.select(*L.WAYPOINT_COLUMNS, bucket).write.mode("overwrite").partitionBy("bucket") \
+            .parquet(_batch_dir(stops_dir, batch_id))
         touched = batch.select("artifact_id").distinct()
         touched.write.mode("overwrite").parquet(_batch_dir(touched_dir, batch_id))
-        stops = spark.read.parquet(stops_dir).filter(F.col(_BATCH) <= batch_id).drop(_BATCH)
-        affected = stops.join(spark.read.parquet(_batch_dir(touched_dir, batch_id)), "artifact_id", "left_semi")
+        touched = spark.read.parquet(_batch_dir(touched_dir, batch_id))
+        used = [r.bucket for r in touched.select(bucket).distinct().collect()]  # at most ``buckets``
+        stops = spark.read.schema(f"{WAYPOINTS}, {_BATCH} bigint, bucket int").parquet(stops_dir) \
+            .filter((F.col(_BATCH) <= batch_id) & F.col("bucket").isin(used)).select(*L.WAYPOINT_COLUMNS)
+        affected = stops.join(touched, "artifact_id", "left_semi")
         L.movement_legs(affected).write.mode("overwrite").parquet(_batch_dir(legs_dir, batch_id))
 
     stops = stream.select(

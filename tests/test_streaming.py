@@ -67,9 +67,14 @@ def test_stream_geocode_upsert_matches_batch_upsert(spark, data_root):
     for k in (2, 1, 0):
         log.filter(F.abs(F.hash("lookup_id")) % 3 == k).coalesce(1).write.mode("append").parquet(f"{out}/src")
     got = J.stream_geocode_upsert(J.read_stream(spark, f"{out}/src", "*.parquet", max_files=1), gaz,
-                                  f"{out}/a", f"{out}/c")
-    want = latest_gazetteer(upsert_gazetteer(gaz, log)).select("place", "label", "lat", "lon")
-    assert bag(got.collect()) == bag(want.collect())
+                                  f"{out}/g", f"{out}/c")
+    want = bag(latest_gazetteer(upsert_gazetteer(gaz, log)).select("place", "label", "lat", "lon").collect())
+    assert bag(got.collect()) == want
+    table = spark.read.parquet(f"{out}/g")
+    assert bag(latest_gazetteer(table).select("place", "label", "lat", "lon").collect()) == want
+    # A restart adds nothing.
+    J.stream_geocode_upsert(J.read_stream(spark, f"{out}/src", "*.parquet"), gaz, f"{out}/g", f"{out}/c")
+    assert spark.read.parquet(f"{out}/g").count() == table.count()
 
 
 def test_stream_quarantine_matches_batch_quarantine(spark, data_root):

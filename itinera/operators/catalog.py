@@ -27,6 +27,35 @@ def pending_keys(categories: DataFrame, usable: DataFrame) -> DataFrame:
     return categories.join(done, "category", "left_anti")
 
 
+def _target():
+    """What a stored response was asked for: a page's URL, or the key of a query."""
+    return F.when(F.col("kind").isin(*S.HTML_KINDS), F.col("url")).otherwise(F.col("request_key")).alias("target")
+
+
+def fetch_queue(snapshots: DataFrame, usable: DataFrame, latest: DataFrame, categories: DataFrame,
+                base: str = config.SITE_BASE) -> DataFrame:
+    """``kind, target, attempts``: what stored responses point to and none covers yet."""
+    def wanted(rows: DataFrame, target: str, *kinds: str) -> DataFrame:
+        return rows.select(F.explode(F.array(*map(F.lit, kinds))).alias("kind"), F.col(target).alias("target"))
+
+    titles = S.extract_category_members(usable).filter(F.col("member_type") == "page") \
+        .join(categories.select(F.col("category").alias("parent")), "parent", "left_semi") \
+        .select(F.col("child").alias("title")).distinct()
+    entities = S.extract_page_entity(latest).join(titles, "title", "left_semi")
+    next_pages = S.extract_next_links(latest).join(latest.select("url", "kind"), "url") \
+        .select("kind", F.col("next_url").alias("target"))
+    links = wanted(S.extract_collections(latest), "href", "collection_page") \
+        .unionByName(wanted(S.extract_artifact_cards(latest), "link", "artifact_page")).unionByName(next_pages) \
+        .filter(F.col("target") != "").withColumn("target", absolutize(F.col("target"), base))
+    queue = wanted(categories, "category", "subcategories", "category_pages") \
+        .unionByName(wanted(titles, "title", "page_text", "page_entity")) \
+        .unionByName(wanted(entities, "entity", "claims")).filter(F.col("target").isNotNull()) \
+        .unionByName(links).distinct()
+    tried = snapshots.groupBy("kind", _target()).agg(F.count(F.lit(1)).alias("attempts"))
+    return queue.join(usable.select("kind", _target()), ["kind", "target"], "left_anti") \
+        .join(tried, ["kind", "target"], "left").fillna(0, ["attempts"])
+
+
 def _latest_by_title(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy("title").agg(F.max_by(F.col(col), F.col("fetch_seq")).alias(col))
 

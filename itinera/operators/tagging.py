@@ -126,7 +126,7 @@ def _span():
     return F.struct(
         F.col("cs").alias("char_start"), F.col("ce").alias("char_end"),
         F.col("ts").alias("tok_start"), F.col("te").alias("tok_end"),
-        F.expr("substring(sentence, cs + 1, ce - cs)").alias("text"), F.col("label"),
+        F.col("_text").alias("text"), F.col("label"),
     )
 
 
@@ -146,8 +146,9 @@ def tag_sentences(sentences: DataFrame, gazetteer: DataFrame | PlaceIndex | None
     index = gazetteer if isinstance(gazetteer, PlaceIndex) else place_index(gazetteer)
     items = F.concat(_date_items("sc"),
                      F.coalesce(_ngram_items("sc", index.max_tokens, index.first_chars), F.array()))
-    exploded = sc.select(*keys, "sentence", F.explode(items).alias("it")).select(*keys, "sentence", "it.*")
-    exploded = exploded.withColumn("_text", F.expr("substring(sentence, cs + 1, ce - cs)"))
+    # From here on rows carry a run's own text, never the sentence.
+    exploded = sc.select(*keys, "sentence", F.explode(items).alias("it")).select(
+        *keys, "it.*", F.expr("substring(sentence, it.cs + 1, it.ce - it.cs)").alias("_text"))
     lookup = index.names.select(F.col("place").alias("_place"), F.col("label").alias("_label"))
     joined = exploded.join(lookup, (F.col("kind") == 1) & (F.col("_text") == F.col("_place")), "left")
     cands = joined.filter((F.col("kind") == 0) | F.col("_place").isNotNull()) \

@@ -24,7 +24,7 @@ from itinera.operators.documents import (
 from itinera.operators.gazetteer import latest_gazetteer
 from itinera.operators.pairing import best_pair, best_pair_legacy, midpoint_pair, mention_spans, narrative_from_pairs
 from itinera.operators.tagging import PlaceIndex, place_index, tag_sentences
-from itinera.operators.ordering import with_group_row_number
+from itinera.operators.ordering import with_group_row_number, with_previous
 from itinera.session import bounded_broadcast, checkpoint
 
 KIND_ORDER = ("creation", "narrative", "acquisition", "current")
@@ -285,6 +285,54 @@ def resolve_facts(facts: DataFrame, gazetteer: DataFrame, as_of_year: int = conf
 FACT_ORDER = ["k", "sent_no", "keyword_no", "date_text", "place_text", "kind", "lat", "lon"]
 
 
+def all_facts(f: SourceFacts) -> DataFrame:
+    """Every fact of both sources as one row, unnumbered."""
+    facts = [f.wiki_creation, f.wiki_current, f.museum_creation, f.museum_acquisition,
+             f.museum_current, f.narrative]
+    rows = _as_fact_rows(facts[0])
+    for x in facts[1:]:
+        rows = rows.unionByName(_as_fact_rows(x))
+    return rows.select("artifact_id", "fact.*")
+
+
+def fact_coverage(f: SourceFacts, gazetteer: DataFrame, as_of_year: int = config.AS_OF.year) -> DataFrame:
+    """Per source and kind of fact, how many facts get a year, a place, or both.
+
+    Facts are counted per artifact first, so no artifact ids are gathered.
+    """
+    found = resolve_facts(all_facts(f).select("artifact_id", "kind", "date_text", "place_text", "lat", "lon"),
+                          gazetteer, as_of_year)
+    dated, placed = F.col("year").isNotNull(), F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    per_artifact = found.groupBy("artifact_id", "kind").agg(
+        F.count(F.lit(1)).alias("n_facts"), F.count_if(dated).alias("n_dated"),
+        F.count_if(placed).alias("n_placed"), F.count_if(dated & placed).alias("n_mapped"))
+    return per_artifact.groupBy(F.substring_index("artifact_id", ":", 1).alias("source"), "kind").agg(
+        *[F.sum(c).alias(c) for c in ("n_facts", "n_dated", "n_placed", "n_mapped")],
+        F.count_if(F.col("n_mapped") > 0).alias("n_artifacts"))
+
+
+def same_artifacts(docs: DataFrame) -> DataFrame:
+    """``artifact_id, journey_id``: articles and the museum object they describe.
+
+    Both must have the same name, and no third artifact may have it.
+    """
+    named = docs.filter(F.col("alias").isNotNull()).groupBy("alias").agg(
+        F.count(F.lit(1)).alias("n"), F.min("artifact_id").alias("journey_id"), F.max("artifact_id").alias("artifact_id"))
+    pair = (F.col("n") == 2) & F.col("journey_id").startswith("museum:") & F.col("artifact_id").startswith("wiki:")
+    return named.filter(pair).select("artifact_id", "journey_id")
+
+
+def joint_flows(stops: DataFrame, same: DataFrame) -> DataFrame:
+    """Legs of journeys that join the stops of both records of an artifact.
+
+    ``stops`` should be a stored table, as it is read twice.
+    """
+    joined = stops.join(bounded_broadcast(same), "artifact_id", "left").select(
+        F.coalesce("journey_id", "artifact_id").alias("journey_id"), "artifact_id", "seq", "year", "lat", "lon")
+    legs = with_previous(joined, "journey_id", ["year", "artifact_id", "seq"], ["lat", "lon"]).filter("prev_exists")
+    return legs.select(*joined.columns, F.col("prev_lat").alias("lat_start"), F.col("prev_lon").alias("lon_start"))
+
+
 def numbered_facts(f: SourceFacts) -> DataFrame:
     """Every fact of both sources with its ``seq``, without building per-artifact arrays.
 
@@ -293,13 +341,7 @@ def numbered_facts(f: SourceFacts) -> DataFrame:
     numbered with bounded windows, and by a range sort for artifacts with very
     many facts, so no artifact's facts are gathered into one row.
     """
-    facts = [f.wiki_creation, f.wiki_current, f.museum_creation, f.museum_acquisition,
-             f.museum_current, f.narrative]
-    rows = _as_fact_rows(facts[0])
-    for x in facts[1:]:
-        rows = rows.unionByName(_as_fact_rows(x))
-    flat = checkpoint(rows.select("artifact_id", "fact.*"))
-    return with_group_row_number(flat, "artifact_id", FACT_ORDER, name="seq")
+    return with_group_row_number(checkpoint(all_facts(f)), "artifact_id", FACT_ORDER, name="seq")
 
 
 def waypoints_from_facts(f: SourceFacts, gazetteer: DataFrame, as_of_year: int = config.AS_OF.year) -> DataFrame:

@@ -1,9 +1,8 @@
 """Collection jobs over the stored responses (``snapshots``), and the end-to-end
 flow from stored responses to movements.
 
-Stored responses are validated once per job; usable and latest responses are
-checkpointed so that the many extractions that read them do not repeat the
-validation.
+A job that reads the responses several times validates and writes them once,
+partitioned by kind; its steps then read only the kinds they need.
 """
 
 from __future__ import annotations
@@ -26,23 +25,15 @@ def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "snapshots")
 
 
-def _usable(spark: SparkSession, folder: str) -> DataFrame:
-    return checkpoint(S.usable_snapshots(_snapshots(spark, folder)))
-
-
-def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return checkpoint(S.latest_snapshots(_snapshots(spark, folder)))
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable responses, validated and written once for a job that reads them often."""
+    return S.store_responses(_snapshots(spark, folder), new_output_dir(spark, "responses"))[1]
 
 
 def quarantine_snapshots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Validate every stored response; write bad ones to a quarantine table and
-    the others, unchanged, to a table of usable responses. Returns the quarantine."""
-    out = out or new_output_dir(spark, "snapshots")
-    checked = checkpoint(S.with_reason(_snapshots(spark, folder)))
-    write_parquet(checked.filter(F.col("reason").isNotNull()).select("fetch_seq", "url", "kind", "reason"),
-                  f"{out}/quarantine")
-    write_parquet(checked.filter(F.col("reason").isNull()).select(*S.SNAPSHOT_COLUMNS), f"{out}/usable")
-    return spark.read.parquet(f"{out}/quarantine")
+    """Validate every stored response; write all of them, bad ones apart from the
+    others, and list the bad ones with their reason. Returns that list."""
+    return S.store_responses(_snapshots(spark, folder), out or new_output_dir(spark, "snapshots"))[0]
 
 
 def latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,58 +107,55 @@ def categories_with_roots(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Reached categories whose article listing has not been stored yet, for a resumed collection run."""
-    usable = _usable(spark, folder)
+    usable = S.usable_snapshots(_snapshots(spark, folder))
     return C.pending_keys(GR.categories_with_roots(_closure(usable)), usable)
 
 
+def fetch_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything an interrupted collection run still has to fetch, with past attempts."""
+    usable = _stored(spark, folder)
+    categories = checkpoint(GR.categories_with_roots(_closure(usable)))
+    return C.fetch_queue(_snapshots(spark, folder), usable, S.newest_responses(usable), categories)
+
+
 def build_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Articles of all reached categories with text and entity id, one row per title."""
-    usable = _usable(spark, folder)
-    latest = _latest(spark, folder)
-    return C.build_articles(GR.categories_with_roots(_closure(usable)), usable, latest)
+    usable = _stored(spark, folder)
+    return C.build_articles(GR.categories_with_roots(_closure(usable)), usable, S.newest_responses(usable))
 
 
 def follow_pagination(spark: SparkSession, folder: str) -> DataFrame:
     """Pages of each listing chain, numbered from its start page to its end."""
-    return C.follow_pagination(_latest(spark, folder))
-
-
-def raw_wiki_from_snapshots(spark: SparkSession, snapshots: DataFrame, out: str) -> DataFrame:
-    """Quarantine, category list, article table and raw wiki table, each written under ``out``."""
-    checked = checkpoint(S.with_reason(snapshots))
-    write_parquet(checked.filter(F.col("reason").isNotNull()).select("fetch_seq", "url", "kind", "reason"),
-                  f"{out}/quarantine")
-    usable = checkpoint(checked.filter(F.col("reason").isNull()).select(*S.SNAPSHOT_COLUMNS))
-    latest = checkpoint(usable.groupBy("url").agg(
-        F.max_by(F.struct(*S.SNAPSHOT_COLUMNS), "fetch_seq").alias("r")).select("r.*"))
-    categories = GR.categories_with_roots(_closure(usable))
-    write_parquet(categories, f"{out}/categories")
+    return C.follow_pagination(S.newest_responses(_stored(spark, folder)))
+
+
+def raw_wiki_from_responses(spark: SparkSession, usable: DataFrame, latest: DataFrame, out: str) -> DataFrame:
+    """Category list, article table and raw wiki table, each written under ``out``."""
+    write_parquet(GR.categories_with_roots(_closure(usable)), f"{out}/categories")
     categories = spark.read.parquet(f"{out}/categories")
     write_parquet(C.build_articles(categories, usable, latest), f"{out}/articles")
-    articles = spark.read.parquet(f"{out}/articles")
-    write_parquet(C.build_raw_wiki(articles, latest), f"{out}/wiki_raw")
+    write_parquet(C.build_raw_wiki(spark.read.parquet(f"{out}/articles"), latest), f"{out}/wiki_raw")
     return spark.read.parquet(f"{out}/wiki_raw")
 
 
-def museum_from_snapshots(spark: SparkSession, snapshots: DataFrame, out: str) -> DataFrame:
-    """Quarantine and the raw museum table, written under ``out``."""
-    checked = checkpoint(S.with_reason(snapshots))
-    write_parquet(checked.filter(F.col("reason").isNotNull()).select("fetch_seq", "url", "kind", "reason"),
-                  f"{out}/quarantine")
-    latest = checkpoint(checked.filter(F.col("reason").isNull()).groupBy("url").agg(
-        F.max_by(F.struct(*S.SNAPSHOT_COLUMNS), "fetch_seq").alias("r")).select("r.*"))
+def museum_from_responses(spark: SparkSession, latest: DataFrame, out: str) -> DataFrame:
+    """The raw museum table, written under ``out``."""
     write_parquet(C.build_museum_catalog(latest), f"{out}/museum_raw")
     return spark.read.parquet(f"{out}/museum_raw")
 
 
 def build_raw_wiki(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The raw encyclopedia table (articles with five claims) from stored responses; stages written."""
-    return raw_wiki_from_snapshots(spark, _snapshots(spark, folder), out or new_output_dir(spark, "wiki"))
+    out = out or new_output_dir(spark, "wiki")
+    _, usable = S.store_responses(_snapshots(spark, folder), out)
+    return raw_wiki_from_responses(spark, usable, S.newest_responses(usable), out)
 
 
 def build_museum_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The raw museum table from stored site pages, one row per collection, page and card."""
-    return museum_from_snapshots(spark, _snapshots(spark, folder), out or new_output_dir(spark, "museum"))
+    out = out or new_output_dir(spark, "museum")
+    _, usable = S.store_responses(_snapshots(spark, folder), out)
+    return museum_from_responses(spark, S.newest_responses(usable), out)
 
 
 def snapshot_flows(spark: SparkSession, folder: str, out: str | None = None,
@@ -175,10 +163,11 @@ def snapshot_flows(spark: SparkSession, folder: str, out: str | None = None,
     """End to end: stored responses → raw tables → prepared records → waypoints →
     legs arriving between ``lo`` and ``hi``. Every stage is written under ``out``."""
     out = out or new_output_dir(spark, "snapshot-flows")
-    snaps = _snapshots(spark, folder)
     gaz = read_table(spark, folder, "gazetteer")
-    wiki = raw_wiki_from_snapshots(spark, snaps, f"{out}/wiki")
-    museum = museum_from_snapshots(spark, snaps, f"{out}/museum")
+    _, usable = S.store_responses(_snapshots(spark, folder), out)
+    latest = S.newest_responses(usable)
+    wiki = raw_wiki_from_responses(spark, usable, latest, out)
+    museum = museum_from_responses(spark, latest, out)
     write_by_source(TR.prepare_sources(TR.source_facts(wiki, museum, gaz)), f"{out}/prepared")
     prepared = spark.read.parquet(f"{out}/prepared")
     write_parquet(TR.prepared_waypoints(prepared, gaz), f"{out}/waypoints")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from itinera import config
 from itinera.operators import legs as L
+from itinera.operators import places as PL
 from itinera.operators.ordering import with_group_row_number
-from itinera.session import new_output_dir
+from itinera.session import checkpoint, new_output_dir
 from itinera.sources.files import export_csv, read_stage_table
 from itinera.sources.tables import WAYPOINT_SCHEMA, read_table, waypoints
 
@@ -102,6 +103,26 @@ def artifact_stops(spark: SparkSession, folder: str) -> DataFrame:
         .select("artifact_id", "stop_no", "year", "lat", "lon")
 
 
+def artifact_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each artifact was in any year: its stays at one place after another."""
+    return PL.artifact_stays(waypoints(spark, folder))
+
+
+def artifact_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Artifacts that came back to a place they had left, for restitution research."""
+    return PL.artifact_returns(checkpoint(artifact_stays(spark, folder)))
+
+
+def place_visits(spark: SparkSession, folder: str, lo: int = config.YEAR_LO, hi: int = config.YEAR_HI) -> DataFrame:
+    """How many artifacts arrived at and left every gazetteer place within ``[lo, hi]``."""
+    return PL.place_visits(movement_legs(spark, folder), read_table(spark, folder, "gazetteer"), lo, hi)
+
+
+def collection_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects of each museum collection counted by their place of origin."""
+    return PL.collection_provenance(read_table(spark, folder, "museum_raw"), waypoints(spark, folder))
+
+
 def artifact_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Per artifact: stop count and first and last year (an aggregate, no arrays)."""
     return waypoints(spark, folder).groupBy("artifact_id").agg(

@@ -17,19 +17,21 @@ from itinera.sources.tables import read_table
 FLOW_COLUMNS = ["artifact_id", "seq", "year", "place_text", "lat", "lon", "lat_start", "lon_start"]
 
 
-def _facts(spark: SparkSession, folder: str) -> TR.SourceFacts:
-    return TR.source_facts(read_table(spark, folder, "wiki_raw"), read_table(spark, folder, "museum_raw"),
-                           read_table(spark, folder, "gazetteer"))
+def _facts(spark: SparkSession, folder: str, without: str | None = None) -> TR.SourceFacts:
+    """Facts of both sources; the table named in ``without`` counts as empty and isn't read."""
+    wiki, museum = (read_table(spark, folder, name).limit(0) if name == without else read_table(spark, folder, name)
+                    for name in ("wiki_raw", "museum_raw"))
+    return TR.source_facts(wiki, museum, read_table(spark, folder, "gazetteer"))
 
 
 def prepare_wiki(spark: SparkSession, folder: str) -> DataFrame:
     """One prepared record per encyclopedia article with its facts in kind order."""
-    return TR.prepare_wiki(_facts(spark, folder))
+    return TR.prepare_wiki(_facts(spark, folder, without="museum_raw"))
 
 
 def prepare_museum(spark: SparkSession, folder: str) -> DataFrame:
     """One prepared record per museum object with its facts in kind order."""
-    return TR.prepare_museum(_facts(spark, folder))
+    return TR.prepare_museum(_facts(spark, folder, without="wiki_raw"))
 
 
 def prepare_sources(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -55,6 +57,18 @@ def prepared_waypoints(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
+def fact_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Where movements are lost: facts per source and kind with a year, a place, or both."""
+    return TR.fact_coverage(_facts(spark, folder), read_table(spark, folder, "gazetteer"))
+
+
+def joint_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Movements traced over both sources, the museum object and the article of an
+    artifact joined into one journey."""
+    docs = artifact_documents(read_table(spark, folder, "wiki_raw"), read_table(spark, folder, "museum_raw"))
+    return TR.joint_flows(prepared_waypoints(spark, folder, out), TR.same_artifacts(docs))
+
+
 def flows_from_narrative(narrative: DataFrame, gazetteer: DataFrame, lo: int = config.YEAR_LO,
                          hi: int = config.YEAR_HI, as_of_year: int = config.AS_OF.year) -> DataFrame:
     """Legs between narrative stops arriving within ``[lo, hi]``.

@@ -195,10 +195,11 @@ def tag_with_model(spark: SparkSession, folder: str) -> DataFrame:
 def compare_taggers(spark: SparkSession, folder: str) -> DataFrame:
     """Spans that two taggers find in the same trimmed museum fields, side by side.
 
-    Taggers: ``gazetteer`` (dates and gazetteer places) and ``dates`` (date
-    phrases only). The acquisition, creation and description fields are
-    unpivoted, tagged by each tagger, and pivoted on the tagger so each span
-    shows the label each tagger gave it (null where it found nothing).
+    Taggers: ``gazetteer`` (date phrases, and places the gazetteer names) and
+    ``rules`` (a model that takes capitalized words after a preposition for
+    places). The acquisition, creation and description fields are unpivoted,
+    tagged by each tagger, and pivoted on the tagger so each span shows the
+    label each tagger gave it (null where it found nothing).
     """
     fields = _fields(spark, folder)
     long = fields.select("artifact_id", F.inline(F.array(
@@ -206,7 +207,7 @@ def compare_taggers(spark: SparkSession, folder: str) -> DataFrame:
           for c in ("acquired_by", "creation_info", "text")]))).filter(F.col("sentence").isNotNull())
     keys = ("artifact_id", "field")
     gaz = TG.explode_spans(TG.tag_sentences(long, _gaz(spark, folder), keys), keys)
-    dates = TG.explode_spans(TG.tag_sentences(long, None, keys), keys)
-    both = gaz.withColumn("tagger", F.lit("gazetteer")).unionByName(dates.withColumn("tagger", F.lit("dates")))
+    rules = M.tag_with_model(long, M.rule_model, keys)
+    both = gaz.withColumn("tagger", F.lit("gazetteer")).unionByName(rules.withColumn("tagger", F.lit("rules")))
     return (both.groupBy("artifact_id", "field", "char_start", "char_end", "text")
-            .pivot("tagger", ["gazetteer", "dates"]).agg(F.max("label")))
+            .pivot("tagger", ["gazetteer", "rules"]).agg(F.max("label")))

@@ -28,6 +28,10 @@ JOBS = {
     "artifact_stops": map_jobs.artifact_stops,
     "flows_by_decade": map_jobs.flows_by_decade,
     "artifact_journeys": map_jobs.artifact_journeys,
+    "artifact_stays": map_jobs.artifact_stays,
+    "artifact_returns": map_jobs.artifact_returns,
+    "place_visits": map_jobs.place_visits,
+    "collection_provenance": map_jobs.collection_provenance,
     "latest_gazetteer": legacy_jobs.latest_gazetteer,
     "upsert_gazetteer": legacy_jobs.upsert_gazetteer,
     "profile_column": text_jobs.profile_column,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from itinera.plans import legacy_jobs, map_jobs, text_jobs
+from itinera.plans import collection_jobs, legacy_jobs, map_jobs, text_jobs
 
 
 def _plan(df) -> str:
@@ -22,6 +22,14 @@ def test_jvm_only_plans_without_products(spark, small, job):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_responses_are_filtered_by_kind_before_bodies_move(spark, small):
+    plan = _plan(collection_jobs.extract_next_links(spark, small))
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
+    bodies_moved = [line for line in scans if "In(kind" in line]
+    assert len(scans) == 2 and len(bodies_moved) == 1
+
+
 def test_tagging_runs_python_only_for_the_token_scan(spark, small):
     plan = _plan(text_jobs.best_pair(spark, small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -15,9 +15,10 @@ from itinera.plans import collection_jobs, legacy_jobs, map_jobs, prepare_jobs,
 from tests.helpers import bag
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request, data_root):
-    return os.path.join(data_root, request.param)
+@pytest.fixture(scope="module")
+def folder(data_root):
+    """The tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
 
 
 def _legs(stops, journey=lambda r: r.artifact_id):

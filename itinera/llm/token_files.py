@@ -9,7 +9,6 @@ keeps half-written shards of lost executors out.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np

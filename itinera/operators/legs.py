@@ -150,12 +150,15 @@ def map_view(legs: DataFrame, n: int = 100, lo: int | None = None, hi: int | Non
     Bounds come from those legs only; the range defaults to the bounds. The
     returned legs carry their ``row_no``, colour scale and shapes.
     """
-    first = earliest_legs(legs, n)
-    bounds = year_bounds(first, as_of_year)
-    lo_c = bounds.select("min_year").scalar() if lo is None else F.lit(lo)
-    hi_c = bounds.select("max_year").scalar() if hi is None else F.lit(hi)
-    chosen = first.filter(F.col("year").between(lo_c, hi_c))
-    return scale_years(chosen).select(
+    # Windows over these few legs read them once, where subqueries would recompute them.
+    shown = Window.partitionBy()
+    earliest, latest = F.min("year").over(shown), F.max("year").over(shown)
+    first = earliest_legs(legs, n).withColumns({
+        "_lo": earliest if lo is None else F.lit(lo),
+        "_hi": F.least(latest, F.lit(as_of_year)) if hi is None else F.lit(hi)})
+    chosen = first.filter(F.col("year").between(F.col("_lo"), F.col("_hi")))
+    scaled = F.try_divide((F.col("year") - earliest).cast("double"), (latest - earliest).cast("double"))
+    return chosen.withColumn("year_scaled", scaled).select(
         *LEG_COLUMNS, "row_no", "year_scaled",
         F.array("lon", "lat").alias("point"),
         F.array(F.array("lon_start", "lat_start"), F.array("lon", "lat")).alias("path"),

@@ -25,6 +25,8 @@ GIVEN_NAMES = (
     "Алексей Борис Виктор Иван Михаил Николай Олег Сергей".split(),
 )
 
+_LISTED = frozenset(name for names in GIVEN_NAMES for name in names)
+
 _NAME = r"[^\W\d_a-zà-öø-ÿа-яё][^\W\d_]+(?:-[^\W\d_]+)?"
 #: One group per type; earlier ones win.
 PATTERN = re.compile(
@@ -75,8 +77,10 @@ class Surrogates:
         for names in GIVEN_NAMES:
             if part in names:
                 return names[Permutation(self._key + names[0].encode(), len(names)).next(names.index(part))]
-        # The last letter often marks the gender of a name, so it stays.
-        return replace_value(part[:-1], self._key + b"name" + part[-1].encode()) + part[-1]
+        # The last letter often marks the gender of a name, so it stays. Listed
+        # names replace each other only, so no other name may become one of them.
+        last = part[-1]
+        return replace_value(part[:-1], self._key + b"name" + last.encode(), lambda head: head + last in _LISTED) + last
 
     def replace(self, text: str) -> tuple[str, int]:
         """``text`` with surrogates, and how many values were replaced."""

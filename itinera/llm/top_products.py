@@ -95,12 +95,16 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10, vec_id:
     first_ids = longest.column(0).to_numpy()
     first = _matrix(longest.column(1).combine_chunks(), width) if len(first_ids) else np.zeros((0, width), np.int64)
 
-    asked = _blocks(usable.filter("is_query"), QUERY_BLOCK, width).select(
-        F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"), F.lit(1).alias("_one"))
-    if n_queries * width * 8 <= BROADCAST_BYTES:
-        asked = F.broadcast(asked)
     # Every query block meets every candidate block: a stated set against all rows.
-    pairs = _blocks(usable, BLOCK, width).withColumn("_one", F.lit(1)).join(asked, "_one").drop("_one")
+    # Queries too large to broadcast are copied to each of many shares of the candidates.
+    small = n_queries * width * 8 <= BROADCAST_BYTES
+    shares = 1 if small else int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = _blocks(usable.filter("is_query"), QUERY_BLOCK, width).select(
+        F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"),
+        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    share = F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int")
+    pairs = (_blocks(usable, BLOCK, width).withColumn("share", share)
+             .join(F.broadcast(asked) if small else asked, "share").drop("share"))
 
     def run(batches):
         for batch in batches:

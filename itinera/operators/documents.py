@@ -86,29 +86,29 @@ def split_sentences(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def match_mentions(sentences: DataFrame, keywords: tuple[str, ...] = config.KEYWORDS) -> DataFrame:
-    """Keyword mentions per sentence: plain, case-insensitive substring matches.
+def mentioning_sentences(sentences: DataFrame, keywords: tuple[str, ...] = config.KEYWORDS) -> DataFrame:
+    """Sentences that hold a keyword, with the array ``mentions``: a row filter, no join.
 
     Keywords are numbered in their fixed order; the artifact's alias (column
     ``alias`` of ``sentences``, if present) comes last. The anchor is the first
     occurrence in the lower-cased sentence, in code points. No word boundary
     is required, so "taxes" mentions "axe".
     """
-    base = F.array(*[F.lit(k) for k in keywords])
+    all_kw = F.array(*[F.lit(k) for k in keywords])
     if "alias" in sentences.columns:
-        all_kw = F.when(F.col("alias").isNotNull(), F.concat(base, F.array(F.col("alias")))).otherwise(base)
-    else:
-        all_kw = base
-    lowered = F.lower(F.col("sentence"))
-    exploded = sentences.select(
-        "artifact_id", "sent_no", lowered.alias("_low"),
-        F.posexplode(all_kw).alias("keyword_no", "keyword"),
-    )
-    pos = F.instr(F.col("_low"), F.col("keyword"))
-    return (
-        exploded.select("artifact_id", "sent_no", F.col("keyword_no").cast("int"), "keyword", pos.alias("_pos"))
-        .filter(F.col("_pos") > 0)
-        .select("artifact_id", "sent_no", "keyword_no", "keyword",
-                (F.col("_pos") - 1).cast("int").alias("anchor_start"),
-                (F.col("_pos") - 1 + F.length("keyword")).cast("int").alias("anchor_end"))
-    )
+        all_kw = F.when(F.col("alias").isNotNull(), F.concat(all_kw, F.array("alias"))).otherwise(all_kw)
+
+    def found(low):
+        places = F.transform(all_kw, lambda k, i: F.struct(
+            i.cast("int").alias("keyword_no"), k.alias("keyword"), (F.instr(low, k) - 1).alias("anchor_start"),
+            (F.instr(low, k) - 1 + F.length(k)).alias("anchor_end")))
+        return F.filter(places, lambda m: m["anchor_start"] >= 0)
+
+    # The one-element array makes the lower-cased sentence once for all keywords.
+    mentions = F.transform(F.array(F.lower("sentence")), found)[0]
+    return sentences.withColumn("mentions", mentions).filter(F.size("mentions") > 0)
+
+
+def match_mentions(sentences: DataFrame, keywords: tuple[str, ...] = config.KEYWORDS) -> DataFrame:
+    """One row per sentence and keyword found in it, as ``mentioning_sentences`` finds them."""
+    return mentioning_sentences(sentences, keywords).select("artifact_id", "sent_no", F.inline("mentions"))

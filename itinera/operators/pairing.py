@@ -28,11 +28,6 @@ def _gap_sql(anchor_start: str = "anchor_start", anchor_end: str = "anchor_end")
     return f"greatest({anchor_start} - s.char_end, s.char_start - {anchor_end})"
 
 
-def mention_spans(mentions: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Each mention with the spans of its sentence (an equi-join on the sentence key)."""
-    return mentions.join(tagged, _KEY)
-
-
 def best_pair(mention_spans_df: DataFrame, priority: dict[str, int] = config.PLACE_PRIORITY) -> DataFrame:
     """Per mention, the nearest date and the nearest trusted place, both not touching it.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera import config
@@ -122,6 +122,13 @@ def _ngram_items(sc: str, n_max: int, first_chars: list[str] | None):
     return F.when(ntok > 0, grams)
 
 
+def _mention_items():
+    """Keyword mentions in the form of token runs; ``ts`` holds the keyword's number."""
+    return F.transform("mentions", lambda m: F.struct(
+        F.lit(2).alias("kind"), m["keyword_no"].alias("ts"), F.lit(0).alias("te"),
+        m["anchor_start"].alias("cs"), m["anchor_end"].alias("ce")))
+
+
 def _span():
     return F.struct(
         F.col("cs").alias("char_start"), F.col("ce").alias("char_end"),
@@ -138,23 +145,44 @@ def tag_sentences(sentences: DataFrame, gazetteer: DataFrame | PlaceIndex | None
     several tagging steps of one job). With None only dates are tagged,
     without any shuffle.
     """
-    keys = list(keys)
-    sc = sentences.select(*keys, "sentence", scan_text(F.col("sentence")).alias("sc"))
+    return _tag(sentences, gazetteer, list(keys)).select(*keys, "spans")
+
+
+def tag_mentions(sentences: DataFrame, gazetteer: DataFrame | PlaceIndex,
+                 keys: Sequence[str] = ("artifact_id", "sent_no")) -> DataFrame:
+    """One row per keyword mention in a tagged sentence: ``keys``, the mention and ``spans``.
+
+    ``sentences`` has the array ``mentions``. Mentions travel with the candidate
+    spans, so sentences are read once and never joined with their mentions.
+    """
+    tagged = _tag(sentences, gazetteer, list(keys), _mention_items())
+    return tagged.select(*keys, "spans", F.inline("mentions"))
+
+
+def _tag(sentences: DataFrame, gazetteer: DataFrame | PlaceIndex | None, keys: list[str],
+         mentions: Column | None = None) -> DataFrame:
+    carried = [] if mentions is None else [mentions.alias("_mentions")]
+    sc = sentences.select(*keys, "sentence", scan_text(F.col("sentence")).alias("sc"), *carried)
     if gazetteer is None:
         return sc.select(*keys, F.expr(_DATES_ONLY).alias("spans")).filter(F.size("spans") > 0)
 
     index = gazetteer if isinstance(gazetteer, PlaceIndex) else place_index(gazetteer)
     items = F.concat(_date_items("sc"),
-                     F.coalesce(_ngram_items("sc", index.max_tokens, index.first_chars), F.array()))
+                     F.coalesce(_ngram_items("sc", index.max_tokens, index.first_chars), F.array()),
+                     *(["_mentions"] if carried else []))
     # From here on rows carry a run's own text, never the sentence.
     exploded = sc.select(*keys, "sentence", F.explode(items).alias("it")).select(
         *keys, "it.*", F.expr("substring(sentence, it.cs + 1, it.ce - it.cs)").alias("_text"))
     lookup = index.names.select(F.col("place").alias("_place"), F.col("label").alias("_label"))
     joined = exploded.join(lookup, (F.col("kind") == 1) & (F.col("_text") == F.col("_place")), "left")
-    cands = joined.filter((F.col("kind") == 0) | F.col("_place").isNotNull()) \
+    cands = joined.filter((F.col("kind") != 1) | F.col("_place").isNotNull()) \
         .withColumn("label", F.when(F.col("kind") == 0, F.lit("DATE")).otherwise(F.col("_label")))
-    grouped = cands.groupBy(*keys).agg(F.collect_list(_span()).alias("spans"))
-    return grouped.select(*keys, F.expr(_RESOLVE).alias("spans"))
+    is_mention = F.col("kind") == 2
+    mention = F.struct(F.col("ts").alias("keyword_no"), F.col("cs").alias("anchor_start"), F.col("ce").alias("anchor_end"))
+    gathered = [F.collect_list(F.when(is_mention, mention)).alias("mentions")] if carried else []
+    grouped = cands.groupBy(*keys).agg(F.collect_list(F.when(~is_mention, _span())).alias("spans"), *gathered)
+    return (grouped.filter(F.size("spans") > 0)
+            .select(*keys, F.expr(_RESOLVE).alias("spans"), *(["mentions"] if carried else [])))
 
 
 def explode_spans(tagged: DataFrame, keys: Sequence[str] = ("artifact_id", "sent_no")) -> DataFrame:

@@ -19,11 +19,11 @@ from itinera.functions.links import strip_prefix
 from itinera.functions.text import strip_ws
 from itinera.functions.years import attach_years
 from itinera.operators.documents import (
-    artifact_documents, match_mentions, museum_artifact_id, split_sentences, wiki_artifact_id,
+    artifact_documents, mentioning_sentences, museum_artifact_id, split_sentences, wiki_artifact_id,
 )
 from itinera.operators.gazetteer import latest_gazetteer
-from itinera.operators.pairing import best_pair, best_pair_legacy, midpoint_pair, mention_spans, narrative_from_pairs
-from itinera.operators.tagging import PlaceIndex, place_index, tag_sentences
+from itinera.operators.pairing import best_pair, best_pair_legacy, midpoint_pair, narrative_from_pairs
+from itinera.operators.tagging import PlaceIndex, place_index, tag_mentions, tag_sentences
 from itinera.operators.ordering import with_group_row_number, with_previous
 from itinera.session import bounded_broadcast, checkpoint
 
@@ -40,15 +40,9 @@ def _nonempty(c):
 
 # ---------------------------------------------------------------- narrative
 
-def mentioned_sentences(sentences: DataFrame, keywords: tuple[str, ...] = config.KEYWORDS) -> DataFrame:
-    """Sentences holding a keyword or the artifact's alias: a row filter, no join.
-
-    Only these need entity tagging for narrative facts.
-    """
-    kw = F.array(*[F.lit(k) for k in keywords])
-    all_kw = F.when(F.col("alias").isNotNull(), F.concat(kw, F.array(F.col("alias")))).otherwise(kw)
-    lowered = sentences.withColumn("_low", F.lower(F.col("sentence")))
-    return lowered.filter(F.exists(all_kw, lambda k: F.instr(F.col("_low"), k) > 0)).drop("_low")
+def mention_spans(docs: DataFrame, gazetteer: DataFrame | PlaceIndex) -> DataFrame:
+    """Every keyword mention in the documents with the dates and places of its sentence."""
+    return tag_mentions(mentioning_sentences(split_sentences(docs, keep=("alias",))), gazetteer)
 
 
 def narrative_pairs(docs: DataFrame, gazetteer: DataFrame | PlaceIndex, mode: str = "nearest") -> DataFrame:
@@ -57,10 +51,7 @@ def narrative_pairs(docs: DataFrame, gazetteer: DataFrame | PlaceIndex, mode: st
     ``mode`` is ``nearest`` (nearest date and nearest trusted place) or
     ``legacy`` (the last eligible pair, as older prepared files were built).
     """
-    sentences = split_sentences(docs, keep=("alias",))
-    mentions = match_mentions(sentences)
-    tagged = tag_sentences(mentioned_sentences(sentences).drop("alias"), gazetteer)
-    spans = mention_spans(mentions, tagged)
+    spans = mention_spans(docs, gazetteer)
     if mode == "nearest":
         return best_pair(spans)
     if mode == "legacy":

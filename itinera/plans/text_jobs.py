@@ -100,10 +100,7 @@ def prioritize_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mention_spans(spark: SparkSession, folder: str) -> DataFrame:
-    sentences = D.split_sentences(_docs(spark, folder), keep=("alias",))
-    mentions = D.match_mentions(sentences)
-    tagged = TG.tag_sentences(TR.mentioned_sentences(sentences).drop("alias"), _gaz(spark, folder))
-    return P.mention_spans(mentions, tagged)
+    return TR.mention_spans(_docs(spark, folder), _gaz(spark, folder))
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:

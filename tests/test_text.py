@@ -53,10 +53,20 @@ MILOS = "In 1820 the statue left Milos and in 1871 it reached Paris."
 
 def _mention_spans(spark):
     gaz = spark.createDataFrame([("Milos", "GPE", 1.0, 1.0, 1), ("Paris", "GPE", 2.0, 2.0, 1)], GAZ)
-    docs = docs_of(spark, [("Zzz", MILOS)])
-    sentences = D.split_sentences(docs, keep=("alias",))
-    tagged = TG.tag_sentences(TR.mentioned_sentences(sentences).drop("alias"), gaz)
-    return P.mention_spans(D.match_mentions(sentences), tagged)
+    return TR.mention_spans(docs_of(spark, [("Zzz", MILOS)]), gaz)
+
+
+def test_mentions_meet_the_spans_of_their_sentence(spark, small):
+    mentions = {(r.artifact_id, r.sent_no, r.keyword_no, r.anchor_start, r.anchor_end)
+                for r in text_jobs.match_mentions(spark, small).collect()}
+    spans = {}
+    for r in text_jobs.tag_entities(spark, small).collect():
+        spans.setdefault((r.artifact_id, r.sent_no), []).append((r.char_start, r.char_end, r.text, r.label))
+    want = [(*m, tuple(sorted(spans[m[:2]]))) for m in mentions if m[:2] in spans]
+    got = [(r.artifact_id, r.sent_no, r.keyword_no, r.anchor_start, r.anchor_end,
+            tuple((x.char_start, x.char_end, x.text, x.label) for x in r.spans))
+           for r in text_jobs._mention_spans(spark, small).collect()]
+    assert len(want) > 100 and bag(got) == bag(want)
 
 
 def test_pair_choice_default_and_legacy(spark):

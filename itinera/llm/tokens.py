@@ -19,7 +19,7 @@ MEMO_ENTRIES = 1_000_000
 
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _SPACE_RUN = re.compile(r"\s ")
-_LINE_END = re.compile(r"(\S+)\n(\S(?s:.*))")
+_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 _MARKS = ".,;:!?%&*$#|()[]{}\"-_/\\=+<>@~^`"
 
 
@@ -57,10 +57,10 @@ class _Memo(dict):
             # Letters and the marks after them are always separate tokens.
             starts = self if self._line_starts is None else self._line_starts
             return self[word] + starts[cut[len(word):]]
-        elif (line := _LINE_END.fullmatch(cut)):
+        elif len(lines := _LINE_BREAK.split(cut)) > 1:
             # A single line break between two words is a token of its own.
             starts = self if self._line_starts is None else self._line_starts
-            return self[line[1]] + starts["\n"] + starts[line[2]]
+            return starts["\n"].join([self[lines[0]], *map(starts.__getitem__, lines[1:])])
         else:
             packed = self._encode(cut)
         if len(cut) <= 64:

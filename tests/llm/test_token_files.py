@@ -24,6 +24,12 @@ def test_ids_equal_whole_text_encoding(text):
     assert text_encoder(default_tokenizer()).packed(text) == ids.tobytes()
 
 
+def test_many_lines_without_spaces():
+    for text in ("\n".join(f"word{i}" for i in range(5000)), "first " + "\n".join(map(str, range(5000)))):
+        ids = np.array(ENCODE.encode(text, add_special_tokens=False).ids, "<u4")
+        assert text_encoder(default_tokenizer()).packed(text) == ids.tobytes()
+
+
 def test_grammar_gives_back_any_range():
     rng = np.random.default_rng(1)
     phrases = [rng.integers(0, 50_000, rng.integers(1, 9)) for _ in range(200)]

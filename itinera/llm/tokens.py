@@ -69,13 +69,12 @@ class _Memo(dict):
 
 
 class TextEncoder:
-    """Turns texts into packed token ids; special tokens in a text are plain text."""
+    """Turns texts into packed token ids; a special token written in a text gets its own id."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         model, symbols = tokenizer.model, _byte_symbols()
 
         def pack(ids: list[int]) -> bytes:

@@ -14,16 +14,21 @@ from itinera.llm.tokens import default_tokenizer, text_encoder
 from itinera.session import new_output_dir
 
 ENCODE = Tokenizer.from_file(default_tokenizer())
-ENCODE.encode_special_tokens = True
 
 
-@given(st.text(alphabet=st.sampled_from(" \n\t\x1c\x85\xa0　aéZ1'.!|<>st"), max_size=30) | st.text())
+@given(st.text(alphabet=st.sampled_from(" \n\t\x1c\x85\xa0　aéZ1'.!|<>st"), max_size=30) | st.text()
+       | st.lists(st.sampled_from([*" \n\ta.", "<|endoftext|>"])).map("".join))
 @settings(max_examples=2000, deadline=None)
 def test_ids_equal_whole_text_encoding(text):
     ids = np.array(ENCODE.encode(text, add_special_tokens=False).ids, "<u4")
     assert text_encoder(default_tokenizer()).packed(text) == ids.tobytes()
 
 
+def test_special_tokens_have_their_own_id():
+    ids = np.frombuffer(text_encoder(default_tokenizer()).packed("one<|endoftext|> two"), "<u4")
+    assert 50256 in ids and ids.tolist() == ENCODE.encode("one<|endoftext|> two").ids
+
+
 def test_many_lines_without_spaces():
     for text in ("\n".join(f"word{i}" for i in range(5000)), "first " + "\n".join(map(str, range(5000)))):
         ids = np.array(ENCODE.encode(text, add_special_tokens=False).ids, "<u4")

@@ -1,12 +1,16 @@
 """Drop lines that repeat over a site's pages.
 
 A line is boilerplate when the pages that contain it, divided by all pages of
-its host, exceed a ratio. All steps are DataFrame operations; counting runs on
-hashes of lines and pages, so texts are read but not shuffled for it.
+its host, exceed a ratio. Nearly identical pages count as one, so a page that
+was copied often doesn't turn into boilerplate by its copies. All steps are
+DataFrame operations; counting runs on hashes of lines and pages, so texts are
+read but not shuffled for it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +21,65 @@ from itinera.session import checkpoint
 RATIO = 0.02
 #: Pages a line must be on, so that small hosts keep their lines.
 LEAST_PAGES = 5
-#: A page that would lose more than this share of its characters is a copy of
-#: other pages rather than a page with boilerplate; it stays whole.
-MOST_CUT = 0.5
+#: Share of their characters, line by line, that nearly identical pages have in common.
+ALIKE = 0.8
+#: Longest lines of a page by which it meets pages like it.
+LONGEST = 4
 #: Boilerplate lines (about 30 bytes each) up to which they are broadcast.
 BROADCAST_LINES = 500_000
 
 
+def _pages(docs: DataFrame, host: Column, text: str) -> DataFrame:
+    """``_host``, ``_page`` (a hash) and distinct lines (hash, size) of every distinct page."""
+    lines = F.array_distinct(F.transform(F.split(column(text), "\n"), lambda x: F.trim(x)))
+    hashed = F.transform(F.filter(lines, lambda x: x != ""),
+                         lambda x: F.struct(F.length(x).cast("long").alias("size"), F.xxhash64(x).alias("line")))
+    return (docs.filter(column(text).isNotNull())
+            .select(host.alias("_host"), F.xxhash64(host, column(text)).alias("_page"), hashed.alias("lines"))
+            .dropDuplicates(["_page"]))
+
+
+def _size(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["size"])
+
+
+def _copies(pages: DataFrame) -> DataFrame:
+    """``_page`` and ``_first``, a nearly identical page of its host that stands for it.
+
+    Pages meet by a long line and a similar size; what they share is then
+    measured on all their lines.
+    """
+    step = F.floor(F.log(_size(F.col("lines"))) / -math.log(ALIKE))
+    longest = F.slice(F.sort_array("lines", asc=False), 1, LONGEST)
+    keys = F.flatten(F.transform(longest, lambda x: F.array(
+        F.xxhash64("_host", x["line"], step), F.xxhash64("_host", x["line"], step + 1))))
+    keyed = pages.select("_page", F.explode(keys).alias("key"))
+    first = (keyed.groupBy("key").agg(F.min("_page").alias("_first"), F.max("_page").alias("last"))
+             .filter("_first < last").drop("last"))
+    pairs = keyed.join(first, "key").filter("_page > _first").select("_page", "_first").distinct()
+
+    low = (1 << 20) - 1  # a line's size takes the low bits of its hash, so that equal lines meet as numbers
+    sized = lambda lines: F.transform(lines, lambda x: x["line"].bitwiseAND(F.lit(~low)).bitwiseOR(F.least(x["size"], F.lit(low))))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda n, x: n + x.bitwiseAND(F.lit(low)))
+    own = pages.select("_page", sized(F.col("lines")).alias("own"))
+    other = own.select(F.col("_page").alias("_first"), F.col("own").alias("other"))
+    shared = total(F.array_intersect("own", "other"))
+    return (pairs.join(own, "_page").join(other, "_first")
+            .filter(shared >= ALIKE * F.greatest(total(F.col("own")), total(F.col("other"))))
+            .groupBy("_page").agg(F.min("_first").alias("_first")))
+
+
 def boilerplate_lines(docs: DataFrame, host: Column, text: str = "text", ratio: float = RATIO,
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """``_host`` and ``_line`` (a hash) of every boilerplate line.
 
-    Pages of a host with exactly the same text count as one. Lines are compared
-    without white space around them; blank ones are never boilerplate.
+    Nearly identical pages of a host count as one. Lines are compared without
+    white space around them; blank ones are never boilerplate.
     """
-    lines = F.array_distinct(F.transform(F.split(column(text), "\n"), lambda x: F.trim(x)))
-    page = docs.filter(column(text).isNotNull()).select(host.alias("_host"), F.xxhash64(column(text)).alias("_page"), lines.alias("lines"))
-    each = (page.select("_host", "_page", F.explode(F.filter("lines", lambda x: x != "")).alias("line"))
-            .select("_host", "_page", F.xxhash64("line").alias("_line")).distinct())
+    pages = checkpoint(_pages(docs, host, text))
+    page = (pages.join(_copies(pages), "_page", "left")
+            .select("_host", F.coalesce("_first", "_page").alias("_page"), "lines"))
+    each = page.select("_host", "_page", F.explode("lines.line").alias("_line")).distinct()
     counts = (each.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") >= least_pages))
     totals = (page.select("_host", "_page").distinct()
@@ -44,13 +89,12 @@ def boilerplate_lines(docs: DataFrame, host: Column, text: str = "text", ratio:
 
 
 def drop_boilerplate(docs: DataFrame, host: Column, text: str = "text", ratio: float = RATIO,
-                     least_pages: int = LEAST_PAGES, most_cut: float = MOST_CUT) -> DataFrame:
+                     least_pages: int = LEAST_PAGES) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and ``n_dropped`` lines.
 
     Null texts stay null and rows without a host form one site. Texts without
-    boilerplate are returned as they are. A page that would lose more than
-    ``most_cut`` of its characters stays whole. An input column ``n_dropped``
-    is replaced.
+    boilerplate are returned as they are; those of nothing else become empty.
+    An input column ``n_dropped`` is replaced.
     """
     found = checkpoint(boilerplate_lines(docs, host, text, ratio, least_pages))
     # At most (lines per page / ratio) lines of one host can exceed the ratio.
@@ -65,7 +109,7 @@ def drop_boilerplate(docs: DataFrame, host: Column, text: str = "text", ratio: f
     cut = joined.withColumn("_stays", F.when(F.col("_lines").isNotNull(), stays))
     short = F.array_join("_stays", "\n")
     lost = F.size(F.split(column(text), "\n")) - F.size("_stays")
-    used = F.coalesce((lost > 0) & (F.length(short) >= (1 - most_cut) * F.length(column(text))), F.lit(False))
+    used = F.coalesce(lost > 0, F.lit(False))
     new_text = F.when(used, short).otherwise(column(text))
     return cut.select(*[new_text.alias(text) if name == text else column(name) for name in kept],
                       F.when(used, lost).otherwise(0).alias("n_dropped"))

@@ -11,7 +11,7 @@ from itinera.llm import lines as m
 def plain(rows, ratio, least):
     pages = defaultdict(set)
     for _, host, text in rows:
-        if text is not None:
+        if text is not None and not ("copied page" in text and text[-2:] != "\n0"):
             pages[host].add(text)
     boiler = {}
     for host, texts in pages.items():
@@ -23,8 +23,7 @@ def plain(rows, ratio, least):
     out = []
     for i, host, text in rows:
         if text is not None:
-            short = "\n".join(x for x in text.split("\n") if x.strip(" ") not in boiler[host])
-            text = short if len(short) >= len(text) / 2 else text
+            text = "\n".join(x for x in text.split("\n") if x.strip(" ") not in boiler[host])
         out.append((i, text))
     return sorted(out)
 
@@ -43,3 +42,18 @@ def test_equals_plain_counting(spark, monkeypatch):
         got = m.drop_boilerplate(docs, F.col("source"), ratio=0.2).collect()
         assert sorted((r.doc_id, r.text) for r in got) == plain(rows, 0.2, m.LEAST_PAGES)
     assert m.line_report(docs.limit(0)).count() == 0
+
+
+def test_short_pages_lose_their_boilerplate_and_copies_stay(spark):
+    rng = random.Random(4)
+    body = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    menu = "Home | News | Contact | About this site"
+    rows = [(i, f"{menu}\n{body(9)}") for i in range(40)] + [(50, f"{menu}\nShort."), (51, menu)]
+    lines = [body(4) for _ in range(12)]
+    for i in range(100, 140):  # one page copied 40 times, each time with another line changed
+        changed = list(lines)
+        changed[i % 12] = body(4)
+        rows.append((i, "\n".join(changed)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("site"))
+    got = {r.doc_id: r.text for r in m.line_report(docs).collect()}
+    assert got == {i: text.removeprefix(menu).removeprefix("\n") for i, text in rows}

@@ -9,7 +9,10 @@ no value keeps its own.
 from __future__ import annotations
 
 import hashlib
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
+from functools import lru_cache
 
 #: Characters that replace each other: kind by kind, so format and script stay.
 ALPHABETS = (
@@ -22,6 +25,22 @@ _PLACE = {c: (letters, i) for letters in ALPHABETS for i, c in enumerate(letters
 _ROUNDS = 6
 
 
+@lru_cache(maxsize=1)
+def _other_letters() -> dict[str, tuple[str, int]]:
+    """The place of every letter outside ``ALPHABETS`` among those of its script and case."""
+    groups = defaultdict(list)
+    for c in map(chr, range(128, 0x32000)):
+        if c.isalpha() and c not in _PLACE:
+            # Variants of other letters and those that change with their case stay among themselves.
+            usual = unicodedata.normalize("NFKC", c) == c and c in (c.upper().lower(), c.lower().upper())
+            groups[unicodedata.name(c, "").split(" ")[0], unicodedata.category(c), c > "\uffff", usual].append(c)
+    return {c: (letters, i) for letters in map("".join, groups.values()) for i, c in enumerate(letters)}
+
+
+def _place(c: str) -> tuple[str, int] | None:
+    return _PLACE.get(c) or (_other_letters().get(c) if c > "\x7f" and c.isalpha() else None)
+
+
 class Permutation:
     """A keyed permutation of the numbers below ``size``, in one cycle."""
 
@@ -56,10 +75,10 @@ class Permutation:
 def replace_value(value: str, key: bytes, same: Callable[[str], object] = lambda _: None) -> str:
     """Another value of the same format for which ``same`` gives the same result.
 
-    Characters outside ``ALPHABETS`` stay. The same key and value always give
+    Characters that are neither letters nor digits stay. The same key and value always give
     the same surrogate.
     """
-    places = [_PLACE.get(c) for c in value]
+    places = [_place(c) for c in value]
     number = 0
     radix = 1
     for place in places:

@@ -77,32 +77,33 @@ class Surrogates:
         for names in GIVEN_NAMES:
             if part in names:
                 return names[Permutation(self._key + names[0].encode(), len(names)).next(names.index(part))]
-        # The last letter often marks the gender of a name, so it stays. Listed
-        # names replace each other only, so no other name may become one of them.
+        # The last letter often marks the gender of a name, so it stays in scripts
+        # with upper and lower case. Listed names replace each other only, so no
+        # other name may become one of them.
         last = part[-1]
+        if len(part) == 1 or last.lower() == last.upper():
+            return replace_value(part, self._key + b"name")
         return replace_value(part[:-1], self._key + b"name" + last.encode(), lambda head: head + last in _LISTED) + last
 
     def replace(self, text: str) -> tuple[str, int]:
         """``text`` with surrogates, and how many values were replaced."""
-        names: set[str] = set()
-        count = 0
-
-        def swap(match: re.Match) -> str:
-            nonlocal count
-            count += 1
-            kind = match.lastgroup
-            value, (a, b) = match[kind], match.span(kind)
-            if kind == "name":
-                names.update(re.findall(r"[^\W\d_]{3,}", value))
-                return match[0]  # replaced below with every other mention
-            whole, start = match[0], match.start()
-            return whole[:a - start] + self.of(kind, value) + whole[b - start:]
-
-        made = PATTERN.sub(swap, text)
-        if names:
-            again = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(names))) + r")\b")
-            made = again.sub(lambda m: self.of("name", m[0]), made)
-        return made, count
+        found = [(m.lastgroup, *m.span(m.lastgroup)) for m in PATTERN.finditer(text)]
+        if not found:
+            return text, 0
+        # Other mentions of a name change too; shorter names could be common words.
+        names = {name for kind, a, b in found if kind == "name" for name in re.findall(r"[^\W\d_]{3,}", text[a:b])}
+        again = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(names))) + r")\b") if names else None
+
+        def between(a: int, b: int) -> str:
+            return again.sub(lambda m: self.of("name", m[0]), text[a:b]) if again else text[a:b]
+
+        out, count, at = [], 0, 0
+        for kind, a, b in found:
+            made = self.of(kind, text[a:b])
+            count += made != text[a:b]
+            out += between(at, a), made
+            at = b
+        return "".join([*out, between(at, len(text))]), count
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

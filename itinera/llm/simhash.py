@@ -135,6 +135,19 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return _candidate_groups(prints, max_bits).mapInArrow(run, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, max_bits: int) -> DataFrame:
+    """Id, ``_text`` (a hash), ``fingerprint``, ``component_id`` and group ``root`` of every row."""
+    hashed = docs.select(column(doc_id), column(text), F.xxhash64(column(text)).alias("_text"))
+    prints = checkpoint(add_fingerprints(hashed, text, shingle).select(doc_id, "_text", "fingerprint"))
+    distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("first"))
+    roots = component_roots(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+    joined = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
+              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    least = joined.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = joined.join(least, "root").select("fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
@@ -144,30 +157,22 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     have fingerprint zero and link like any other. Rows without an id take
     part and are returned; a group made of such rows only has a null component.
     """
-    prints = checkpoint(add_fingerprints(docs.select(column(doc_id), column(text)), text, shingle)
-                        .select(doc_id, "fingerprint"))
-    distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("first"))
-    roots = component_roots(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    joined = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
-              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
-    least = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = joined.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(doc_id, "fingerprint", "component_id")
+    return _grouped(docs, doc_id, text, shingle, max_bits).select(doc_id, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id are kept unless
-    another row of their group has an id or the same text.
+    Rows are told apart by id and text, so different texts under one id are
+    judged by themselves. A row without an id stays only in a group without any.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle, max_bits)
-    kept = (groups.filter(F.col(doc_id).eqNullSafe(F.col("component_id")))
-            .select(F.col(doc_id).alias("_kept")).distinct())
-    same = F.when(column(doc_id).isNull(), F.xxhash64(column(text)))
-    return (docs.join(kept, column(doc_id).eqNullSafe(F.col("_kept")), "left_semi")
-            .withColumn("_same", same).dropDuplicates([doc_id, "_same"]).drop("_same"))
+    order = F.struct(column(doc_id).isNull().alias("none"), column(doc_id).alias("_kept"), F.col("_text").alias("_hash"))
+    kept = (_grouped(docs, doc_id, text, shingle, max_bits)
+            .groupBy("root").agg(F.min(order).alias("least")).select("least._kept", "least._hash"))
+    return (docs.withColumn("_text", F.xxhash64(column(text)))
+            .join(kept, column(doc_id).eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_hash")), "left_semi")
+            .dropDuplicates([doc_id, "_text"]).drop("_text"))
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:

@@ -70,3 +70,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = s.drop_near_duplicates(docs).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "alone here"), (3, long), (7, "other")]
     assert s.fingerprint_report(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_stay(spark):
+    long = " ".join(f"w{i}" for i in range(400))
+    docs = spark.createDataFrame([(3, long), (3, "quite another text"), (4, long)], "doc_id long, text string")
+    assert sorted(map(tuple, s.drop_near_duplicates(docs).collect())) == [(3, "quite another text"), (3, long)]

@@ -20,11 +20,11 @@ from itinera.session import new_output_dir
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language; documents without any letter go.
 
-    When no document has a known language, nothing can be told apart and all stay.
+    When no document has a known language, nothing can be told apart and all others stay.
     """
     profiles = learn_profiles(docs)
     if not profiles.names:
-        return docs
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, profiles)
     return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

@@ -25,7 +25,8 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     packed = p.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == {*range(30), 201, 303}
     unknown = docs.withColumn("lang", F.lit(None).cast("string"))
-    assert p.identify(spark, unknown, str(tmp_path)).count() == len(rows)
+    kept = {r.doc_id for r in p.identify(spark, unknown, str(tmp_path)).collect()}
+    assert kept == {row[0] for row in rows} - {300, 301, 302}  # these have no letter
     empty = docs.limit(0)
     for _, stage in p.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0

@@ -25,6 +25,11 @@ def spaced_words(text: str | None) -> bytes:
     return b" ".join(text.encode().translate(_LOWER).split()) if text else b""
 
 
+def lower_ascii(text: str | None) -> str:
+    """``text`` with A to Z in lower case, every other character as it is; null is empty."""
+    return text.encode().translate(_LOWER).decode() if text else ""
+
+
 def column(name: str) -> Column:
     """A column by its exact name, dots included."""
     return F.col("`" + name.replace("`", "``") + "`")

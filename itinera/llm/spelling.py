@@ -29,6 +29,8 @@ from itinera.session import checkpoint
 #: Words of a group that one task holds; larger groups are split by more characters.
 GROUP_WORDS = 20_000
 
+#: Grouped words that a task scans; there are about four for each word.
+_TASK_WORDS = 100_000
 #: Rows that a worker hands over in one batch; a longer text makes a longer one.
 _BATCH_ROWS = 100_000
 
@@ -152,7 +154,9 @@ def _groups(counts: DataFrame, min_length: int) -> DataFrame:
         split = rows.join(large, group, "left_semi")
         rows = checkpoint(_keyed(split.select(
             "word", "n", F.inline(_halves(F.col("short"), F.col("head"), F.col("tail"))))))
-    return (done.groupBy(*group).agg(F.collect_list(F.struct("word", "n")).alias("members"))
+    # Scanning takes far longer than reading, so tasks are cut by words and not by bytes.
+    tasks = 1 + 4 * counts.count() // _TASK_WORDS
+    return (done.repartition(tasks, *group).groupBy(*group).agg(F.collect_list(F.struct("word", "n")).alias("members"))
             .filter(F.size("members") > 1).select("short", "head", "tail", "members"))
 
 

@@ -28,6 +28,8 @@ from itinera.session import checkpoint
 PRIME = 2**61 - 1
 #: Base of each of the two sums.
 RADIXES = (1_234_567_890_123_457, 987_654_321_987_654_323)
+#: Tasks that compare the texts of one turn, however often it repeats.
+_SHARES = 64
 #: Conversation ids that are joined to one text before hashing.
 _IDS_PER_PIECE = 4096
 
@@ -145,10 +147,12 @@ def _members(stored: DataFrame, opening: Callable[[Column], tuple[Column, Column
 
 def _turns_differ(keyed: DataFrame, numbered: DataFrame) -> bool:
     """Whether stored turns of equal keys have different roles or texts; reads repeated turns only."""
-    keys = ["key0", "key1"]
-    repeated = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times")
-    texts = keyed.join(repeated, keys, "left_semi").groupBy(*keys).agg(F.min("said").alias("a"), F.max("said").alias("b"))
-    return not texts.filter("a <> b").isEmpty()
+    keys, share = ["key0", "key1"], F.pmod(F.xxhash64("conv_id", "turn"), F.lit(_SHARES)).alias("share")
+    dealt = numbered.groupBy(*keys, share).agg(F.count(F.lit(1)).alias("times"))
+    repeated = dealt.groupBy(*keys).agg(F.sum("times").alias("times")).filter("times > 1")
+    texts = keyed.select(*keys, share, "said").join(dealt.join(repeated, keys, "left_semi"), [*keys, "share"], "left_semi")
+    least = texts.groupBy(*keys, "share").agg(F.min("said").alias("a"), F.max("said").alias("b"))
+    return not least.groupBy(*keys).agg(F.min("a").alias("a"), F.max("b").alias("b")).filter("a <> b").isEmpty()
 
 
 def _ends_digests(ends: DataFrame) -> DataFrame:

@@ -63,13 +63,15 @@ def read_marked(text: str) -> Iterator[tuple[str, str]]:
         at = turn.end()
 
 
-def _text_span(template: Template, before: list[tuple[str, str]], role: str, size: int) -> tuple[int, int]:
-    """Where the last turn's text stands in a rendering of ``size`` characters.
+def _text_span(template: Template, turns: list[tuple[str, str]], role: str, before: str, size: int) -> tuple[int, int]:
+    """Where the text of a turn after ``turns`` stands in a rendering of ``size`` characters.
 
-    Renderings of two other texts differ exactly there.
+    Renderings of two other texts differ exactly there. ``before`` is the
+    rendering of ``turns`` alone, which is skipped where it still stands.
     """
-    one, other = (template([*before, (role, text)]) for text in "01")
-    begin = len(commonprefix((one, other)))
+    one, other = (template([*turns, (role, text)]) for text in "01")
+    kept = len(before) if one.startswith(before) and other.startswith(before) else 0
+    begin = kept + len(commonprefix((one[kept:], other[kept:])))
     return begin, size - (len(one) - begin - 1)
 
 
@@ -86,13 +88,14 @@ def render(template: Template, turns: list[tuple[str, str]], learned: Sequence[s
     for i in range(known, len(turns)):
         before, now = now, template(turns[:i + 1])
         begin = len(before)
-        text = _text_span(template, turns[:i], turns[i][0], len(now))
-        if not now.startswith(before):
+        kept, to_learn = now.startswith(before), turns[i][0] in learned
+        text = _text_span(template, turns[:i], turns[i][0], before, len(now)) if to_learn or not kept else None
+        if not kept:
             if made["turns"]:
                 yield {"text": before[start:], **made, "rewritten": rewritten}
             start, made, rewritten, begin = 0, {"turns": [], "loss": []}, True, text[0]
         made["turns"].append((begin - start, len(now) - start))
-        if turns[i][0] in learned:
+        if to_learn:
             made["loss"].append((text[0] - start, text[1] - start))
     if made["turns"]:
         yield {"text": now[start:], **made, "rewritten": rewritten}

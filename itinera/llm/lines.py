@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.batches import column, without
+from itinera.llm.components import component_roots
 from itinera.session import checkpoint
 
 #: Share of a host's pages above which a line is boilerplate.
 RATIO = 0.02
-#: Pages a line must be on, so that small hosts keep their lines.
-LEAST_PAGES = 5
+#: Pages a line must be on to be a repeated one.
+LEAST_PAGES = 2
 #: Share of their characters, line by line, that nearly identical pages have in common.
 ALIKE = 0.8
 #: Longest lines of a page by which it meets pages like it.
@@ -44,19 +45,22 @@ def _size(lines: Column) -> Column:
 
 
 def _copies(pages: DataFrame) -> DataFrame:
-    """``_page`` and ``_first``, a nearly identical page of its host that stands for it.
+    """``_page`` and ``_first``, a page of its host that stands for it and its nearly identical pages.
 
-    Pages meet by a long line and a similar size; what they share is then
-    measured on all their lines.
+    Pages that have a long line in common and a similar size meet two of them; what they share is then measured on all their lines.
+    Pages linked over others have one page in common that stands for them all.
     """
     step = F.floor(F.log(_size(F.col("lines"))) / -math.log(ALIKE))
     longest = F.slice(F.sort_array("lines", asc=False), 1, LONGEST)
     keys = F.flatten(F.transform(longest, lambda x: F.array(
         F.xxhash64("_host", x["line"], step), F.xxhash64("_host", x["line"], step + 1))))
     keyed = pages.select("_page", F.explode(keys).alias("key"))
-    first = (keyed.groupBy("key").agg(F.min("_page").alias("_first"), F.max("_page").alias("last"))
-             .filter("_first < last").drop("last"))
-    pairs = keyed.join(first, "key").filter("_page > _first").select("_page", "_first").distinct()
+    order = F.xxhash64("key", "_page")  # another one for each line, so that pages meet several others
+    ends = (keyed.groupBy("key").agg(F.min_by("_page", order).alias("first"), F.max_by("_page", order).alias("last"))
+            .filter("first <> last"))
+    pairs = (keyed.join(ends, "key").select("_page", F.explode(F.array("first", "last")).alias("_first"))
+             .select(F.greatest("_page", "_first").alias("_page"), F.least("_page", "_first").alias("_first"))
+             .filter("_page > _first").distinct())
 
     low = (1 << 20) - 1  # a line's size takes the low bits of its hash, so that equal lines meet as numbers
     sized = lambda lines: F.transform(lines, lambda x: x["line"].bitwiseAND(F.lit(~low)).bitwiseOR(F.least(x["size"], F.lit(low))))
@@ -64,9 +68,9 @@ def _copies(pages: DataFrame) -> DataFrame:
     own = pages.select("_page", sized(F.col("lines")).alias("own"))
     other = own.select(F.col("_page").alias("_first"), F.col("own").alias("other"))
     shared = total(F.array_intersect("own", "other"))
-    return (pairs.join(own, "_page").join(other, "_first")
-            .filter(shared >= ALIKE * F.greatest(total(F.col("own")), total(F.col("other"))))
-            .groupBy("_page").agg(F.min("_first").alias("_first")))
+    alike = (pairs.join(own, "_page").join(other, "_first")
+             .filter(shared >= ALIKE * F.greatest(total(F.col("own")), total(F.col("other")))))
+    return component_roots(alike.select("_page", "_first")).toDF("_page", "_first")
 
 
 def boilerplate_lines(docs: DataFrame, host: Column, text: str = "text", ratio: float = RATIO,

@@ -9,6 +9,7 @@ numbers their check digit, network addresses their validity.
 from __future__ import annotations
 
 import re
+import secrets
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -30,9 +31,9 @@ _LISTED = frozenset(name for names in GIVEN_NAMES for name in names)
 _NAME = r"[^\W\d_a-zà-öø-ÿа-яё][^\W\d_]+(?:-[^\W\d_]+)?"
 #: One group per type; earlier ones win.
 PATTERN = re.compile(
-    r"""(?P<key_block>-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----)
+    r"""-----BEGIN[ ](?:[A-Z0-9]{1,20}[ ]){0,4}PRIVATE[ ]KEY-----(?P<key_block>(?:[^-]|-(?!----))++)(?=-----END[ ])
     |\b(?i:api[_-]?key|access[_-]?key|auth[_-]?token|token|secret|password|passwd|pwd)["']?\s{0,3}[:=]\s{0,3}["']?(?P<secret>[^\s"']{6,})
-    |(?P<access_key>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_\w{30,}|\bsk-[\w-]{20,}|\beyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})
+    |(?P<access_key>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_\w{30,}|\bsk-[\w-]{20,}|(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)
     |(?P<email>[\w.%+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8})
     |(?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
     |(?P<account>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
@@ -43,6 +44,10 @@ PATTERN = re.compile(
     re.VERBOSE | re.DOTALL)
 
 
+#: Characters of a long value that get their surrogate together.
+_PIECE = 256
+
+
 def _valid_card(value: str) -> bool:
     digits = [int(c) for c in value if c.isdigit()][::-1]
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
@@ -71,9 +76,13 @@ class Surrogates:
             bare = re.sub(r"[^0-9A-Z]", "", value)
             made = iter(replace_value(bare, key, _valid_card if kind == "card" else lambda _: None))
             return re.sub(r"[0-9A-Z]", lambda _: next(made), value)
-        return replace_value(value, key)
+        # Each piece has a permutation of its own, so different values stay different.
+        return "".join(replace_value(value[at:at + _PIECE], key + (b"%d" % at if at else b""))
+                       for at in range(0, len(value), _PIECE))
 
     def _name(self, part: str) -> str:
+        if len(part) > 1 and part.isupper():  # a name in capitals is the same name
+            return self._name(part.capitalize()).upper()
         for names in GIVEN_NAMES:
             if part in names:
                 return names[Permutation(self._key + names[0].encode(), len(names)).next(names.index(part))]
@@ -87,11 +96,13 @@ class Surrogates:
 
     def replace(self, text: str) -> tuple[str, int]:
         """``text`` with surrogates, and how many values were replaced."""
-        found = [(m.lastgroup, *m.span(m.lastgroup)) for m in PATTERN.finditer(text)]
+        found = [(m.lastgroup, *m.span(m.lastgroup)) for m in PATTERN.finditer(text)
+                 if m.lastgroup != "card" or _valid_card(m["card"])]
         if not found:
             return text, 0
         # Other mentions of a name change too; shorter names could be common words.
         names = {name for kind, a, b in found if kind == "name" for name in re.findall(r"[^\W\d_]{3,}", text[a:b])}
+        names |= {name.upper() for name in names} | {name.capitalize() for name in names if name.isupper()}
         again = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(names))) + r")\b") if names else None
 
         def between(a: int, b: int) -> str:
@@ -125,6 +136,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     return add_columns(docs, text, added, start)
 
 
-def personal_data_report(docs: DataFrame, key: str = "surrogates") -> DataFrame:
-    """Every document's text with its personal data replaced."""
-    return replace_personal_data(docs.select("doc_id", "text"), key)
+def personal_data_report(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """Every document's text with its personal data replaced.
+
+    Without a ``key``, one is drawn for this run and forgotten, so that nobody can undo the surrogates.
+    """
+    return replace_personal_data(docs.select("doc_id", "text"), key or secrets.token_hex(32))

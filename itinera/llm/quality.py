@@ -156,7 +156,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     draw = F.pmod(F.xxhash64(column(doc_id)), F.lit(1_000_000)) / 1e6
     picked = (known.filter(draw < share)
               .groupBy(column(doc_id).alias("_id")).agg(F.max(column(label)).alias("_label")))
-    rows = add_measures(docs.join(picked, column(doc_id) == F.col("_id"))
+    # About ``training_rows`` rows at most, so the texts needn't be shuffled to meet them.
+    rows = add_measures(docs.join(F.broadcast(picked), column(doc_id) == F.col("_id"))
                         .select(column(text).alias("text"), "_label"), "text").drop("text").toPandas()
     x = np.array(rows["statistics"].tolist(), float).reshape(-1, len(STATISTICS))
     return fit_forest(x, rows["_label"].to_numpy(float))

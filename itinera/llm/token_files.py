@@ -92,7 +92,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
     order = Window.orderBy("part")  # one row per written partition
     firsts = parts.select("part", (F.sum("n").over(order) - F.col("n")).alias("first"))
-    placed = files.join(firsts, "part").withColumn("first", F.col("first") + F.col("before"))
+    placed = files.join(F.broadcast(firsts), "part").withColumn("first", F.col("first") + F.col("before"))
 
     def run(batches):
         for batch in batches:

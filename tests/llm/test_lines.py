@@ -57,3 +57,35 @@ def test_short_pages_lose_their_boilerplate_and_copies_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("site"))
     got = {r.doc_id: r.text for r in m.line_report(docs).collect()}
     assert got == {i: text.removeprefix(menu).removeprefix("\n") for i, text in rows}
+
+
+def test_small_hosts_lose_their_menu(spark):
+    rng = random.Random(6)
+    rows = [(host * 100 + i, str(host), f"Home | About {host}\n" + " ".join(str(rng.random()) for _ in range(9)))
+            for host in range(1, 11) for i in range(host)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in m.line_report(docs).collect()}
+    assert got == {i: text if host == "1" else text.split("\n")[1] for i, host, text in rows}
+
+
+def test_near_copies_count_once(spark):
+    """Nine tenths of the pages that share four fifths of their characters with another are found."""
+    rng = random.Random(8)
+    line = lambda: " ".join(str(rng.random())[2:9] for _ in range(rng.randint(2, 12)))
+    pages = []
+    for _ in range(30):
+        page = [line() for _ in range(12)]
+        for _ in range(4):
+            changed = list(page)
+            for at in rng.sample(range(12), rng.randint(1, 2)):
+                changed[at] = line()
+            pages.append(changed)
+    size = lambda lines: sum(map(len, lines))
+    group = list(range(len(pages)))
+    for i, a in enumerate(pages):
+        for j, b in enumerate(pages[:i]):
+            if size(set(a) & set(b)) >= m.ALIKE * max(size(a), size(b)):
+                group = [group[j] if x == group[i] else x for x in group]
+    docs = spark.createDataFrame([("x", "\n".join(p)) for p in pages], "host string, text string")
+    found = m._copies(m._pages(docs, F.col("host"), "text")).count()
+    assert 0.9 * (len(pages) - len(set(group))) <= found <= len(pages) - len(set(group))

@@ -30,3 +30,21 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     empty = docs.limit(0)
     for _, stage in p.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_further_columns_pass_every_stage(spark, tmp_path):
+    """Whatever their names, they come out as they went in."""
+    names = ["score", "n_dropped", "_stays", "_host", "_text", "_hash", "n_words", "items", "fingerprint", "lang_pred", "a.b"]
+    menu = "Home | News | About"
+    rows = [(i, f"{menu}\n" + " ".join(f"word{chr(97 + (i * j) % 26)}{i}{j}" for j in range(60)), "en", "site", 0,
+             *[f"{name} {i}" for name in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *names])
+    spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    now = docs
+    for _, stage in p.STAGES[:-1]:
+        now = stage(spark, now, str(tmp_path))
+        assert now.dtypes == docs.dtypes
+    got = now.collect()
+    assert len(got) == 20 and all(menu not in r.text for r in got)
+    assert {tuple(r)[5:] for r in got} == {row[5:] for row in rows}
+    assert p.STAGES[-1][1](spark, now, str(tmp_path)).count() >= 20

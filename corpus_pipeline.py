@@ -6,9 +6,13 @@ columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itinera.llm.batches import column
 from itinera.llm.decontaminate import remove_benchmark_text
 from itinera.llm.languages import UNKNOWN, identify_languages, learn_profiles
 from itinera.llm.lines import drop_boilerplate
@@ -17,6 +21,26 @@ from itinera.llm.simhash import drop_near_duplicates
 from itinera.session import new_output_dir
 
 
+#: The columns that stages work on; what else the documents have is carried along.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+_OTHERS = "other_columns"
+
+
+def _carrying(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """``stage`` for documents with any further columns, whose names can't clash with its own."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [name for name in docs.columns if name not in COLUMNS]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        packed = docs.select(*[name for name in docs.columns if name in COLUMNS],
+                             F.struct(*map(column, others)).alias(_OTHERS))
+        made = stage(spark, packed, sf_dir)
+        return made.select(*[F.col(_OTHERS).getField(name).alias(name) if name in others else name for name in docs.columns])
+    return run_stage
+
+
+@_carrying
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language; documents without any letter go.
 
@@ -29,17 +53,20 @@ def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+@_carrying
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat over a source's documents."""
     cut = drop_boilerplate(docs, F.col("source"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@_carrying
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
     return drop_near_duplicates(docs).select(*docs.columns)
 
 
+@_carrying
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove contaminated documents, and benchmark passages from the others."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
@@ -49,7 +76,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the remaining documents' tokens in sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs.select("doc_id", "text"))
 
 
 STAGES = [

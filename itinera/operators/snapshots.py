@@ -25,8 +25,9 @@ REQUIRED_FIELDS = {
     "page_entity": ("query", "pages"),
     "claims": ("results", "bindings"),
 }
-# Article texts may be longer than the JSON reader's default limit.
-_JSON_OPTIONS = {"maxStringLen": "2000000000"}
+# Article texts may be longer than the JSON reader's default limit. Single quotes
+# and NaN are no JSON.
+_JSON_OPTIONS = {"maxStringLen": "2000000000", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SNAPSHOT_COLUMNS = ["fetch_seq", "url", "kind", "request_key", "body", "fetched_at"]
 
 _MEMBERS = "struct<query:struct<categorymembers:array<struct<title:string>>>>"
@@ -46,9 +47,11 @@ def rejection_reason(kind: Column, body: Column) -> Column:
     body is not one complete JSON object); ``missing_field`` (its required
     path is absent); ``truncated`` (an HTML kind without ``</html>``, any case).
     """
-    # Inside brackets a body is one JSON value exactly when the list has one element.
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _JSON_OPTIONS)
-    is_object = F.coalesce((F.size(values) == 1) & F.ltrim(values[0]).startswith("{"), F.lit(False))
+    # A body is one JSON value exactly when the list of it and its own digest has these two elements:
+    # no body can close the list early and hold its digest, too.
+    digest = F.sha2(body, 256)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')), "array<string>", _JSON_OPTIONS)
+    is_object = F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == digest) & body.rlike(r"^\s*\{"), F.lit(False))
     has_field = F.coalesce(*[
         F.when(kind == k, read_json(body, f"struct<{outer}:struct<{inner}:string>>")[outer][inner].isNotNull())
         for k, (outer, inner) in REQUIRED_FIELDS.items()])

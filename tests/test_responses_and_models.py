@@ -17,6 +17,17 @@ def test_reasons_of_json_bodies(spark):
         GOOD % "text" + " junk": "bad_json",
         GOOD % "text" + GOOD % "text": "bad_json",
         GOOD % "text" + "," + GOOD % "text": "bad_json",
+        GOOD % "text" + "]": "bad_json",
+        GOOD % "text" + "] junk": "bad_json",
+        GOOD % "text" + "],[1": "bad_json",
+        GOOD % "text" + ',"x"': "bad_json",
+        GOOD % "text" + ',"x"]': "bad_json",
+        GOOD.replace('"', "'") % "text": "bad_json",
+        '{"query":{"pages":NaN}}': "bad_json",
+        '{"query":{"pages":{"1":{"n":NaN}}}}': "bad_json",
+        '{"query":{"pages":{"1":{"n":Infinity}}}}': "bad_json",
+        '"{"': "bad_json",
+        GOOD % "text,]}[{'NaN'": None,
         "[1]": "bad_json",
         "": "bad_json",
         (GOOD % "text")[:-3]: "bad_json",

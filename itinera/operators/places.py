@@ -6,11 +6,13 @@ repeats an earlier row adds nothing. (0, 0) is a real place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera import config
-from itinera.operators.documents import museum_artifact_id
+from itinera.functions.text import strip_ws
+from itinera.operators.documents import museum_artifact_id, wiki_artifact_id
+from itinera.operators.gazetteer import latest_gazetteer
 from itinera.operators.legs import STOP_ORDER, filter_year_range
 from itinera.operators.ordering import HotKeys, with_group_row_number, with_previous
 from itinera.session import bounded_broadcast
@@ -46,6 +48,44 @@ def artifact_returns(stays: DataFrame) -> DataFrame:
                         F.col("from_year").alias("returned_year"))
 
 
+def place_holdings(stays: DataFrame) -> DataFrame:
+    """``lat, lon, year, n_artifacts``: how many artifacts each place held when a year was over.
+
+    There is a row for every year in which a stay there begins or ends; the
+    number holds until the place's next row. An artifact's stays follow each
+    other, so the sum of arrivals and departures counts it once at most. They
+    are summed per place and year first, so a place has a row per year at most.
+    """
+    changes = F.array(F.struct(F.col("from_year").alias("year"), F.lit(1).alias("change")),
+                      F.struct(F.col("to_year").alias("year"), F.lit(-1).alias("change")))
+    yearly = (stays.select("lat", "lon", F.inline(changes)).filter(F.col("year").isNotNull())
+              .groupBy("lat", "lon", "year").agg(F.sum("change").alias("change")))
+    so_far = Window.partitionBy("lat", "lon").orderBy("year")
+    return yearly.select("lat", "lon", "year", F.sum("change").over(so_far).alias("n_artifacts"))
+
+
+def displaced_finds(wiki_raw: DataFrame, gazetteer: DataFrame, radius_km: float = 6371.0) -> DataFrame:
+    """Artifacts kept at another point than the one they were discovered at.
+
+    ``artifact_id``, the claims ``discovery`` and ``location`` as stored, the
+    newest coordinates of both places and the great-circle ``distance_km``
+    between them. Claims without coordinates give no row; namesakes with other
+    claims have rows of their own.
+    """
+    claims = wiki_raw.select(wiki_artifact_id(F.col("title")).alias("artifact_id"), "discovery", "location").distinct()
+    known = latest_gazetteer(gazetteer.select("place", "lat", "lon", "version")).filter("lat IS NOT NULL AND lon IS NOT NULL")
+    found, kept = (bounded_broadcast(known.select(F.col("place").alias(f"_{name}"), F.col("lat").alias(f"{name}_lat"),
+                                                  F.col("lon").alias(f"{name}_lon"))) for name in ("found", "kept"))
+    placed = (claims.join(found, strip_ws(F.col("discovery")) == F.col("_found"))
+              .join(kept, strip_ws(F.col("location")) == F.col("_kept"))
+              .filter("found_lat <> kept_lat OR found_lon <> kept_lon"))
+    half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
+    chord = half("found_lat", "kept_lat") + half("found_lon", "kept_lon") * F.cos(F.radians("found_lat")) * F.cos(F.radians("kept_lat"))
+    distance = 2 * radius_km * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return placed.select("artifact_id", "discovery", "location", "found_lat", "found_lon", "kept_lat", "kept_lon",
+                         distance.alias("distance_km"))
+
+
 def place_visits(legs: DataFrame, gazetteer: DataFrame, lo: int = config.YEAR_LO,
                  hi: int = config.YEAR_HI) -> DataFrame:
     """``place, n_arrived, n_left``: artifacts that came to and left each gazetteer place.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from itinera import config
 from itinera.functions.links import strip_prefix
 from itinera.functions.text import strip_ws
-from itinera.functions.years import attach_years
+from itinera.functions.years import attach_years, calendar_year, period_bounds
 from itinera.operators.documents import (
     artifact_documents, mentioning_sentences, museum_artifact_id, split_sentences, wiki_artifact_id,
 )
@@ -302,6 +302,24 @@ def fact_coverage(f: SourceFacts, gazetteer: DataFrame, as_of_year: int = config
         F.count_if(F.col("n_mapped") > 0).alias("n_artifacts"))
 
 
+def implausible_facts(facts: DataFrame, as_of_year: int = config.AS_OF.year) -> DataFrame:
+    """``artifact_id, seq, kind, date_text, place_text, reason`` of facts whose date can't be true.
+
+    ``future`` when a fact's earliest year is after ``as_of_year``; else
+    ``before_creation`` when its latest year is before the earliest year of all
+    the artifact's dated creation facts. ``facts`` are exploded prepared
+    records; they are read twice, so pass a stored table.
+    """
+    bounds, calendar = period_bounds(F.col("date_text"), as_of_year), calendar_year(F.col("date_text"))
+    dated = (facts.select("artifact_id", "seq", "kind", "date_text", "place_text", bounds.alias("b"), calendar.alias("c"))
+             .withColumns({"lo": F.coalesce("b.year_lo", "c"), "hi": F.coalesce("b.year_hi", "c")}).filter("lo IS NOT NULL"))
+    created = dated.filter("kind = 'creation'").groupBy("artifact_id").agg(F.min("lo").alias("created"))
+    reason = F.when(F.col("lo") > as_of_year, "future").when(
+        (F.col("kind") != "creation") & (F.col("hi") < F.col("created")), "before_creation")
+    return (dated.join(created, "artifact_id", "left").withColumn("reason", reason).filter("reason IS NOT NULL")
+            .select("artifact_id", "seq", "kind", "date_text", "place_text", "reason"))
+
+
 def same_artifacts(docs: DataFrame) -> DataFrame:
     """``artifact_id, journey_id``: articles and the museum object they describe.
 

@@ -113,6 +113,16 @@ def artifact_returns(spark: SparkSession, folder: str) -> DataFrame:
     return PL.artifact_returns(checkpoint(artifact_stays(spark, folder)))
 
 
+def place_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many artifacts every place held over time, by the years in which that changed."""
+    return PL.place_holdings(artifact_stays(spark, folder))
+
+
+def displaced_finds(spark: SparkSession, folder: str) -> DataFrame:
+    """Artifacts kept away from where they were discovered, with the distance, for restitution research."""
+    return PL.displaced_finds(read_table(spark, folder, "wiki_raw"), read_table(spark, folder, "gazetteer"))
+
+
 def place_visits(spark: SparkSession, folder: str, lo: int = config.YEAR_LO, hi: int = config.YEAR_HI) -> DataFrame:
     """How many artifacts arrived at and left every gazetteer place within ``[lo, hi]``."""
     return PL.place_visits(movement_legs(spark, folder), read_table(spark, folder, "gazetteer"), lo, hi)

@@ -62,6 +62,11 @@ def fact_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return TR.fact_coverage(_facts(spark, folder), read_table(spark, folder, "gazetteer"))
 
 
+def implausible_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted facts dated in the future or before their artifact was made, for review."""
+    return TR.implausible_facts(checkpoint(explode_transitions(spark, folder)))
+
+
 def joint_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Movements traced over both sources, the museum object and the article of an
     artifact joined into one journey."""

@@ -27,7 +27,7 @@ def stream_geocode_upsert(spark: SparkSession, folder: str, out: str | None = No
     """Keep the gazetteer current as geocoder lookups stream in; returns the current places."""
     out = out or new_output_dir(spark, "stream-gazetteer")
     return J.stream_geocode_upsert(J.read_stream(spark, folder, "geocode_log.parquet"),
-                                   read_table(spark, folder, "gazetteer"), f"{out}/gazetteer", f"{out}/checkpoint")
+                                   read_table(spark, folder, "gazetteer"), f"{out}/gazetteer", f"{out}/newest", f"{out}/checkpoint")
 
 
 def incremental_legs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

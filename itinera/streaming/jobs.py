@@ -87,27 +87,35 @@ GAZETTEER_TABLE = ("place string, label string, lat double, lon double, version
                    f"answered_at timestamp, answer_id bigint, {_BATCH} bigint")
 
 
-def stream_geocode_upsert(stream: DataFrame, gazetteer: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_geocode_upsert(stream: DataFrame, gazetteer: DataFrame, table: str, newest: str,
+                          checkpoint: str) -> DataFrame:
     """Keep a gazetteer table current as geocoder lookups stream in.
 
     ``table`` starts with the versions of ``gazetteer``. Each batch adds a new
     version for every address with a newer answer than the table has, by
     ``(looked_up_at, lookup_id)``, so late lookups are weighed by their own
     time and replayed lines count once. Returns the newest version per place.
+
+    ``newest`` keeps one row per place as it was after each batch. A batch
+    reads that of the batch before it instead of all versions so far.
     """
     spark = stream.sparkSession
     never = gazetteer.select(*G.GAZETTEER_COLUMNS, F.lit(None).cast("timestamp").alias("answered_at"),
                              F.lit(None).cast("bigint").alias("answer_id"))
     never.write.mode("ignore").parquet(_batch_dir(table, -1))
+    G.latest_gazetteer(spark.read.parquet(_batch_dir(table, -1))).write.mode("ignore").parquet(_batch_dir(newest, -1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = spark.read.schema(GAZETTEER_TABLE).parquet(table).filter(F.col(_BATCH) < batch_id).drop(_BATCH)
+        before = spark.read.parquet(_batch_dir(newest, batch_id - 1))
         G.newer_answers(before, G.geocoder_answers(batch)).write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+        added = spark.read.parquet(_batch_dir(table, batch_id))
+        G.latest_gazetteer(before.unionByName(added)).write.mode("overwrite").parquet(_batch_dir(newest, batch_id))
 
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
-    return G.latest_gazetteer(spark.read.schema(GAZETTEER_TABLE).parquet(table)).select("place", "label", "lat", "lon")
+    last = spark.read.schema(GAZETTEER_TABLE).parquet(newest)
+    return last.filter(F.col(_BATCH) == last.agg(F.max(_BATCH)).first()[0]).select("place", "label", "lat", "lon")
 
 
 # ---------------------------------------------------------------- legs

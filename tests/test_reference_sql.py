@@ -30,6 +30,8 @@ JOBS = {
     "artifact_journeys": map_jobs.artifact_journeys,
     "artifact_stays": map_jobs.artifact_stays,
     "artifact_returns": map_jobs.artifact_returns,
+    "place_holdings": map_jobs.place_holdings,
+    "displaced_finds": map_jobs.displaced_finds,
     "place_visits": map_jobs.place_visits,
     "collection_provenance": map_jobs.collection_provenance,
     "latest_gazetteer": legacy_jobs.latest_gazetteer,

@@ -67,13 +67,16 @@ def test_stream_geocode_upsert_matches_batch_upsert(spark, data_root):
     for k in (2, 1, 0):
         log.filter(F.abs(F.hash("lookup_id")) % 3 == k).coalesce(1).write.mode("append").parquet(f"{out}/src")
     got = J.stream_geocode_upsert(J.read_stream(spark, f"{out}/src", "*.parquet", max_files=1), gaz,
-                                  f"{out}/g", f"{out}/c")
+                                  f"{out}/g", f"{out}/n", f"{out}/c")
     want = bag(latest_gazetteer(upsert_gazetteer(gaz, log)).select("place", "label", "lat", "lon").collect())
     assert bag(got.collect()) == want
     table = spark.read.parquet(f"{out}/g")
     assert bag(latest_gazetteer(table).select("place", "label", "lat", "lon").collect()) == want
+    newest = spark.read.parquet(f"{out}/n")
+    sizes = {r[0]: r[1] for r in newest.groupBy("batch_id").agg(F.count("*")).collect()}
+    assert sizes[max(sizes)] == len(want) and len(sizes) >= 4  # one row per place, whatever came before
     # A restart adds nothing.
-    J.stream_geocode_upsert(J.read_stream(spark, f"{out}/src", "*.parquet"), gaz, f"{out}/g", f"{out}/c")
+    J.stream_geocode_upsert(J.read_stream(spark, f"{out}/src", "*.parquet"), gaz, f"{out}/g", f"{out}/n", f"{out}/c")
     assert spark.read.parquet(f"{out}/g").count() == table.count()
 
 

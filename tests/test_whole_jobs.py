@@ -10,7 +10,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from itinera import config
+from itinera.functions.years import year_table
 from itinera.operators import snapshots as S
+from itinera.operators.transitions import implausible_facts
 from itinera.plans import collection_jobs, legacy_jobs, map_jobs, prepare_jobs, text_jobs
 from tests.helpers import bag
 
@@ -167,3 +169,30 @@ def test_tagging_without_broadcast_shuffles_no_sentences(spark, folder, monkeypa
     joined = plan[plan.index("SortMergeJoin"):]
     # A sentence may be read below the join, but is no column of its input.
     assert not re.search(r"[\[ ]sentence#\d+[,\]]", joined[:joined.index("Generate")])
+
+
+def test_implausible_facts_lie_outside_their_artifacts_time(spark, folder):
+    """Against a plain walk over each artifact's facts and the years of their texts."""
+    facts = prepare_jobs.explode_transitions(spark, folder).collect()
+    texts = spark.createDataFrame([(t,) for t in {r.date_text for r in facts}], "date_text string")
+    years = {r.date_text: (r.year_calendar, r.year_calendar) if r.year_lo is None else (r.year_lo, r.year_hi)
+             for r in year_table(texts).collect()}
+    created = defaultdict(list)
+    for r in facts:
+        if r.kind == "creation" and years[r.date_text][0] is not None:
+            created[r.artifact_id].append(years[r.date_text][0])
+    want = []
+    for r in facts:
+        lo, hi = years[r.date_text]
+        early = lo is not None and r.kind != "creation" and created[r.artifact_id] and hi < min(created[r.artifact_id])
+        if lo is not None and (lo > 2019 or early):
+            want.append((r.artifact_id, r.seq, r.kind, r.date_text, r.place_text, "future" if lo > 2019 else "before_creation"))
+    assert want and bag(prepare_jobs.implausible_facts(spark, folder).collect()) == bag(want)
+
+
+def test_facts_before_creation_and_after_today(spark):
+    rows = [("a", 0, "creation", "6th century"), ("a", 1, "narrative", "540"), ("a", 2, "narrative", "400 AD"),
+            ("a", 3, "current", "3100"), ("b", 0, "narrative", "400 AD"), ("a", 4, "narrative", "no date"), ("a", 5, "narrative", None)]
+    facts = spark.createDataFrame([(*r, None) for r in rows], "artifact_id string, seq int, kind string, date_text string, place_text string")
+    got = {(r.artifact_id, r.seq): r.reason for r in implausible_facts(facts).collect()}
+    assert got == {("a", 2): "before_creation", ("a", 3): "future"}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions.text import strip_ws
+from itinera.session import bounded_broadcast
 
 GAZETTEER_COLUMNS = ["place", "label", "lat", "lon", "version"]
 
@@ -70,6 +71,32 @@ def new_versions(gazetteer: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def moved_places(gazetteer: DataFrame, grown: DataFrame) -> DataFrame:
+    """Where places moved: ``lat`` and ``lon`` of an earlier version, ``new_lat`` and ``new_lon``.
+
+    ``grown`` is ``gazetteer`` with new versions. Coordinates that several
+    places were ever recorded at are left out, since they don't tell which
+    place is meant, and so are places whose newest version has no coordinates.
+    """
+    alone = (gazetteer.filter("place is not null and lat is not null and lon is not null")
+             .groupBy("lat", "lon").agg(F.min("place").alias("place"), F.max("place").alias("_last"))
+             .filter(F.col("place") == F.col("_last")).drop("_last"))
+    newest = latest_gazetteer(grown.select("place", "lat", "lon", "version")).select(
+        "place", F.col("lat").alias("new_lat"), F.col("lon").alias("new_lon"))
+    return (alone.join(newest, "place").filter("new_lat is not null and new_lon is not null")
+            .filter("lat <> new_lat or lon <> new_lon").drop("place"))
+
+
+def correct_waypoints(waypoints: DataFrame, moved: DataFrame) -> DataFrame:
+    """``waypoints`` with those at a moved place's earlier coordinates set to its newest ones.
+
+    Only places that moved are joined, so most rows pass through unchanged.
+    """
+    joined = waypoints.join(bounded_broadcast(moved), ["lat", "lon"], "left")
+    return joined.withColumns({"lat": F.coalesce("new_lat", "lat"),
+                               "lon": F.coalesce("new_lon", "lon")}).select(*waypoints.columns)
+
+
 def newer_answers(table: DataFrame, answers: DataFrame) -> DataFrame:
     """New versions for a gazetteer table that remembers when its answers were given.
 

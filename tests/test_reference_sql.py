@@ -36,6 +36,7 @@ JOBS = {
     "collection_provenance": map_jobs.collection_provenance,
     "latest_gazetteer": legacy_jobs.latest_gazetteer,
     "upsert_gazetteer": legacy_jobs.upsert_gazetteer,
+    "correct_waypoints": legacy_jobs.correct_waypoints,
     "profile_column": text_jobs.profile_column,
     "creation_from_claims": text_jobs.creation_from_claims,
     "current_from_claims": text_jobs.current_from_claims,

@@ -72,6 +72,32 @@ def test_backfill_completes_the_waypoints_once(spark, folder):
     assert bag(spark.read.parquet(f"{out}/waypoints").drop("log").collect()) == bag(added)
 
 
+def test_corrected_places_take_their_waypoints_along(spark):
+    """Places, answers and stops are made up for the test."""
+    root = tempfile.mkdtemp(prefix="correct-test-")
+    tables = {
+        "gazetteer": ([("Varn", None, 1.0, 1.0, 1), ("Varn", None, 1.0, 2.0, 2), ("Oss", None, 0.0, 0.0, 1),
+                       ("Twin", None, 5.0, 5.0, 1), ("Other Twin", None, 5.0, 5.0, 1), ("Gone", None, 7.0, 7.0, 1),
+                       ("Gone", None, None, None, 2)], "place string, label string, lat double, lon double, version long"),
+        "geocode_log": ([(1, " Varn ", 1.0, 3.0, "OK"), (2, "Oss", 0.0, 4.0, "OK"), (3, "Twin", 6.0, 6.0, "OK"),
+                         (4, "Varn", None, None, "ZERO_RESULTS")],
+                        "lookup_id long, address string, lat double, lon double, status string"),
+        "waypoints": ([("a", "A", i, 1900.0, lat, lon, None) for i, (lat, lon) in enumerate(
+            [(1.0, 1.0), (1.0, 2.0), (1.0, 2.0), (0.0, 0.0), (5.0, 5.0), (7.0, 7.0), (9.0, 9.0), (None, 1.0)])],
+            "artifact_id string, artifact_name string, seq int, year double, lat double, lon double, image_link string"),
+    }
+    for name, (rows, schema) in tables.items():
+        df = spark.createDataFrame(rows, schema)
+        if name == "geocode_log":
+            df = df.selectExpr("*", "timestamp_seconds(lookup_id) as looked_up_at")
+            df.write.parquet(f"{root}/again/{name}.parquet")
+        df.write.parquet(f"{root}/{name}.parquet")
+    moved = legacy_jobs.correct_waypoints(spark, root, f"{root}/again").orderBy("seq").collect()
+    assert [(r.lat, r.lon) for r in moved] == [
+        (1.0, 3.0), (1.0, 3.0), (1.0, 3.0), (0.0, 4.0), (5.0, 5.0), (7.0, 7.0), (9.0, 9.0), (None, 1.0)]
+    assert legacy_jobs.correct_waypoints(spark, f"{root}/again").orderBy("seq").collect() == moved
+
+
 def test_fetch_queue_lists_what_is_missing(spark, folder):
     snaps = spark.read.parquet(f"{folder}/snapshots.parquet")
     usable, latest = S.usable_snapshots(snaps), S.latest_snapshots(snaps).checkpoint()

@@ -12,17 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.batches import column, without
-from itinera.llm.license_rules import PHRASES, signature_rules
+from itinera.llm.license_rules import PHRASES, Rule, signature_rules
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _INTERVALS = "array<struct<first:int,after:int,priority:int,label:string,score:double>>"
+_RULES = "array<struct<priority:int,label:string,pattern:string,score:double>>"
 
 
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _matching(words: Column, rules: list[Rule]) -> Column:
+    """The rules that occur in ``words``. Their patterns are literals, so each is compiled once."""
+    return F.array_compact(F.array(*[F.when(words.rlike(r.pattern), F.struct(
+        F.lit(r.priority).alias("priority"), F.lit(r.label).alias("label"),
+        F.lit(r.pattern).alias("pattern"), F.lit(r.score).alias("score"))) for r in rules]))
+
+
 def _intervals(words: Column, pattern: Column, priority: Column, label: Column, score: Column) -> Column:
     """Word intervals that ``pattern`` matches in ``words`` (spaced on both ends)."""
     found = F.regexp_extract_all(words, pattern, F.lit(0))
@@ -68,31 +76,24 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = without(docs, ["n_words", "phrases", "licenses", "_words"])
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.coalesce(column(text), F.lit("")), _BETWEEN_WORDS, " ")), F.lit(" "))
     rules = signature_rules()
-    keywords = "|".join(sorted({keyword for keyword, _ in rules}))
-    phrase = F.array(*[F.struct(F.lit(i).alias("priority"), F.lit(label).alias("label"),
-                                F.lit(f"(?<= ){words}(?= )").alias("pattern"), F.lit(0.7).alias("score"))
-                       for i, (words, label) in enumerate(PHRASES.items())])
-    rule = F.concat(*[
-        F.when(F.contains("_words", F.lit(keyword)), F.array(*[
-            F.struct(F.lit(r.priority).alias("priority"), F.lit(r.label).alias("label"),
-                     F.lit(r.pattern).alias("pattern"), F.lit(r.score).alias("score")) for r in family]))
-        .otherwise(F.array().cast("array<struct<priority:int,label:string,pattern:string,score:double>>"))
-        for keyword, family in rules])
+    words = F.col("_words")
+    phrases = _matching(words, [Rule(i, label, f"(?<= ){phrase}(?= )", 0.7) for i, (phrase, label) in enumerate(PHRASES.items())])
+    notices = F.concat(*[F.when(F.contains(words, F.lit(f" {keyword}")), _matching(words, family)).otherwise(F.array().cast(_RULES))
+                         for keyword, family in rules.items()])
     none = F.array().cast(_INTERVALS)
 
-    def search(candidates: Column) -> Column:
-        matching = F.filter(candidates, lambda r: F.rlike(F.col("_words"), r["pattern"]))
+    def search(matching: Column) -> Column:
         return F.flatten(F.transform(matching, lambda r: _intervals(
-            F.col("_words"), r["pattern"], r["priority"], r["label"], r["score"])))
+            words, r["pattern"], r["priority"], r["label"], r["score"])))
 
     worded = (docs.select(*map(column, kept), spaced.alias("_spaced"))
               .withColumn("n_words", F.when(F.col("_spaced") == "  ", 0).otherwise(_spaces(F.col("_spaced")) - 1).cast("long"))
               # Only texts with a keyword are lower-cased and searched.
-              .withColumn("_words", F.when(F.col("_spaced").rlike(f"(?i){keywords}"), F.translate("_spaced", _UPPER, _LOWER))))
+              .withColumn("_words", F.when(F.col("_spaced").rlike(f"(?i) (?:{'|'.join(rules)})"), F.translate("_spaced", _UPPER, _LOWER))))
     searched = F.col("_words").isNotNull()
     return worded.select(*map(column, kept), "n_words",
-                         F.when(searched, search(phrase)).otherwise(none).alias("phrases"),
-                         F.when(searched, _unsuppressed(search(rule))).otherwise(none).alias("licenses"))
+                         F.when(searched, search(phrases)).otherwise(none).alias("phrases"),
+                         F.when(searched, _unsuppressed(search(notices))).otherwise(none).alias("licenses"))
 
 
 def license_report(docs: DataFrame) -> DataFrame:

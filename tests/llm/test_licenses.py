@@ -3,8 +3,10 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from itinera.llm import licenses as m
-from itinera.llm.license_rules import PHRASES, signature_rules
+from itinera.llm.license_rules import NOTICES, PHRASES, signature_rules
 
 
 def plain(text):
@@ -30,14 +32,39 @@ def test_places_equal_plain_search(spark):
 
 
 def test_longer_notices_suppress_contained_ones(spark):
-    assert sum(len(rules) for _, rules in signature_rules()) > 200
+    assert sum(map(len, signature_rules().values())) > 300
     cases = {
         "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
         "under CC BY-NC 4.0 and the MIT License": ["cc-by-nc-4.0", "mit"],
         "SPDX-License-Identifier: GPL-3.0 or later": ["gpl-3.0"],
         "the GNU Lesser General Public License v2.1": ["lgpl-2.1"],
         "submit licenses": [],
+        "The Apache helicopter landed.": [],
+        "under Apache 2.0, or http://www.apache.org/licenses/LICENSE-2.0": ["apache-2.0", "apache-2.0"],
+        "subject to the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice appears in all copies.": ["isc"],
+        "the GNU General Public License as published by the Free Software Foundation, either version 3": ["gpl-3.0"],
+        "https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by-sa-4.0"],
     }
     docs = spark.createDataFrame([(t, 1) for t in cases], "text string, licenses int")
     for r in m.scan_licenses(docs).collect():
         assert [x.label for x in r.licenses] == cases[r.text]
+
+
+def test_suppression_equals_plain_comparison(spark):
+    rng = random.Random(7)
+    rows = []
+    for number in range(200):
+        spans = [(a, a + rng.randrange(1, 6)) for a in (rng.randrange(12) for _ in range(rng.randrange(9)))]
+        rows.append((number, [(a, b, i, f"l{i}", 1.0) for i, (a, b) in enumerate(spans)]))
+    found = spark.createDataFrame(rows, f"id int, spans {m._INTERVALS}").select("spans", m._unsuppressed(F.col("spans")).alias("kept"))
+    for r in found.collect():
+        covers = lambda o, s: o.first <= s.first and s.after <= o.after and (
+            (o.first, o.after) != (s.first, s.after) or o.priority < s.priority)
+        assert sorted(r.kept) == sorted(s for s in r.spans if not any(covers(o, s) for o in r.spans))
+
+
+def test_every_rule_can_pass_the_keyword_filter():
+    for notice in NOTICES:
+        assert f" {notice.keyword}" in f" {notice.pattern}", notice

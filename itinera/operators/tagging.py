@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera import config
@@ -203,3 +203,28 @@ def prioritize_places(entities: DataFrame, priority: dict[str, int] = config.PLA
     """Place spans with their label's priority (1 is most trusted); other labels dropped."""
     prio = F.try_element_at(F.create_map(*[F.lit(x) for kv in priority.items() for x in kv]), F.col("label"))
     return entities.withColumn("priority", prio.cast("int")).filter(F.col("priority").isNotNull())
+
+
+def align_taggers(spans: DataFrame, taggers: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """What each tagger found at one place of a text, side by side.
+
+    ``spans`` has ``keys`` (which name a text), ``tagger``, text, label and
+    character offsets. Spans that overlap, directly or through others, share a
+    row; ``char_start`` and ``char_end`` enclose them all. Each tagger has a
+    column with its spans as ``text (label)`` in text order, null where it
+    found nothing. Spans found twice count once.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("char_start", "char_end")
+    reached = F.max("char_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("char_start") >= reached, F.lit(True)).cast("int")
+    regions = spans.withColumn("_starts", starts).withColumn(
+        "_region", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def found_by(tagger: str) -> Column:
+        own = F.collect_set(F.when(F.col("tagger") == tagger, F.struct("char_start", "char_end", "text", "label")))
+        shown = F.transform(F.array_sort(own), lambda s: F.concat(s["text"], F.lit(" ("), s["label"], F.lit(")")))
+        return F.when(F.size(own) > 0, F.array_join(shown, ", ")).alias(tagger)
+
+    return regions.groupBy(*keys, "_region").agg(
+        F.min("char_start").alias("char_start"), F.max("char_end").alias("char_end"),
+        *map(found_by, taggers)).drop("_region")

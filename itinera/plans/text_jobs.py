@@ -194,9 +194,9 @@ def compare_taggers(spark: SparkSession, folder: str) -> DataFrame:
 
     Taggers: ``gazetteer`` (date phrases, and places the gazetteer names) and
     ``rules`` (a model that takes capitalized words after a preposition for
-    places). The acquisition, creation and description fields are unpivoted,
-    tagged by each tagger, and pivoted on the tagger so each span shows the
-    label each tagger gave it (null where it found nothing).
+    places). The acquisition, creation and description fields are unpivoted and
+    tagged by each tagger. Spans that overlap share a row, so "Varn" and "Varn
+    Nova" at one place show as the difference that they are.
     """
     fields = _fields(spark, folder)
     long = fields.select("artifact_id", F.inline(F.array(
@@ -206,5 +206,4 @@ def compare_taggers(spark: SparkSession, folder: str) -> DataFrame:
     gaz = TG.explode_spans(TG.tag_sentences(long, _gaz(spark, folder), keys), keys)
     rules = M.tag_with_model(long, M.rule_model, keys)
     both = gaz.withColumn("tagger", F.lit("gazetteer")).unionByName(rules.withColumn("tagger", F.lit("rules")))
-    return (both.groupBy("artifact_id", "field", "char_start", "char_end", "text")
-            .pivot("tagger", ["gazetteer", "rules"]).agg(F.max("label")))
+    return TG.align_taggers(both, ["gazetteer", "rules"], keys)

@@ -10,10 +10,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from itinera import config
+from itinera.functions.tokens import DATE_RE
 from itinera.functions.years import year_table
 from itinera.operators import snapshots as S
-from itinera.operators.transitions import implausible_facts
+from itinera.operators.tagging import align_taggers
+from itinera.operators.transitions import implausible_facts, museum_fields
 from itinera.plans import collection_jobs, legacy_jobs, map_jobs, prepare_jobs, text_jobs
+from itinera.sources.files import write_by_source
 from tests.helpers import bag
 
 
@@ -180,6 +183,49 @@ def test_spans_by_label(spark, folder):
         (s.label, config.PLACE_PRIORITY[s.label]) for s in spans if s.label in config.PLACE_PRIORITY)
     seen = text_jobs.compare_taggers(spark, folder).collect()
     assert any(r.rules and not r.gazetteer for r in seen) or any(r.gazetteer and not r.rules for r in seen)
+    texts = defaultdict(list)
+    for r in seen:
+        assert r.rules or r.gazetteer
+        texts[r.artifact_id, r.field].append((r.char_start, r.char_end))
+    for rows in texts.values():
+        rows.sort()
+        assert all(a[1] <= b[0] for a, b in zip(rows, rows[1:]))
+
+
+def test_taggers_meet_where_their_spans_overlap(spark):
+    """Spans are made up for the test."""
+    spans = [(1, "a", "Varn", "GPE", 3, 7), (1, "b", "Varn Nova", "LOC", 3, 12), (1, "a", "Nova", "GPE", 8, 12),
+             (1, "a", "Nova", "GPE", 8, 12), (1, "b", "1900", "DATE", 12, 16), (2, "b", "Oss", "GPE", 0, 3)]
+    got = align_taggers(spark.createDataFrame(spans, "id int, tagger string, text string, label string, char_start int, char_end int"),
+                        ["a", "b"], ["id"])
+    assert bag(got.collect()) == bag([(1, 3, 12, "Varn (GPE), Nova (GPE)", "Varn Nova (LOC)"),
+                                      (1, 12, 16, None, "1900 (DATE)"), (2, 0, 3, None, "Oss (GPE)")])
+
+
+def test_acquisitions_take_the_first_date_and_the_museum_place(spark, folder):
+    museum = [r for r in legacy_jobs.latest_gazetteer(spark, folder).collect() if r.place == config.INSTITUTION]
+    lat, lon = (museum[0].lat, museum[0].lon) if museum else (None, None)
+    fields = museum_fields(spark.read.parquet(f"{folder}/museum_raw.parquet")).collect()
+    want = [(r.artifact_id, date[0], config.INSTITUTION, lat, lon, "acquisition")
+            for r in fields if (date := DATE_RE.search(r.acquired_by or ""))]
+    assert want and bag(text_jobs.acquisition_transitions(spark, folder).collect()) == bag(want)
+
+
+def test_a_sentence_tells_each_date_and_place_once(spark, folder):
+    first = {}
+    for r in text_jobs.best_pair(spark, folder).collect():
+        pair = r.artifact_id, r.sent_no, r.date_text, r.place_text
+        first[pair] = min(first.get(pair, r.keyword_no), r.keyword_no)
+    got = text_jobs.narrative_transitions(spark, folder).collect()
+    assert bag(got) == bag((a, n, k, "narrative", d, p) for (a, n, d, p), k in first.items())
+
+
+def test_writing_one_source_again_leaves_the_other(spark):
+    out = tempfile.mkdtemp(prefix="sources-test-")
+    table = lambda *rows: spark.createDataFrame(rows, "id int, source string")
+    write_by_source(table((1, "wiki"), (2, "museum")), out)
+    write_by_source(table((3, "wiki")), out)
+    assert bag(spark.read.parquet(out).select("id", "source").collect()) == bag([(3, "wiki"), (2, "museum")])
 
 
 def test_tagging_without_broadcast_shuffles_no_sentences(spark, folder, monkeypatch):

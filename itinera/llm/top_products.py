@@ -1,9 +1,11 @@
 """Exact top-k inner products with bounds that skip most exact sums.
 
-Vectors are handled by descending length. A rotation from the singular value
-decomposition moves most of every product into the first coordinates; the rest
-is bounded by the product of the remaining lengths (Cauchy-Schwarz). Only
-pairs whose bound reaches the query's k-th best score so far are summed exactly.
+The longest vectors come first and give each query a score that its k best must
+reach. Blocks hold vectors of similar length, and a query skips those too short
+to reach it. In the others, a rotation from the singular value decomposition
+moves most of every product into the first coordinates; the rest is bounded by
+the product of the remaining lengths (Cauchy-Schwarz). Only pairs whose bound
+reaches the query's score are summed exactly.
 """
 
 from __future__ import annotations
@@ -68,6 +70,11 @@ def _blocks(vectors: DataFrame, size: int, width: int) -> DataFrame:
     return vectors.select("id", "vector").mapInArrow(run, "ids binary, rows binary")
 
 
+def _needed_lengths(least: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How long a vector must be to score ``least`` with queries of ``lengths``."""
+    return np.where(least > 0, least / np.maximum(lengths, 1e-300), 0.0)
+
+
 def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10, vec_id: str = "vec_id",
                        vector: str = "embedding", scale: int = 1024) -> DataFrame:
     """The ``k`` highest integer inner products of each query with all other vectors.
@@ -99,28 +106,48 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10, vec_id:
     # Queries too large to broadcast are copied to each of many shares of the candidates.
     small = n_queries * width * 8 <= BROADCAST_BYTES
     shares = 1 if small else int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = _blocks(usable.filter("is_query"), QUERY_BLOCK, width).select(
-        F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"),
-        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    def add_least(batches):
+        """A lower bound of each query's k-th best score, from the longest vectors."""
+        longest = first.T.astype(float)
+        for batch in batches:
+            for ids, rows in zip(*(c.to_pylist() for c in batch.columns)):
+                asking = np.frombuffer(rows, "<i8").reshape(-1, width).astype(float)
+                scores = asking @ longest
+                scores[np.frombuffer(ids, "<i8")[:, None] == first_ids] = -np.inf
+                least = np.full(len(asking), -np.inf)
+                if len(first_ids) >= k:
+                    # No product exceeds that of the lengths, nor does rounding exceed this share of it.
+                    rounding = 1e-9 * np.linalg.norm(asking, axis=1) * np.linalg.norm(longest[:, 0])
+                    least = np.partition(scores, len(first_ids) - k, axis=1)[:, len(first_ids) - k] - 0.5 - rounding
+                yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in (ids, rows, least.astype("<f8").tobytes())],
+                                                 ["query_ids", "query_rows", "least"])
+
+    asked = (_blocks(usable.filter("is_query"), QUERY_BLOCK, width)
+             .mapInArrow(add_least, "query_ids binary, query_rows binary, least binary")
+             .select("*", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")))
     share = F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int")
     pairs = (_blocks(usable, BLOCK, width).withColumn("share", share)
              .join(F.broadcast(asked) if small else asked, "share").drop("share"))
 
     def run(batches):
         for batch in batches:
-            for ids, rows, query_ids, query_rows in zip(*(c.to_pylist() for c in batch.columns)):
-                ids, query_ids = np.frombuffer(ids, "<i8"), np.frombuffer(query_ids, "<i8")
+            for ids, rows, query_ids, query_rows, least in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, query_ids, least = np.frombuffer(ids, "<i8"), np.frombuffer(query_ids, "<i8"), np.frombuffer(least, "<f8")
                 rows = np.frombuffer(rows, "<i8").reshape(-1, width)
                 asking = np.frombuffer(query_rows, "<i8").reshape(-1, width)
+                lengths = np.linalg.norm(rows, axis=1)
+                needed = _needed_lengths(least, np.linalg.norm(asking, axis=1))
+                reaching, long = needed <= lengths.max(), lengths >= needed.min()
+                if not reaching.any():
+                    continue
+                ids, rows = ids[long], rows[long]
+                query_ids, asking, least = query_ids[reaching], asking[reaching], least[reaching]
                 turned, other = rows @ turn, asking @ turn
                 bound = other[:, :head] @ turned[:, :head].T
                 bound += np.outer(np.linalg.norm(other[:, head:], axis=1), np.linalg.norm(turned[:, head:], axis=1))
-                seeds = asking.astype(float) @ first.T.astype(float)
                 out = []
                 for q, own in enumerate(query_ids):
-                    known = seeds[q][first_ids != own]
-                    least = np.partition(known, len(known) - k)[len(known) - k] if len(known) >= k else -np.inf
-                    near = np.flatnonzero((bound[q] >= least - 0.5) & (ids != own))
+                    near = np.flatnonzero((bound[q] >= least[q]) & (ids != own))
                     scores = rows[near] @ asking[q]
                     at = _best(ids[near], scores, k)
                     out.append((np.full(len(at), own), ids[near][at], scores[at]))

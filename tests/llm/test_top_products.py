@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +34,19 @@ def test_few_and_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert list(map(tuple, m.nearest_report(table).collect())) == [(0, 1, 1, 2 * 1024 * 1024)]
     assert m.nearest_report(table.limit(0)).count() == 0
+
+
+def test_short_blocks_are_skipped():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(2000, 8)) * np.geomspace(1000, 1, 2000)[:, None]
+    vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
+    scores = vectors[::100] @ vectors.T
+    least = np.sort(scores[:, :100], axis=1)[:, -10]
+    needed = m._needed_lengths(least, np.linalg.norm(vectors[::100], axis=1))
+    skipped = 0
+    for block in range(0, 2000, 100):
+        short = needed > np.linalg.norm(vectors[block])
+        assert (scores[short, block:block + 100] < least[short, None]).all()
+        skipped += short.all()
+    assert skipped >= 10
+    assert m._needed_lengths(np.array([-np.inf, 0.0, 6.0]), np.array([0.0, 0.0, 2.0])).tolist() == [0, 0, 3]

@@ -14,6 +14,7 @@ picked out of a folder that holds several.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,21 @@ WAYPOINTS = ("artifact_id string, artifact_name string, seq int, year int, lat d
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` matching ``pattern``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A file stream of the Parquet tables in ``folder`` matching ``pattern``.
+
+    A table is one file, or a folder of part files as Spark writes it.
+    """
+    try:
+        schema, path = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema, folder
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file of that name
+            raise
+        path = f"{folder.rstrip('/')}/{pattern}"
+        reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query) -> None:

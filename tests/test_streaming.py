@@ -6,7 +6,8 @@ import os
 import tempfile
 
 from itinera.operators import legs as L
-from itinera.sources.tables import waypoints
+from itinera.plans import stream_jobs
+from itinera.sources.tables import read_table, waypoints
 from itinera.streaming import jobs as J
 from tests.helpers import bag
 
@@ -109,3 +110,17 @@ def test_ingest_resumes_without_loss_or_repeats(spark, data_root):
     parts[1].coalesce(1).write.mode("append").parquet(f"{out}/src")
     got = J.ingest_incremental(J.read_stream(spark, f"{out}/src", "*.parquet", max_files=1), f"{out}/t", f"{out}/c")
     assert bag(got.collect()) == bag(snaps.collect())
+
+
+def _in_part_files(spark, folder, *names):
+    """The named tables written as Spark does: each a folder of part files."""
+    out = tempfile.mkdtemp(prefix="part-files-")
+    for name in names:
+        read_table(spark, folder, name).repartition(3).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+def test_incremental_legs_of_a_table_in_part_files(spark, small):
+    folder = _in_part_files(spark, small, "waypoints", "snapshots")
+    want = L.movement_legs(waypoints(spark, small))
+    assert bag(stream_jobs.incremental_legs(spark, folder).collect()) == bag(want.collect())

@@ -124,3 +124,9 @@ def test_incremental_legs_of_a_table_in_part_files(spark, small):
     folder = _in_part_files(spark, small, "waypoints", "snapshots")
     want = L.movement_legs(waypoints(spark, small))
     assert bag(stream_jobs.incremental_legs(spark, folder).collect()) == bag(want.collect())
+
+
+def test_ingest_of_a_table_in_part_files(spark, small):
+    folder = _in_part_files(spark, small, "snapshots", "waypoints")
+    want = read_table(spark, small, "snapshots")
+    assert bag(stream_jobs.ingest_incremental(spark, folder).collect()) == bag(want.collect())

@@ -130,3 +130,9 @@ def test_ingest_of_a_table_in_part_files(spark, small):
     folder = _in_part_files(spark, small, "snapshots", "waypoints")
     want = read_table(spark, small, "snapshots")
     assert bag(stream_jobs.ingest_incremental(spark, folder).collect()) == bag(want.collect())
+
+
+def test_stream_geocode_upsert_of_a_table_in_part_files(spark, small):
+    folder = _in_part_files(spark, small, "gazetteer", "geocode_log")
+    want = stream_jobs.stream_geocode_upsert(spark, small)
+    assert bag(stream_jobs.stream_geocode_upsert(spark, folder).collect()) == bag(want.collect())

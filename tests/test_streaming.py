@@ -136,3 +136,9 @@ def test_stream_geocode_upsert_of_a_table_in_part_files(spark, small):
     folder = _in_part_files(spark, small, "gazetteer", "geocode_log")
     want = stream_jobs.stream_geocode_upsert(spark, small)
     assert bag(stream_jobs.stream_geocode_upsert(spark, folder).collect()) == bag(want.collect())
+
+
+def test_stream_quarantine_of_a_table_in_part_files(spark, small):
+    folder = _in_part_files(spark, small, "snapshots", "waypoints")
+    want = stream_jobs.stream_quarantine_snapshots(spark, small)
+    assert bag(stream_jobs.stream_quarantine_snapshots(spark, folder).collect()) == bag(want.collect())

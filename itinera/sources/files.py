@@ -22,12 +22,29 @@ _CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
 _CSV_WRITE = {"header": "true", "escape": '"', "quote": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# A line that is a whole record: fields without quotes, or quoted with inner
+# quotes doubled. Carriage returns and lines of blanks are left to the whole-file reader.
+_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+_WHOLE_RECORD = rf"^(?![\x00-\x20]+\z){_FIELD}(?:,{_FIELD})*+\z"
+_FILE_OPTIONS = {"pathGlobFilter", "recursiveFileLookup"}
+
 _INDEX_COLUMN = re.compile(r"^(?:|Unnamed:.*|_c\d+)$")
 
 
+def _one_record_per_line(spark: SparkSession, path: str | list[str], options: dict[str, str]) -> bool:
+    lines = spark.read.options(**options).text(path, lineSep="\n")
+    return lines.agg(F.bool_and(F.col("value").rlike(_WHOLE_RECORD))).first()[0] is not False
+
+
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
              **options: str) -> DataFrame:
-    """Headed CSV files at ``path`` (a file, a folder or a list), values spanning lines kept."""
+    """Headed CSV files at ``path`` (a file, a folder or a list), values spanning lines kept.
+
+    Spark reads a file in one task if values may span lines. A pass over the
+    lines first tells whether any does; if none does, large files are split.
+    """
+    if options.keys() <= _FILE_OPTIONS and _one_record_per_line(spark, path, options):
+        options = {**options, "multiLine": "false"}
     reader = spark.read.options(**{**_CSV_READ, **options})
     if schema is not None:
         reader = reader.schema(schema)

@@ -1,10 +1,10 @@
 """Named-entity spans: date phrases and gazetteer places in sentences.
 
 Dates come from the token scanner (``functions.tokens``). Places are whole
-token runs equal to a gazetteer name, case-sensitive: every token run of up
-to N tokens (N is the longest name's token count) is looked up with one
-equi-join against the distinct ``(place, label)`` rows, broadcast when the
-gazetteer's size allows. Per sentence, places overlapping a date are dropped
+token runs equal to a gazetteer name, case-sensitive: of the runs of up to N
+tokens (N is the longest name's token count) the scanner drops those that cannot
+be a name, and the others are looked up with one equi-join against the distinct
+``(place, label)`` rows, broadcast when the gazetteer's size allows. Per sentence, places overlapping a date are dropped
 (dates win), and the rest are chosen left to right, leftmost then longest,
 never overlapping, with an ``aggregate`` over the sorted candidates. Only the
 candidate spans are shuffled, never the text.
@@ -19,11 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera import config
-from itinera.functions.tokens import TOKEN_PATTERN, scan_text
-
-# Largest number of distinct first characters of place names that is inlined
-# as a literal set to prune token runs; above it every token may start a match.
-FIRST_CHAR_SET_MAX = 512
+from itinera.functions.tokens import TOKEN_PATTERN, name_slots, scan_text
 
 SPAN_FIELDS = "char_start int, char_end int, tok_start int, tok_end int, text string, label string"
 SPAN_COLUMNS = ["text", "label", "char_start", "char_end", "tok_start", "tok_end"]
@@ -52,9 +48,9 @@ array_sort(concat(
 
 
 _DATES_ONLY = """
-transform(sc.d_cs, (x, j) -> named_struct(
-  'char_start', x, 'char_end', sc.d_ce[j], 'tok_start', sc.d_ts[j], 'tok_end', sc.d_te[j],
-  'text', substring(sentence, x + 1, sc.d_ce[j] - x), 'label', 'DATE'))
+transform(items, d -> named_struct(
+  'char_start', d.cs, 'char_end', d.ce, 'tok_start', d.ts, 'tok_end', d.te,
+  'text', substring(sentence, d.cs + 1, d.ce - d.cs), 'label', 'DATE'))
 """
 
 
@@ -65,17 +61,16 @@ def place_names(gazetteer: DataFrame) -> DataFrame:
 
 @dataclass
 class PlaceIndex:
-    """What place matching needs from a gazetteer, gathered by one aggregate.
+    """What place matching needs from a gazetteer.
 
     ``names`` are the distinct ``(place, label)`` rows, marked for broadcast
     when their count is within the bound; ``max_tokens`` is the token count of
-    the longest name; ``first_chars`` the distinct first characters of names
-    (None when there are too many to inline as a literal set).
+    the longest name; ``slots`` tells token runs that cannot be a name.
     """
 
     names: DataFrame
     max_tokens: int
-    first_chars: list[str] | None
+    slots: bytes
 
 
 def place_index(gazetteer: DataFrame) -> PlaceIndex:
@@ -83,43 +78,9 @@ def place_index(gazetteer: DataFrame) -> PlaceIndex:
     stats = names.agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.size(F.regexp_extract_all(F.col("place"), F.lit(TOKEN_PATTERN), 0))).alias("max_tokens"),
-        F.count_distinct(F.substring("place", 1, 1)).alias("n_first"),
     ).first()
-    first = None
-    if stats["n_first"] <= FIRST_CHAR_SET_MAX:
-        first = [r.c for r in names.select(F.substring("place", 1, 1).alias("c")).distinct().collect()]
     lookup = F.broadcast(names) if stats["n"] <= config.BROADCAST_MAX_ROWS else names
-    return PlaceIndex(lookup, max(int(stats["max_tokens"] or 0), 1), first)
-
-
-def _date_items(sc: str):
-    return F.transform(
-        F.col(f"{sc}.d_cs"),
-        lambda x, j: F.struct(
-            F.lit(0).alias("kind"), F.col(f"{sc}.d_ts")[j].alias("ts"), F.col(f"{sc}.d_te")[j].alias("te"),
-            x.alias("cs"), F.col(f"{sc}.d_ce")[j].alias("ce"),
-        ),
-    )
-
-
-def _ngram_items(sc: str, n_max: int, first_chars: list[str] | None):
-    ntok = F.size(F.col(f"{sc}.tok_s"))
-    starts = F.sequence(F.lit(0), ntok - 1)
-    if first_chars is not None:
-        # Only tokens whose first character begins some place name can start a match.
-        starts = F.filter(starts, lambda i: F.substring(F.col("sentence"), F.col(f"{sc}.tok_s")[i] + 1, 1)
-                          .isin(first_chars))
-    grams = F.flatten(F.transform(
-        starts,
-        lambda i: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(n_max), ntok - i)),
-            lambda n: F.struct(
-                F.lit(1).alias("kind"), i.alias("ts"), (i + n).alias("te"),
-                F.col(f"{sc}.tok_s")[i].alias("cs"), F.col(f"{sc}.tok_e")[i + n - 1].alias("ce"),
-            ),
-        ),
-    ))
-    return F.when(ntok > 0, grams)
+    return PlaceIndex(lookup, max(int(stats["max_tokens"] or 0), 1), name_slots(names, "place"))
 
 
 def _mention_items():
@@ -162,14 +123,14 @@ def tag_mentions(sentences: DataFrame, gazetteer: DataFrame | PlaceIndex,
 def _tag(sentences: DataFrame, gazetteer: DataFrame | PlaceIndex | None, keys: list[str],
          mentions: Column | None = None) -> DataFrame:
     carried = [] if mentions is None else [mentions.alias("_mentions")]
-    sc = sentences.select(*keys, "sentence", scan_text(F.col("sentence")).alias("sc"), *carried)
     if gazetteer is None:
-        return sc.select(*keys, F.expr(_DATES_ONLY).alias("spans")).filter(F.size("spans") > 0)
+        dates = sentences.select(*keys, "sentence", scan_text(F.col("sentence")).alias("items"))
+        return dates.select(*keys, F.expr(_DATES_ONLY).alias("spans")).filter(F.size("spans") > 0)
 
     index = gazetteer if isinstance(gazetteer, PlaceIndex) else place_index(gazetteer)
-    items = F.concat(_date_items("sc"),
-                     F.coalesce(_ngram_items("sc", index.max_tokens, index.first_chars), F.array()),
-                     *(["_mentions"] if carried else []))
+    sc = sentences.select(*keys, "sentence", *carried,
+                          scan_text(F.col("sentence"), index.max_tokens, index.slots).alias("_items"))
+    items = F.concat("_items", "_mentions") if carried else F.col("_items")
     # From here on rows carry a run's own text, never the sentence.
     exploded = sc.select(*keys, "sentence", F.explode(items).alias("it")).select(
         *keys, "it.*", F.expr("substring(sentence, it.cs + 1, it.ce - it.cs)").alias("_text"))

@@ -10,6 +10,9 @@ then follow without another shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,19 +97,19 @@ def mentioning_sentences(sentences: DataFrame, keywords: tuple[str, ...] = confi
     occurrence in the lower-cased sentence, in code points. No word boundary
     is required, so "taxes" mentions "axe".
     """
-    all_kw = F.array(*[F.lit(k) for k in keywords])
-    if "alias" in sentences.columns:
-        all_kw = F.when(F.col("alias").isNotNull(), F.concat(all_kw, F.array("alias"))).otherwise(all_kw)
+    words = [F.lit(k) for k in keywords] + [F.col("alias")] * ("alias" in sentences.columns)
 
     def found(low):
-        places = F.transform(all_kw, lambda k, i: F.struct(
-            i.cast("int").alias("keyword_no"), k.alias("keyword"), (F.instr(low, k) - 1).alias("anchor_start"),
-            (F.instr(low, k) - 1 + F.length(k)).alias("anchor_end")))
-        return F.filter(places, lambda m: m["anchor_start"] >= 0)
-
-    # The one-element array makes the lower-cased sentence once for all keywords.
-    mentions = F.transform(F.array(F.lower("sentence")), found)[0]
-    return sentences.withColumn("mentions", mentions).filter(F.size("mentions") > 0)
+        at = [F.instr(low, k) - 1 for k in words]
+        return F.array_compact(F.array(*[F.when(low.contains(k), F.struct(
+            F.lit(i).alias("keyword_no"), k.alias("keyword"), start.alias("anchor_start"),
+            (start + F.length(k)).alias("anchor_end"))) for i, (k, start) in enumerate(zip(words, at))]))
+
+    # The one-element arrays make the lower-cased sentence once for all keywords.
+    # Most sentences hold none, so a plain search goes first, and offsets are found for the rest.
+    low = F.array(F.lower("sentence"))
+    held = sentences.filter(F.exists(low, lambda x: reduce(or_, [x.contains(k) for k in words])))
+    return held.withColumn("mentions", F.transform(low, found)[0])
 
 
 def match_mentions(sentences: DataFrame, keywords: tuple[str, ...] = config.KEYWORDS) -> DataFrame:

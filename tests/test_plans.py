@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from itinera.operators import documents as D
 from itinera.plans import collection_jobs, legacy_jobs, map_jobs, text_jobs
+from itinera.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -41,3 +43,10 @@ def test_scans_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<inception:string>" in plan
     legacy = _plan(legacy_jobs.geocode_places(spark, small))
     assert "ReadSchema: struct<place:string,lat:double,lon:double,version:bigint>" in legacy
+
+
+def test_keyword_offsets_are_found_only_in_sentences_that_hold_one(spark, small):
+    docs = D.artifact_documents(read_table(spark, small, "wiki_raw"), read_table(spark, small, "museum_raw"))
+    plan = _plan(D.mentioning_sentences(D.split_sentences(docs, keep=("alias",))))
+    filters = [line for line in plan.split("\n") if "Filter" in line]
+    assert any("the work" in line for line in filters) and not any("instr(" in line for line in filters)
